@@ -16,12 +16,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a coarse scan over all cores before heavy per-row work.
+
+    A table stored as a few large row groups gives fewer scan tasks than the
+    session has cores, leaving the per-post matching on one or two cores.
+    Then, and only then, the rows are spread round-robin.  A large table has
+    far more splits than cores, so at scale this adds no shuffle.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def statuses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "statuses")
+    """Landed posts, one row per delivery."""
+    return spread(spark, read_table(spark, data_dir, "statuses"))
 
 
 def status_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "status_lines")
+    """Raw feed lines."""
+    return spread(spark, read_table(spark, data_dir, "status_lines"))
 
 
 def archived_counts(spark: SparkSession, data_dir: str) -> DataFrame:
