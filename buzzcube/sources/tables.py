@@ -24,10 +24,13 @@ def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
     Then, and only then, the rows are spread round-robin.  A large table has
     far more splits than cores, so at scale this adds no shuffle.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as planned.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def statuses(spark: SparkSession, data_dir: str) -> DataFrame:
