@@ -131,3 +131,9 @@ def monthly_category_trend(cube: DataFrame) -> DataFrame:
         "month", "category", F.col("count").alias("mentions"), F.col("num").alias("volume"),
         F.col("percentage").alias("rate"),
     )
+
+
+def monthly_language_category_rate(cube: DataFrame) -> DataFrame:
+    """Per month, language and category: mentions ÷ the language's volume that month."""
+    r = _share_of_group(cube, ["month", "lang"], ["month", "lang", "category"])
+    return r.select("month", "lang", "category", "count", "num", "percentage")

@@ -342,6 +342,11 @@ def monthly_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_category_trend(_cube(spark, data_dir))
 
 
+def monthly_language_category_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's category mix month by month."""
+    return reports.monthly_language_category_rate(_cube(spark, data_dir))
+
+
 def language_hourly_category_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.language_hourly_category_rate(_cube(spark, data_dir))
 

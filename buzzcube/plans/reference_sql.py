@@ -149,6 +149,11 @@ vol AS (SELECT month, CAST(sum(count) AS BIGINT) AS volume FROM cube GROUP BY mo
 m AS (SELECT month, category, CAST(sum(count) AS BIGINT) AS mentions FROM cube WHERE category IS NOT NULL GROUP BY ALL)
 SELECT m.month, m.category, m.mentions, v.volume, m.mentions / v.volume AS rate FROM m JOIN vol v USING (month)"""
 
+MONTHLY_LANGUAGE_CATEGORY_RATE = f"""WITH {CUBE_CTES},
+vol AS (SELECT month, lang, CAST(sum(count) AS BIGINT) AS num FROM cube GROUP BY ALL),
+k AS (SELECT month, lang, category, CAST(sum(count) AS BIGINT) AS count FROM cube WHERE category IS NOT NULL GROUP BY ALL)
+SELECT k.month, k.lang, k.category, k.count, v.num, k.count / v.num AS percentage FROM k JOIN vol v USING (month, lang)"""
+
 LANGUAGE_HOURLY_CATEGORY_RATE = f"""WITH {CUBE_CTES},
 kept AS (SELECT lang, category, {_LOCAL_HOUR} AS local_hour, count FROM cube
          WHERE utc_offset IS NOT NULL AND hour IS NOT NULL),

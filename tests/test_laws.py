@@ -110,3 +110,14 @@ def test_results_ignore_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b
+
+
+def test_results_ignore_session_time_zone(spark, sf001):
+    utc = bag(queries.monthly_mention_cube(spark, sf001).collect())
+    late_utc = bag(queries.late_arrival_report(spark, sf001).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert bag(queries.monthly_mention_cube(spark, sf001).collect()) == utc
+        assert bag(queries.late_arrival_report(spark, sf001).collect()) == late_utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

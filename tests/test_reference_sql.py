@@ -11,7 +11,7 @@ NAMES = [
     "published_language_category_report", "hourly_category_report", "language_rate_report",
     "named_language_report", "overall_mention_rate", "mentions_by_category", "volume_by_language",
     "mentions_by_local_hour", "volume_by_local_hour", "known_offset_totals", "monthly_category_trend",
-    "language_hourly_category_rate", "offset_category_rate", "category_share", "rank_languages",
+    "language_hourly_category_rate", "monthly_language_category_rate", "offset_category_rate", "category_share", "rank_languages",
     "compare_categories", "daily_profile", "cube_column_counts", "export_month_cube_csv", "refresh_month_cube",
     "true_post_rate_by_language", "offset_coverage_by_language", "filter_languages", "filter_known_offset",
     "filter_matched", "count_mentions", "mention_rows", "tokenize_posts", "utc_hour_of_posts",
