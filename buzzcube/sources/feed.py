@@ -15,7 +15,7 @@ it runs in the JVM inside the scan stage.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzcube.functions.text import integer_text, is_blank
@@ -36,6 +36,24 @@ def _is_one_object(line: Column) -> Column:
     return keys.isNotNull() & F.coalesce(wrapped == 1, F.lit(False))
 
 
+def read_feed_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Raw feed files (JSON lines, gzipped or not) as feed-line rows.
+
+    ``paths`` may be globs, e.g. ``root/stream/2015-04-*/*.jsonl.gz`` for one
+    month; only matching files are listed and read, and the compression codec
+    follows the file extension.  ``file_name`` is the file's path and
+    ``received_ts`` its modification time.  ``line_id`` numbers the lines
+    uniquely within one read (stable for an unchanged set of files), so ties
+    in arrival time resolve the same way on every run.
+    """
+    raw = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("received_ts"),
+        F.col("value").alias("line"),
+    )
+    return raw.select(F.monotonically_increasing_id().alias("line_id"), "file_name", "received_ts", "line")
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``reason`` (null for status lines) and ``parsed`` (the declared fields)."""
     line = F.col("line")

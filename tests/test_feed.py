@@ -83,3 +83,29 @@ def test_feed_matches_brute_force(spark, odd_dir, sf001):
             assert g.user_id == (user.get("id") if isinstance(user, dict) else None)
             assert g.utc_offset == (_as_int(user.get("utc_offset"), 32) if isinstance(user, dict) else None)
             assert g.timestamp_ms == _as_int(obj.get("timestamp_ms"), 64)
+
+
+def test_gzipped_feed_files_round_trip(spark):
+    import gzip
+    import os
+
+    from buzzcube import config
+
+    root = config.new_run_dir(spark, "test_feed_files")
+    local = root.removeprefix("file:")
+    # Made-up feed lines in two daily files of April and one of May.
+    days = {
+        "2015-04-01": ['{"id": 1, "text": "tea", "lang": "en", "user": {"id": 5, "utc_offset": "3600"}}', '{"delete": {}}'],
+        "2015-04-02": ['{"id": 1, "text": "tea", "lang": "en", "user": {"id": 5, "utc_offset": "3600"}}', ""],
+        "2015-05-01": ['{"id": 2, "text": "café", "lang": "es"}'],
+    }
+    for day, lines in days.items():
+        os.makedirs(f"{local}/stream/{day}", exist_ok=True)
+        with gzip.open(f"{local}/stream/{day}/feed-000.jsonl.gz", "wt", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+    april = feed.read_feed_files(spark, f"{root}/stream/2015-04-*/*.jsonl.gz")
+    assert {r.file_name.split("/")[-2] for r in april.collect()} == {"2015-04-01", "2015-04-02"}
+    landed = feed.ingest_status_lines(april).collect()
+    assert [(r.status_id, r.text, r.utc_offset) for r in landed] == [(1, "tea", 3600)]
+    reasons = sorted(r.reason for r in feed.quarantine(feed.classify_lines(april)).collect())
+    assert reasons == ["delete", "empty"]
