@@ -70,17 +70,25 @@ def validate_statuses(statuses: DataFrame, languages: DataFrame) -> DataFrame:
 def status_quality_audit(statuses: DataFrame, languages: DataFrame) -> DataFrame:
     """One row per feed-health check with the number of failing rows (repeats included).
 
-    All nine counts come from a single pass: eight conditional sums plus an
-    exact distinct count of status ids.
+    All nine counts come from one aggregation keyed by ``status_id`` (rows and
+    fault counts per status, merged map-side), followed by a global sum; the
+    repeated deliveries are the rows beyond the first of each status.  This
+    avoids the row duplication an exact distinct count next to plain sums
+    would cause.
     """
     flagged = _with_listed(statuses, languages)
     flags = _fault_flags(F.col("_listed"))
     flags["null_offset"] = F.col("user.utc_offset").isNull()
     flags["late_arrival"] = is_late()
-    sums = [F.sum(F.when(flags[c], 1).otherwise(0)).cast("bigint").alias(c) for c in CHECKS if c in flags]
-    totals = flagged.agg(
-        F.count(F.lit(1)).alias("_rows"), F.count_distinct("status_id").alias("_ids"), *sums
-    ).withColumn("repeated_delivery", (F.col("_rows") - F.col("_ids")).cast("bigint"))
+    counted = [c for c in CHECKS if c in flags]
+    per_status = flagged.groupBy("status_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.sum(F.when(flags[c], 1).otherwise(0)).alias(c) for c in counted],
+    )
+    totals = per_status.agg(
+        (F.sum("_rows") - F.count(F.lit(1))).alias("repeated_delivery"),
+        *[F.sum(c).alias(c) for c in counted],
+    )
     stacked = F.explode(
         F.array(*[F.struct(F.lit(c).alias("check"), F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias("rows")) for c in CHECKS])
     )
