@@ -27,24 +27,37 @@ def month_bounds(month: str) -> tuple[datetime, datetime]:
     return start, end
 
 
-def first_arrivals_in_month(statuses: DataFrame, month: str) -> DataFrame:
-    """Deliveries of the statuses whose first delivery falls in ``month``.
+def _month_rows(statuses: DataFrame, month: str) -> tuple[DataFrame, DataFrame]:
+    """Deliveries arriving in ``month``, and the distinct ids that arrived before it.
 
-    The arrival-time range filter is pushed into the Parquet scan (landed files
-    are in arrival order, so other months' row groups are skipped).  Earlier
-    months contribute only their ``status_id`` column, to exclude statuses
-    first seen before the month.
+    The arrival-time range is pushed into the Parquet scan (landed files are
+    in arrival order, so other months' row groups are skipped); earlier
+    months contribute only their ``status_id`` column, de-duplicated with
+    map-side merging so a status delivered very often costs one row per task.
     """
     start, end = month_bounds(month)
     ts = F.col("ingest_ts")
     in_month = statuses.where((ts >= F.lit(start)) & (ts < F.lit(end)))
-    earlier = statuses.where(ts < F.lit(start)).select("status_id")
+    earlier = statuses.where(ts < F.lit(start)).select("status_id").distinct()
+    return in_month, earlier
+
+
+def first_arrivals_in_month(statuses: DataFrame, month: str) -> DataFrame:
+    """Deliveries of the statuses whose first delivery falls in ``month``."""
+    in_month, earlier = _month_rows(statuses, month)
     return in_month.join(earlier, "status_id", "left_anti")
 
 
 def month_cube(statuses: DataFrame, lexicon: Lexicon, month: str) -> DataFrame:
-    """The cube rows of one month, from all deliveries present now."""
-    return mention_cube(matched_posts(first_arrivals_in_month(statuses, month), lexicon))
+    """The cube rows of one month, from all deliveries present now.
+
+    The month's deliveries are de-duplicated first and only then checked
+    against earlier ids, so both sides of that anti join hold each id once:
+    no task ever receives all copies of a hot status.
+    """
+    in_month, earlier = _month_rows(statuses, month)
+    posts = matched_posts(in_month, lexicon).join(earlier, "status_id", "left_anti")
+    return mention_cube(posts)
 
 
 def build_cube(spark: SparkSession, statuses: DataFrame, lexicon: Lexicon, path: str) -> DataFrame:

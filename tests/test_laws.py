@@ -121,3 +121,41 @@ def test_results_ignore_session_time_zone(spark, sf001):
         assert bag(queries.late_arrival_report(spark, sf001).collect()) == late_utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_matched_cube_is_the_mention_cube_without_unmatched_rows(spark, full, sf001):
+    statuses, _ = full
+    lex = Lexicon.of(profile_terms(tables.topic_terms(spark, sf001), "bilingual"))
+    posts = matched_posts(statuses, lex).where(F.col("utc_offset").isNotNull())
+    from buzzcube.operators.cube import matched_cube
+
+    pooled = (
+        mention_cube(posts).where(F.col("category").isNotNull())
+        .groupBy("category", "lang", "utc_offset", "hour").agg(F.sum("count").cast("bigint").alias("count"))
+    )
+    assert bag(matched_cube(posts).collect()) == bag(pooled.collect())
+
+
+def test_mention_rows_count_to_the_cube(spark, full):
+    from buzzcube.operators.cube import mention_rows
+
+    statuses, lex = full
+    posts = matched_posts(statuses, lex)
+    counted = mention_rows(posts).groupBy("category", "lang", "utc_offset", "hour").count()
+    pooled = mention_cube(posts).groupBy("category", "lang", "utc_offset", "hour").agg(F.sum("count").alias("count"))
+    assert bag(counted.collect()) == bag(pooled.collect())
+
+
+def test_a_hot_status_delivered_many_times_counts_once(spark, sf001):
+    # Made-up redeliveries: one status copied 5,000 times across two months.
+    statuses = tables.statuses(spark, sf001)
+    one = statuses.where(F.col("lang") == "en").orderBy("status_id").limit(1)
+    copies = one.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(4999)))).withColumn(
+        "ingest_ts", F.col("ingest_ts") + F.expr("make_interval(0, 0, 0, 0, 0, 0, k * 600)")
+    ).drop("k")
+    lex = Lexicon.of(tables.topic_terms(spark, sf001))
+    base = mention_cube(matched_posts(statuses, lex))
+    hot = mention_cube(matched_posts(statuses.unionByName(copies), lex))
+    assert bag(hot.collect()) == bag(base.collect())
+    months = [r[0] for r in base.select("month").distinct().collect()]
+    assert bag(merge_cubes(*[jobs.month_cube(statuses.unionByName(copies), lex, m) for m in months]).collect()) == bag(base.collect())
