@@ -347,3 +347,42 @@ SELECT e.status_id,
                 WHEN 'healthy drink' THEN 3 WHEN 'soft drink' THEN 4 WHEN 'alcohol' THEN 5 ELSE 6 END, m.category), '') AS labels,
        CAST(count(m.category) AS INTEGER) AS n_labels
 FROM eligible e LEFT JOIN mentions m USING (status_id) GROUP BY e.status_id"""
+
+VALIDATE_STATUSES = f"""WITH langs AS (SELECT DISTINCT lang FROM topic_terms),
+s AS (
+  SELECT status_id, ingest_ts,
+         list_filter([
+           CASE WHEN regexp_full_match(text, '[ \\t\\r\\n]*') THEN 'empty_text' END,
+           CASE WHEN lang IS NOT NULL AND lang NOT IN (SELECT lang FROM langs) THEN 'lang_not_listed' END,
+           CASE WHEN lang IS NULL THEN 'null_lang' END,
+           CASE WHEN text IS NULL THEN 'null_text' END,
+           CASE WHEN "user" IS NULL THEN 'null_user' END,
+           CASE WHEN ({_HOUR}) IS NULL THEN 'unreadable_hour' END
+         ], lambda x: x IS NOT NULL) AS reasons
+  FROM statuses
+)
+SELECT * FROM s WHERE len(reasons) > 0"""
+
+NEAR_MISS_TOKENS = f"""WITH {CUBE_CTES},
+lt AS (SELECT DISTINCT lang, term FROM terms),
+unmatched AS (
+  SELECT t.status_id, t.lang, t.token FROM tokens t
+  WHERE NOT EXISTS (SELECT 1 FROM lt WHERE lt.lang = t.lang AND lt.term = t.token)
+),
+cleaned AS (
+  SELECT status_id, lang,
+         regexp_replace(regexp_replace(
+           replace(replace(replace(nfc_normalize(token), chr(9), ''), chr(13), ''), chr(10), ''),
+           '^#', ''), '[,.!?:;]+$', '') AS term
+  FROM unmatched
+)
+SELECT c.lang, c.term, count(*) AS near_misses, count(DISTINCT c.status_id) AS posts
+FROM cleaned c JOIN lt ON lt.lang = c.lang AND lt.term = c.term GROUP BY c.lang, c.term"""
+
+LEXICON_AUDIT = """SELECT lang, term, list_sort(list_distinct(list(category))) AS categories, count(*) AS entries,
+       count(*) > len(list_distinct(list(category))) AS repeated,
+       len(list_distinct(list(category))) > 1 AS multi_category,
+       contains(term, ' ') AS has_space,
+       term <> lower(term) AS not_lowercase,
+       regexp_matches(term, '[^\\p{L}]') AS has_non_letter
+FROM topic_terms GROUP BY lang, term"""

@@ -18,7 +18,8 @@ NAMES = [
     "local_hour_of_posts", "project_posts", "scan_month", "deduplicate_statuses", "late_arrival_report",
     "lexicon_profiles", "normalize_archived_counts", "archived_cube_merge", "archive_language_category_report",
     "archive_hourly_category_report", "combined_language_category_report", "status_quality_audit", "top_terms",
-    "author_concentration", "top_authors_by_mentions", "label_mentions",
+    "author_concentration", "top_authors_by_mentions", "label_mentions", "validate_statuses",
+    "near_miss_tokens", "lexicon_audit",
 ]
 
 TABLES = ["statuses", "status_lines", "archived_counts", "topic_terms", "language_names"]
