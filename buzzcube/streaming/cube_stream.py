@@ -87,6 +87,28 @@ def first_arrivals(
     )
 
 
+def check_batch_time(spark: SparkSession, batch: DataFrame, batch_id: int, log_dir: str) -> None:
+    """Record this micro-batch's timestamp and insist it is later than every earlier batch's.
+
+    New statuses are told apart by their first batch timestamp, so two
+    batches sharing one would double count; the job stops instead.  A replay
+    of a batch rewrites its own record and compares only with earlier ones.
+    """
+    ts = batch.agg(F.max("last_batch")).first()[0]
+    if ts is None:
+        return
+    earlier = None
+    if batch_id > 0:
+        try:
+            logged = spark.read.parquet(log_dir)
+            earlier = logged.where(F.col("batch_id") < batch_id).agg(F.max("batch_ts")).first()[0]
+        except Exception:
+            earlier = None  # no earlier batch carried rows
+    if earlier is not None and ts <= earlier:
+        raise RuntimeError(f"micro-batch {batch_id} has timestamp {ts}, not after {earlier}; stopping to avoid double counts")
+    spark.createDataFrame([(ts,)], "batch_ts timestamp").write.mode("overwrite").parquet(f"{log_dir}/batch_id={batch_id}")
+
+
 def new_posts(batch: DataFrame) -> DataFrame:
     """From an update-mode batch of ``first_arrivals``: the statuses first seen in it."""
     return batch.where(F.col("first_batch") == F.col("last_batch")).select("status_id", "p.*")
@@ -117,8 +139,8 @@ def start_mention_cube_stream(
     arrivals = first_arrivals(statuses_stream, lexicon)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        posts = new_posts(batch).where("eligible")
-        _write_delta(mention_cube(posts), out_dir, batch_id)
+        check_batch_time(spark, batch, batch_id, f"{out_dir}/batch_times")
+        _write_delta(mention_cube(new_posts(batch).where("eligible")), out_dir, batch_id)
 
     writer = arrivals.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch)
     if available_now:
