@@ -3,13 +3,16 @@
 Event time is the posting time (``timestamp_ms``).  A watermark trails the
 latest posting time seen by the lateness allowance; an hourly window is
 emitted once the watermark passes its end, and rows whose posting time is
-already behind the watermark are dropped.  Repeated deliveries of a status
-inside the allowance are dropped by ``dropDuplicatesWithinWatermark``; later
-ones fall behind the watermark and are dropped with the late rows.  Rows
-without a posting time cannot be placed in a window and are left out.
+already behind the watermark are dropped.  Rows without a posting time
+cannot be placed in a window and are left out.
 
-The window aggregation's state holds only the open windows, so it stays
-small however long the stream runs.
+Two chained window aggregations do the work.  The first groups deliveries by
+(window, status_id) and keeps the earliest delivery's mentions: all copies of
+a status share its posting time, hence its window, so this drops repeated
+deliveries, and being an aggregation it merges copies inside each task
+before the shuffle (a status delivered very often never lands whole on one
+task).  The second counts the mentions per (window, category).  Both keep
+only open windows in state, so state stays small however long the stream runs.
 """
 
 from __future__ import annotations
@@ -31,13 +34,16 @@ def hourly_mentions(statuses_stream: DataFrame, lexicon: Lexicon, lateness: str
     if not lexicon.uses_map_lookup:
         raise ValueError("streaming matching needs a term table small enough for per-language maps")
     posted = statuses_stream.where(F.col("timestamp_ms").isNotNull()).select(
-        "status_id", "lang", "text", F.timestamp_millis("timestamp_ms").alias("event_time")
+        "status_id", "ingest_ts", "lang", "text", F.timestamp_millis("timestamp_ms").alias("event_time")
     )
-    once = posted.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["status_id"])
-    matched = once.join(lexicon.language_maps(), "lang").select(
-        "event_time", F.explode(map_hits(tokens("text"), F.col("term_map"))).alias("category")
+    matched = posted.withWatermark("event_time", lateness).join(lexicon.language_maps(), "lang").select(
+        "status_id", "ingest_ts", "event_time", map_hits(tokens("text"), F.col("term_map")).alias("hits")
     )
-    counts = matched.groupBy(F.window("event_time", WINDOW), "category").agg(F.count(F.lit(1)).alias("mentions"))
+    once = matched.groupBy(F.window("event_time", WINDOW), "status_id").agg(
+        F.min_by("hits", "ingest_ts").alias("hits")
+    )
+    mentions = once.select(F.window_time("window").alias("event_time"), F.explode("hits").alias("category"))
+    counts = mentions.groupBy(F.window("event_time", WINDOW), "category").agg(F.count(F.lit(1)).alias("mentions"))
     return counts.select(
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
