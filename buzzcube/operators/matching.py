@@ -113,9 +113,16 @@ class Lexicon:
 
 
 def map_hits(toks: Column, term_map: Column) -> Column:
-    """One category per mention, in token order, from a per-language term map."""
+    """One category per mention, in token order, from a per-language term map.
+
+    Most posts mention nothing, so a compiled hash-set test
+    (``arrays_overlap`` of the tokens and the map's terms) runs first; the
+    per-token lambdas, which Spark interprets, run only for posts that share
+    at least one token with their language's terms.
+    """
     found = F.filter(toks, lambda t: F.map_contains_key(term_map, t))
-    return F.coalesce(F.flatten(F.transform(found, lambda t: term_map[t])), _no_strings())
+    hits = F.flatten(F.transform(found, lambda t: term_map[t]))
+    return F.when(F.arrays_overlap(toks, F.map_keys(term_map)), hits).otherwise(_no_strings())
 
 
 def matched_posts(

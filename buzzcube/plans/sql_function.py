@@ -22,7 +22,9 @@ _FUNCTIONS = [
         RETURN (SELECT m.term_map FROM {LEXICON_VIEW} m WHERE m.lang = lng)""",
     """CREATE OR REPLACE TEMPORARY FUNCTION buzzcube_hits(toks ARRAY<STRING>, tm MAP<STRING, ARRAY<STRING>>)
         RETURNS ARRAY<STRING>
-        RETURN coalesce(flatten(transform(filter(toks, t -> map_contains_key(tm, t)), t -> tm[t])), array())""",
+        RETURN CASE WHEN arrays_overlap(toks, map_keys(tm))
+                    THEN flatten(transform(filter(toks, t -> map_contains_key(tm, t)), t -> tm[t]))
+                    ELSE array() END""",
     """CREATE OR REPLACE TEMPORARY FUNCTION buzzcube_counts(h ARRAY<STRING>)
         RETURNS MAP<STRING, INT>
         RETURN map_from_entries(transform(array_distinct(h), c -> struct(c, size(filter(h, x -> x = c)))))""",
