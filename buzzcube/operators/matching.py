@@ -125,6 +125,12 @@ def map_hits(toks: Column, term_map: Column) -> Column:
     return F.when(F.arrays_overlap(toks, F.map_keys(term_map)), hits).otherwise(_no_strings())
 
 
+def matched_terms(toks: Column, term_map: Column) -> Column:
+    """The tokens that equal a term of the map, in text order, repeats kept."""
+    found = F.filter(toks, lambda t: F.map_contains_key(term_map, t))
+    return F.when(F.arrays_overlap(toks, F.map_keys(term_map)), found).otherwise(_no_strings())
+
+
 def matched_posts(
     rows: DataFrame,
     lexicon: Lexicon,
@@ -133,6 +139,7 @@ def matched_posts(
     arrival: str = "ingest_ts",
     tiebreak: str | None = None,
     utc_offset: Column | str = "user.utc_offset",
+    keep_terms: bool = False,
 ) -> DataFrame:
     """Eligible posts, one per ``status_id`` (first arrival), with their mentions.
 
@@ -141,7 +148,8 @@ def matched_posts(
     A post is eligible when the ``lang`` of its first arrival equals, exactly
     and case-sensitively, a language of the term table.  Output columns:
     ``status_id``, ``arrival``, ``lang``, ``utc_offset``, ``hour``, ``hits``,
-    the ``extra`` columns, and ``text`` when ``keep_text``.
+    the ``extra`` columns, ``text`` when ``keep_text``, and ``terms`` (the
+    matching tokens) when ``keep_terms``.
     """
     extra_cols = [F.col(c) if isinstance(c, str) else c for c in extra]
     offset_col = F.col(utc_offset) if isinstance(utc_offset, str) else utc_offset
@@ -169,9 +177,11 @@ def matched_posts(
             map_hits(tokens("text"), F.col("term_map")).alias("hits"),
             F.col("term_map").isNotNull().alias("_eligible"),
             *text_cols,
+            *([matched_terms(tokens("text"), F.col("term_map")).alias("terms")] if keep_terms else []),
             *extra_names,
         )
-        cols = [arrival, "lang", "utc_offset", "hour", "hits", "_eligible", *text_cols, *extra_names]
+        term_cols = ["terms"] if keep_terms else []
+        cols = [arrival, "lang", "utc_offset", "hour", "hits", "_eligible", *text_cols, *term_cols, *extra_names]
         posts = first_rows(tagged, "status_id", order, cols)
         return posts.where("_eligible").drop("_eligible")
 
@@ -179,7 +189,12 @@ def matched_posts(
     posts = posts.join(lexicon.languages(), "lang", "left_semi")
     hits = join_hits(posts.select("status_id", "lang", "text"), lexicon)
     out = posts.join(hits, "status_id", "left").withColumn("hits", F.coalesce("hits", _no_strings()))
-    return out.select("status_id", arrival, "lang", "utc_offset", "hour", "hits", *text_cols, *extra_names)
+    term_cols = []
+    if keep_terms:
+        found = join_terms(posts.select("status_id", "lang", "text"), lexicon)
+        out = out.join(found, "status_id", "left").withColumn("terms", F.coalesce("terms", _no_strings()))
+        term_cols = ["terms"]
+    return out.select("status_id", arrival, "lang", "utc_offset", "hour", "hits", *text_cols, *term_cols, *extra_names)
 
 
 def eligible_posts(statuses: DataFrame, lexicon: Lexicon, columns: Sequence[Column | str] = ()) -> DataFrame:
@@ -202,6 +217,14 @@ def join_hits(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     return gathered.select("status_id", F.flatten(F.transform("m", lambda x: x["categories"])).alias("hits"))
 
 
+def join_terms(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Matching tokens of posts with unique ``status_id`` via the token join (large term tables)."""
+    toks = posts.select("status_id", "lang", F.posexplode(tokens("text")).alias("pos", "term"))
+    found = toks.join(lexicon.term_categories().select("lang", "term"), ["lang", "term"])
+    gathered = found.groupBy("status_id").agg(F.array_sort(F.collect_list(F.struct("pos", "term"))).alias("m"))
+    return gathered.select("status_id", F.transform("m", lambda x: x["term"]).alias("terms"))
+
+
 def mention_counts(hits: Column) -> Column:
     """``map<category, int>`` of mention counts from a hits array; empty when none."""
     distinct = F.array_distinct(hits)

@@ -27,14 +27,15 @@ def _lang_terms(lexicon: Lexicon) -> DataFrame:
     return F.broadcast(terms) if lexicon.broadcastable else terms
 
 
-def top_terms(posts: DataFrame, lexicon: Lexicon, k: int = 10) -> DataFrame:
-    """The k most-mentioned terms per language (ties by term), counting each token once.
+def top_terms(posts: DataFrame, k: int = 10) -> DataFrame:
+    """The k most-mentioned terms per language (ties by term), each matching token counted once.
 
-    Tokens are hash-joined to the (lang, term) table and counted with partial
-    aggregation; only the per-language term counts reach the ranking window.
+    ``posts`` carries ``terms``, the matching tokens of each post (see
+    ``matched_posts(..., keep_terms=True)``), which were found in the scan
+    stage, so no post text is shuffled.  Counting uses partial aggregation;
+    only the per-language term counts reach the ranking window.
     """
-    toks = posts.select("lang", F.explode(tokens("text")).alias("term"))
-    counted = toks.join(_lang_terms(lexicon), ["lang", "term"]).groupBy("lang", "term").agg(
+    counted = posts.select("lang", F.explode("terms").alias("term")).groupBy("lang", "term").agg(
         F.count(F.lit(1)).alias("mentions")
     )
     w = Window.partitionBy("lang").orderBy(F.col("mentions").desc(), F.col("term").asc())

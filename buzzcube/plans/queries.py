@@ -198,9 +198,8 @@ def near_miss_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_terms(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
-    lex = _lexicon(spark, data_dir)
-    posts = eligible_posts(tables.statuses(spark, data_dir), lex, ["text"])
-    return term_ops.top_terms(posts, lex, k)
+    posts = matched_posts(tables.statuses(spark, data_dir), _lexicon(spark, data_dir), keep_terms=True)
+    return term_ops.top_terms(posts, k)
 
 
 # ---------------------------------------------------------------- cubes

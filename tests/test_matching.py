@@ -101,3 +101,14 @@ def test_first_delivery_decides_month(spark, statuses, terms):
     posts = matched_posts(statuses, Lexicon.of(terms))
     row = posts.where("status_id = 1").collect()
     assert len(row) == 1 and str(row[0].ingest_ts).startswith("2015-03-10")
+
+
+@pytest.mark.parametrize("map_lookup", [True, False])
+def test_matching_tokens_kept_in_text_order(spark, statuses, terms, map_lookup, monkeypatch):
+    if not map_lookup:
+        monkeypatch.setattr(config, "MAX_MAP_TERMS_PER_LANGUAGE", 0)
+    posts = matched_posts(statuses, Lexicon.of(terms), keep_terms=True)
+    got = {r.status_id: r.terms for r in posts.select("status_id", "terms").collect()}
+    assert got[1] == ["coffee", "coffee", "tea"]
+    assert got[5] == ["latte"]
+    assert got[2] == [] and got[10] == []
