@@ -9,6 +9,8 @@ they stored, read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from buzzcube.operators.matching import Lexicon, eligible_posts, labels, matched
 from buzzcube.operators.posts import first_deliveries
 from buzzcube.operators.posts import project_posts as project_delivery_fields
 from buzzcube.plans import jobs
-from buzzcube.plans.sql_function import register_mention_counts
+from buzzcube.plans.sql_function import LEXICON_VIEW, MENTION_COUNTS_PER_POST, register_mention_counts
 from buzzcube.sources import feed, sinks, tables
 from buzzcube.sources.terms import lexicon_audit as audit_terms
 from buzzcube.sources.terms import lexicon_profiles as stack_profiles
@@ -178,13 +180,16 @@ def label_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_mention_function(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register ``mention_counts(text, lang)`` for SQL and apply it to every eligible post."""
+    """Register ``mention_counts(text, lang)`` for SQL and apply it to every eligible post.
+
+    The function runs on each delivery inside the scan stage; only its small
+    map result crosses the shuffle that keeps each status's first delivery.
+    """
     lex = _lexicon(spark, data_dir)
     register_mention_counts(spark, lex)
-    posts = eligible_posts(tables.statuses(spark, data_dir), lex, ["text"])
-    view = f"eligible_posts_{abs(hash(data_dir))}"
-    posts.createOrReplaceTempView(view)
-    return spark.sql(f"SELECT status_id, mention_counts(text, lang) AS mentions FROM {view}")
+    view = f"statuses_{uuid.uuid4().hex[:12]}"
+    tables.statuses(spark, data_dir).createOrReplaceTempView(view)
+    return spark.sql(MENTION_COUNTS_PER_POST.format(statuses=view, lexicon=LEXICON_VIEW))
 
 
 def mention_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,22 @@ _FUNCTIONS = [
 ]
 
 
+# Mention counts of every eligible post, in plain SQL over a statuses view:
+# each delivery is counted where it is read, then the first delivery of each
+# status is kept and posts in languages without terms are dropped.
+MENTION_COUNTS_PER_POST = """
+WITH deliveries AS (
+  SELECT status_id, ingest_ts, lang, mention_counts(text, lang) AS mentions FROM {statuses}
+),
+firsts AS (
+  SELECT status_id, min_by(named_struct('lang', lang, 'mentions', mentions), ingest_ts) AS p
+  FROM deliveries GROUP BY status_id
+)
+SELECT status_id, p.mentions AS mentions FROM firsts
+WHERE p.lang IN (SELECT lang FROM {lexicon})
+"""
+
+
 def register_mention_counts(spark: SparkSession, lexicon: Lexicon) -> None:
     """Register ``mention_counts(text, lang)`` (and its helpers) in this session.
 
