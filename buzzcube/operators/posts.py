@@ -14,8 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buzzcube.functions.text import utc_hour, utc_month
-
 ColumnLike = Column | str
 
 
@@ -52,16 +50,6 @@ def project_posts(statuses: DataFrame) -> DataFrame:
     )
 
 
-def with_time_fields(posts: DataFrame) -> DataFrame:
-    """Add ``hour`` (UTC hour from ``created_at``) and ``month`` (UTC month of ``ingest_ts``)."""
-    return posts.withColumn("hour", utc_hour("created_at")).withColumn("month", utc_month("ingest_ts"))
-
-
-def scan_month_posts(first: DataFrame, month: str) -> DataFrame:
-    """The first deliveries whose earliest arrival falls in ``month`` (``yyyy-MM``, UTC)."""
-    return first.where(utc_month("ingest_ts") == F.lit(month))
-
-
 def known_offset(posts: DataFrame) -> DataFrame:
     """Posts whose author offset is known; zero is a known offset."""
     return posts.where(F.col("utc_offset").isNotNull())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 import pandas as pd
@@ -52,7 +53,7 @@ def nfc(s: pd.Series) -> pd.Series:
 def _clean(token_col):
     no_breaks = F.translate(token_col, "\t\r\n", "")
     no_hash = F.regexp_replace(no_breaks, "^#", "")
-    return F.regexp_replace(no_hash, "[,.!?:;]+$", "")
+    return F.regexp_replace(no_hash, "[" + re.escape(TRAILING_PUNCTUATION) + "]+$", "")
 
 
 def near_miss_tokens(posts: DataFrame, lexicon: Lexicon) -> DataFrame:

@@ -42,12 +42,6 @@ def _month_rows(statuses: DataFrame, month: str) -> tuple[DataFrame, DataFrame]:
     return in_month, earlier
 
 
-def first_arrivals_in_month(statuses: DataFrame, month: str) -> DataFrame:
-    """Deliveries of the statuses whose first delivery falls in ``month``."""
-    in_month, earlier = _month_rows(statuses, month)
-    return in_month.join(earlier, "status_id", "left_anti")
-
-
 def month_cube(statuses: DataFrame, lexicon: Lexicon, month: str) -> DataFrame:
     """The cube rows of one month, from all deliveries present now.
 

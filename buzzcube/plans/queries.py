@@ -19,7 +19,7 @@ from buzzcube.functions.text import local_hour, utc_hour
 from buzzcube.operators import authors, cube as cubes, insights, quality, reports
 from buzzcube.operators import terms as term_ops
 from buzzcube.operators.matching import Lexicon, eligible_posts, labels, matched_posts, mention_counts
-from buzzcube.operators.posts import first_deliveries
+from buzzcube.operators.posts import first_deliveries, known_offset
 from buzzcube.operators.posts import project_posts as project_delivery_fields
 from buzzcube.plans import jobs
 from buzzcube.plans.sql_function import LEXICON_VIEW, MENTION_COUNTS_PER_POST, register_mention_counts
@@ -140,7 +140,7 @@ def filter_known_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = eligible_posts(
         tables.statuses(spark, data_dir), _lexicon(spark, data_dir), [F.col("user.utc_offset").alias("utc_offset")]
     )
-    return posts.where(F.col("utc_offset").isNotNull()).select("status_id", "lang", "utc_offset")
+    return known_offset(posts).select("status_id", "lang", "utc_offset")
 
 
 def filter_matched(spark: SparkSession, data_dir: str) -> DataFrame:

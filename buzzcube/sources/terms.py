@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buzzcube.functions.text import tokens
 
 PROFILES = ("full", "published", "bilingual")
 
@@ -74,8 +73,3 @@ def lexicon_audit(terms: DataFrame) -> DataFrame:
         (term != F.lower(term)).alias("not_lowercase"),
         term.rlike(r"[^\p{L}]").alias("has_non_letter"),
     )
-
-
-def single_token(term_col: str = "term"):
-    """True when a term survives tokenizing as exactly one token."""
-    return F.size(tokens(F.col(term_col))) == 1
