@@ -22,6 +22,7 @@ checkpoint folder, so a stopped query resumes where it left off.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from buzzcube.functions.text import tokens, utc_hour
 from buzzcube.operators.cube import mention_cube
 from buzzcube.operators.matching import Lexicon, map_hits
-from buzzcube.schemas import CUBE_KEYS
+from buzzcube.schemas import CUBE, CUBE_KEYS
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -151,6 +152,9 @@ def start_mention_cube_stream(
 
 
 def read_stream_cube(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The cube so far: committed per-batch deltas summed per cell."""
-    deltas = spark.read.parquet(f"{out_dir}/deltas")
+    """The cube so far: committed per-batch deltas summed per cell (empty before any batch)."""
+    try:
+        deltas = spark.read.schema(CUBE).parquet(f"{out_dir}/deltas")
+    except AnalysisException:
+        return spark.createDataFrame([], CUBE)
     return deltas.groupBy(*CUBE_KEYS).agg(F.sum("count").cast("bigint").alias("count"))
