@@ -22,7 +22,7 @@ estimates.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -140,6 +140,7 @@ def matched_posts(
     tiebreak: str | None = None,
     utc_offset: Column | str = "user.utc_offset",
     keep_terms: bool = False,
+    token_columns: Mapping[str, Callable[[Column, Column], Column]] | None = None,
 ) -> DataFrame:
     """Eligible posts, one per ``status_id`` (first arrival), with their mentions.
 
@@ -148,9 +149,15 @@ def matched_posts(
     A post is eligible when the ``lang`` of its first arrival equals, exactly
     and case-sensitively, a language of the term table.  Output columns:
     ``status_id``, ``arrival``, ``lang``, ``utc_offset``, ``hour``, ``hits``,
-    the ``extra`` columns, ``text`` when ``keep_text``, and ``terms`` (the
-    matching tokens) when ``keep_terms``.
+    the ``extra`` columns, ``text`` when ``keep_text``, ``terms`` (the
+    matching tokens) when ``keep_terms``, and one column per entry of
+    ``token_columns``: ``f(tokens, term_map)`` evaluated on each delivery in
+    the scan stage (map lookup only), so small per-post token lists cross
+    the de-duplication shuffle instead of the text.
     """
+    token_columns = dict(token_columns or {})
+    if token_columns and not lexicon.uses_map_lookup:
+        raise ValueError("token_columns need the map lookup; use the post text for large term tables")
     extra_cols = [F.col(c) if isinstance(c, str) else c for c in extra]
     offset_col = F.col(utc_offset) if isinstance(utc_offset, str) else utc_offset
     order_cols = [arrival] + ([tiebreak] if tiebreak else [])
@@ -178,9 +185,10 @@ def matched_posts(
             F.col("term_map").isNotNull().alias("_eligible"),
             *text_cols,
             *([matched_terms(tokens("text"), F.col("term_map")).alias("terms")] if keep_terms else []),
+            *[fn(tokens("text"), F.col("term_map")).alias(name) for name, fn in token_columns.items()],
             *extra_names,
         )
-        term_cols = ["terms"] if keep_terms else []
+        term_cols = (["terms"] if keep_terms else []) + list(token_columns)
         cols = [arrival, "lang", "utc_offset", "hour", "hits", "_eligible", *text_cols, *term_cols, *extra_names]
         posts = first_rows(tagged, "status_id", order, cols)
         return posts.where("_eligible").drop("_eligible")

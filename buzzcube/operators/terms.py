@@ -56,18 +56,21 @@ def _clean(token_col):
     return F.regexp_replace(no_hash, "[" + re.escape(TRAILING_PUNCTUATION) + "]+$", "")
 
 
-def near_miss_tokens(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Terms that unmatched tokens equal once cleaned, per (lang, term).
+def near_miss_candidates(toks, term_map):
+    """Tokens that match no term of the map but might once cleaned.
 
-    A token that equals no term of its post's language is a near miss of term
-    t when, after NFC, dropping tabs/CR/LF, one leading '#' and any trailing
-    ``, . ! ? : ;``, it equals t.  NFC runs in a vectorized pandas UDF on the
-    non-ASCII tokens only (ASCII text is already NFC); everything else stays
-    in the JVM.
+    Cleaning (NFC, dropping tabs/CR/LF, one leading '#', trailing
+    ``, . ! ? : ;``) leaves a token unchanged unless it is non-ASCII, holds a
+    tab, CR or LF, starts with '#' or ends with one of those marks; any other
+    unmatched token can never become a term, so it is left out here.
     """
+    suspicious = r"[^\x00-\x7F]|[\t\r\n]|^#|[" + re.escape(TRAILING_PUNCTUATION) + "]$"
+    return F.filter(toks, lambda t: ~F.map_contains_key(term_map, t) & t.rlike(suspicious))
+
+
+def _near_misses(unmatched: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Count near misses from (status_id, lang, token) rows of tokens matching no term."""
     terms = _lang_terms(lexicon)
-    toks = posts.select("status_id", "lang", F.explode(tokens("text")).alias("token"))
-    unmatched = toks.join(terms.withColumnRenamed("term", "token"), ["lang", "token"], "left_anti")
     ascii_only = unmatched.where(~F.col("token").rlike(r"[^\x00-\x7F]"))
     non_ascii = unmatched.where(F.col("token").rlike(r"[^\x00-\x7F]"))
     normalized = ascii_only.withColumn("cand", F.col("token")).unionByName(
@@ -79,3 +82,24 @@ def near_miss_tokens(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
         F.count(F.lit(1)).alias("near_misses"),
         F.count_distinct("status_id").alias("posts"),
     )
+
+
+def near_miss_tokens(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Terms that unmatched tokens equal once cleaned, per (lang, term).
+
+    A token that equals no term of its post's language is a near miss of term
+    t when, after NFC, dropping tabs/CR/LF, one leading '#' and any trailing
+    ``, . ! ? : ;``, it equals t.  NFC runs in a vectorized pandas UDF on the
+    non-ASCII tokens only (ASCII text is already NFC); everything else stays
+    in the JVM.
+
+    ``posts`` carries either ``candidates`` (from ``near_miss_candidates``,
+    computed before de-duplication so no text is shuffled) or ``text``.
+    """
+    if "candidates" in posts.columns:
+        unmatched = posts.select("status_id", "lang", F.explode("candidates").alias("token"))
+    else:
+        terms = _lang_terms(lexicon)
+        toks = posts.select("status_id", "lang", F.explode(tokens("text")).alias("token"))
+        unmatched = toks.join(terms.withColumnRenamed("term", "token"), ["lang", "token"], "left_anti")
+    return _near_misses(unmatched, lexicon)

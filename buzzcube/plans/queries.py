@@ -197,8 +197,13 @@ def mention_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_miss_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms lost to punctuation, hashtags, white space or Unicode form."""
     lex = _lexicon(spark, data_dir)
-    posts = eligible_posts(tables.statuses(spark, data_dir), lex, ["text"])
+    statuses = tables.statuses(spark, data_dir)
+    if lex.uses_map_lookup:
+        posts = matched_posts(statuses, lex, token_columns={"candidates": term_ops.near_miss_candidates})
+    else:
+        posts = eligible_posts(statuses, lex, ["text"])
     return term_ops.near_miss_tokens(posts, lex)
 
 

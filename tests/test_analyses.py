@@ -3,8 +3,11 @@
 import unicodedata
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
+from buzzcube import config
+
 from buzzcube.plans import queries
 from buzzcube.sources import tables
 
@@ -24,7 +27,10 @@ def _tokens(text):
     return [] if text is None else text.lower().split(" ")
 
 
-def test_near_miss_tokens_brute_force(spark, sf001):
+@pytest.mark.parametrize("map_lookup", [True, False])
+def test_near_miss_tokens_brute_force(spark, sf001, map_lookup, monkeypatch):
+    if not map_lookup:
+        monkeypatch.setattr(config, "MAX_MAP_TERMS_PER_LANGUAGE", 0)
     posts, terms = _first_posts(spark, sf001)
     misses, post_sets = Counter(), defaultdict(set)
     for p in posts:
