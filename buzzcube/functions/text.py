@@ -76,3 +76,23 @@ def integer_text(value: Column | str, to: str = "int") -> Column:
     """An integer written as text (sign allowed, surrounding blanks trimmed), else null."""
     v = F.trim(_col(value))
     return F.when(v.rlike(r"^[+-]?[0-9]+$"), v.try_cast(to))
+
+
+# Exact layout of a posting time: ``Www Mmm dd HH:mm:ss +hhmm yyyy``.
+CREATED_AT_LAYOUT = r"^[A-Z][a-z]{2} [A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}$"
+
+
+def posted_at(created_at: Column | str) -> Column:
+    """The posting instant written in ``created_at``; null unless it has the exact layout."""
+    c = _col(created_at)
+    parsed = F.try_to_timestamp(F.substring(c, 5, 64), F.lit("MMM dd HH:mm:ss Z yyyy"))
+    return F.when(c.rlike(CREATED_AT_LAYOUT), parsed)
+
+
+def local_weekday(ts: Column | str, utc_offset: Column | str) -> Column:
+    """ISO weekday (1 = Monday ... 7 = Sunday) of an instant shifted by an offset in seconds.
+
+    Computed from epoch days, so the session time zone plays no part.
+    """
+    days = F.floor((F.unix_seconds(_col(ts)) + _col(utc_offset)) / F.lit(86400))
+    return (F.pmod(days + F.lit(3), F.lit(7)) + F.lit(1)).cast("int")

@@ -137,3 +137,17 @@ def monthly_language_category_rate(cube: DataFrame) -> DataFrame:
     """Per month, language and category: mentions ÷ the language's volume that month."""
     r = _share_of_group(cube, ["month", "lang"], ["month", "lang", "category"])
     return r.select("month", "lang", "category", "count", "num", "percentage")
+
+
+def weekday_category_rate(posts: DataFrame) -> DataFrame:
+    """Per category and author-local weekday: mentions ÷ all volume on that weekday.
+
+    ``posts`` carries ``hits`` and ``weekday`` (null when the offset or the
+    posting time is unknown; such posts are left out on both sides of the
+    ratio, as in the hourly report).
+    """
+    rows = posts.where(F.col("weekday").isNotNull()).select("weekday", F.explode_outer("hits").alias("category"))
+    per_key = rows.groupBy("weekday", "category").agg(F.count(F.lit(1)).alias("count"))
+    with_num = per_key.withColumn("num", F.sum("count").over(Window.partitionBy("weekday")).cast("bigint"))
+    r = with_num.where(_matched()).withColumn("percentage", ratio("count", "num"))
+    return r.select("category", "weekday", "count", "num", "percentage")

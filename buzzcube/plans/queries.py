@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzcube import config
-from buzzcube.functions.text import local_hour, utc_hour
+from buzzcube.functions.text import local_hour, local_weekday, posted_at, utc_hour
 from buzzcube.operators import authors, cube as cubes, insights, quality, reports
 from buzzcube.operators import terms as term_ops
 from buzzcube.operators.matching import Lexicon, eligible_posts, labels, matched_posts, mention_counts
@@ -356,6 +356,12 @@ def monthly_language_category_rate(spark: SparkSession, data_dir: str) -> DataFr
     return reports.monthly_language_category_rate(_cube(spark, data_dir))
 
 
+def weekday_category_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mention rate per category and author-local weekday (posts with known offset and time)."""
+    weekday = local_weekday(posted_at("created_at"), F.col("user.utc_offset")).alias("weekday")
+    return reports.weekday_category_rate(_posts(spark, data_dir, extra=[weekday]))
+
+
 def language_hourly_category_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.language_hourly_category_rate(_cube(spark, data_dir))
 

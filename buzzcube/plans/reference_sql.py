@@ -386,3 +386,17 @@ LEXICON_AUDIT = """SELECT lang, term, list_sort(list_distinct(list(category))) A
        term <> lower(term) AS not_lowercase,
        regexp_matches(term, '[^\\p{L}]') AS has_non_letter
 FROM topic_terms GROUP BY lang, term"""
+
+WEEKDAY_CATEGORY_RATE = f"""WITH {CUBE_CTES},
+wd AS (
+  SELECT status_id,
+         CAST((floor((epoch(strptime(substr(created_at, 5), '%b %d %H:%M:%S %z %Y')) + utc_offset) / 86400) + 3) % 7 + 1
+              AS INTEGER) AS weekday
+  FROM eligible
+  WHERE utc_offset IS NOT NULL
+    AND regexp_full_match(created_at, '[A-Z][a-z]{{2}} [A-Z][a-z]{{2}} [0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [+-][0-9]{{4}} [0-9]{{4}}')
+),
+k AS (SELECT w.weekday, r.category, count(*) AS count FROM mention_rows r JOIN wd w USING (status_id) GROUP BY ALL),
+v AS (SELECT weekday, CAST(sum(count) AS BIGINT) AS num FROM k GROUP BY weekday)
+SELECT k.category, k.weekday, CAST(k.count AS BIGINT) AS count, v.num, k.count / v.num AS percentage
+FROM k JOIN v USING (weekday) WHERE k.category IS NOT NULL"""

@@ -53,3 +53,26 @@ def test_utc_month_ignores_session_time_zone(spark):
 def test_integer_text(spark):
     df = spark.createDataFrame([("08",), ("+3600",), ("-12600",), ("",), (None,), ("3.5",), (" 7 ",)], "v string")
     assert [r[0] for r in df.select(integer_text("v")).collect()] == [8, 3600, -12600, None, None, None, 7]
+
+
+def test_posted_at_and_local_weekday(spark):
+    from buzzcube.functions.text import local_weekday, posted_at
+
+    rows = [
+        ("Sun Mar 01 00:37:13 +0000 2015", 0, 7),
+        ("Sun Mar 01 00:37:13 +0000 2015", -3600, 6),
+        ("Sat Feb 28 23:30:00 +0000 2015", 1800, 7),
+        ("Mon Mar 02 12:00:00 +0000 2015", 19800, 1),
+        ("Sun Mar  01 00:37:13 +0000 2015", 0, None),
+        ("2015-03-01T00:37:13Z", 0, None),
+        (None, 0, None),
+        ("Sun Mar 01 00:37:13 +0000 2015", None, None),
+    ]
+    df = spark.createDataFrame(rows, "c string, o int, want int")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        got = df.select("c", "o", "want", local_weekday(posted_at("c"), "o").alias("got")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for c, o, want, g in got:
+        assert g == want, (c, o)
