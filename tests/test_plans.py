@@ -36,3 +36,38 @@ def test_month_scan_pushes_the_arrival_range(spark, sf001):
     lex = Lexicon.of(tables.topic_terms(spark, sf001))
     plan = plan_text(jobs.month_cube(tables.statuses(spark, sf001), lex, "2015-05"))
     assert "PushedFilters: [IsNotNull(ingest_ts), GreaterThanOrEqual(ingest_ts,2015-05-01" in plan
+
+
+def _hash_exchange_inputs(plan: str) -> list[str]:
+    """Input column lists of the hash-partitioned exchanges in a formatted plan."""
+    inputs = []
+    for section in plan.split("\n\n"):
+        lines = section.strip().splitlines()
+        if lines and lines[0].endswith(" Exchange") and any("hashpartitioning" in x for x in lines):
+            inputs += [x for x in lines if x.startswith("Input")]
+    return inputs
+
+
+def test_post_text_never_crosses_the_deduplication_shuffle(spark, sf001):
+    from buzzcube.plans import queries
+
+    lex = Lexicon.of(tables.topic_terms(spark, sf001))
+    plans = {
+        "cube": mention_cube(matched_posts(tables.statuses(spark, sf001), lex)),
+        "top_terms": queries.top_terms(spark, sf001),
+        "near_miss_tokens": queries.near_miss_tokens(spark, sf001),
+        "sql_mention_function": queries.sql_mention_function(spark, sf001),
+        "author_concentration": queries.author_concentration(spark, sf001),
+    }
+    for name, df in plans.items():
+        inputs = _hash_exchange_inputs(plan_text(df))
+        assert inputs, name
+        assert not any("text#" in x for x in inputs), (name, inputs)
+
+
+def test_sql_function_looks_up_terms_by_broadcast(spark, sf001):
+    from buzzcube.plans import queries
+
+    plan = plan_text(queries.sql_mention_function(spark, sf001))
+    assert "LeftSingle" in plan and "BroadcastHashJoin" in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
