@@ -109,3 +109,43 @@ def test_gzipped_feed_files_round_trip(spark):
     assert [(r.status_id, r.text, r.utc_offset) for r in landed] == [(1, "tea", 3600)]
     reasons = sorted(r.reason for r in feed.quarantine(feed.classify_lines(april)).collect())
     assert reasons == ["delete", "empty"]
+
+
+def _hour(created_at):
+    if created_at is None:
+        return None
+    parts = created_at.split(" ")
+    field = parts[3].split(":")[0] if len(parts) > 3 else ""
+    return int(field) if re.fullmatch(r"[0-9]{1,2}", field) and int(field) <= 23 else None
+
+
+def test_line_mention_cube_matches_brute_force(spark, sf001, odd_dir):
+    from collections import Counter, defaultdict
+
+    from buzzcube.plans import queries
+
+    for folder in (sf001, odd_dir):
+        cats = defaultdict(set)
+        for t in tables.topic_terms(spark, folder).collect():
+            cats[(t.lang, t.term)].add(t.category)
+        langs = {lang for lang, _ in cats}
+        firsts = {}
+        for r in sorted(tables.status_lines(spark, folder).collect(), key=lambda r: (r.received_ts, r.line_id)):
+            if _reason(r.line) is None:
+                obj = json.loads(r.line)
+                firsts.setdefault(obj["id"], (r, obj))
+        want = Counter()
+        for r, obj in firsts.values():
+            lang = obj.get("lang")
+            if lang not in langs:
+                continue
+            user = obj.get("user") if isinstance(obj.get("user"), dict) else {}
+            key = (r.received_ts.strftime("%Y-%m"), lang, _as_int(user.get("utc_offset"), 32), _hour(obj.get("created_at")))
+            text = obj.get("text")
+            hits = [c for tok in ([] if text is None else text.lower().split(" ")) for c in sorted(cats.get((lang, tok), ()))]
+            for c in hits:
+                want[(key[0], c, *key[1:])] += 1
+            if not hits:
+                want[(key[0], None, *key[1:])] += 1
+        got = {(r.month, r.category, r.lang, r.utc_offset, r.hour): r["count"] for r in queries.line_mention_cube(spark, folder).collect()}
+        assert got == dict(want)
