@@ -96,3 +96,41 @@ def test_named_report_uses_display_names(spark, cube):
     got = {r.lang: r.display_name for r in named.select("lang", "display_name").distinct().collect()}
     assert got["en"] == "English" and got["fr"] == "French" and got["tr"] == "tr"
     assert named.where(F.col("display_name").isNull()).count() == 0
+
+
+# Published hourly extremes per category: peak hour, peak rate, trough hour, trough rate.
+HOURLY_EXTREMES = {
+    "coffee": (8, 0.00193714, 22, 0.00065351),
+    "healthy drink": (9, 0.00072469, 15, 0.00061603),
+    "soft drink": (13, 0.00036842, 8, 0.00028916),
+    "tea": (9, 0.00050784, 4, 0.00038537),
+}
+
+
+def test_daily_profile_finds_the_published_extremes(spark):
+    rows = []
+    for cat, (peak_h, peak, trough_h, trough) in HOURLY_EXTREMES.items():
+        for hour in range(24):
+            if hour == peak_h:
+                rate = peak
+            elif hour == trough_h:
+                rate = trough
+            else:
+                # Made-up filler rates strictly between the two extremes.
+                rate = trough + (peak - trough) * (0.1 + 0.8 * ((hour * 7) % 24) / 23)
+            rows.append((cat, hour, rate))
+    hourly = spark.createDataFrame(rows, "category string, local_hour int, percentage double")
+    got = {r.category: r for r in insights.daily_profile(hourly).collect()}
+    for cat, (peak_h, peak, trough_h, trough) in HOURLY_EXTREMES.items():
+        r = got[cat]
+        assert (r.peak_hour, r.peak_rate, r.trough_hour, r.trough_rate) == (peak_h, peak, trough_h, trough)
+        assert r.peak_to_trough == pytest.approx(peak / trough)
+
+
+def test_daily_profile_ties_go_to_the_earliest_hour(spark):
+    hourly = spark.createDataFrame(
+        [("tea", 5, 0.2), ("tea", 3, 0.2), ("tea", 7, 0.1), ("tea", 9, 0.1)],
+        "category string, local_hour int, percentage double",
+    )
+    r = insights.daily_profile(hourly).first()
+    assert (r.peak_hour, r.trough_hour) == (3, 7)
