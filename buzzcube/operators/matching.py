@@ -10,7 +10,7 @@ Two physical strategies give identical results:
   ``term -> categories`` map per language, broadcast, and attached to each
   delivery by a broadcast hash join on ``lang``.  Hits are computed inside the
   scan stage, before the de-duplication shuffle, so post text never crosses
-  the network.
+  that shuffle.
 * **token join** (large term tables): posts are de-duplicated first, their
   tokens exploded and hash-joined to the terms on ``(lang, term)``, and the
   hits gathered back per post.  The term side is broadcast only while it is
@@ -37,6 +37,7 @@ from buzzcube.sources.terms import distinct_terms
 # code-point order.
 CATEGORY_ORDER = ("coffee", "tea", "healthy drink", "soft drink", "alcohol")
 
+
 def _no_strings() -> Column:
     return F.array().cast("array<string>")
 
