@@ -90,3 +90,12 @@ def test_lexicon_audit_flags(spark, terms):
     assert got[("en", "latte")].multi_category and got[("en", "latte")].categories == ["coffee", "healthy drink"]
     assert got[("en", "ginger ale")].has_space and got[("en", "ginger ale")].has_non_letter
     assert not got[("ru", "чай")].has_non_letter and not got[("ru", "чай")].not_lowercase
+
+
+def test_sql_function_refuses_oversized_term_tables(spark, terms, monkeypatch):
+    from buzzcube.operators.matching import Lexicon
+    from buzzcube.plans.sql_function import register_mention_counts
+
+    monkeypatch.setattr(config, "MAX_BROADCAST_TERMS", 3)
+    with pytest.raises(ValueError):
+        register_mention_counts(spark, Lexicon.of(terms))
