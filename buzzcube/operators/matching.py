@@ -176,23 +176,25 @@ def matched_posts(
     text_cols = ["text"] if keep_text else []
     order = F.struct(*order_cols) if tiebreak else F.col(arrival)
     if lexicon.uses_map_lookup:
+        # Shuffle-lean payload: a delivery in a language without terms carries
+        # a null lang, and one without a mention null hits (restored after).
+        hits = map_hits(tokens("text"), F.col("term_map"))
         tagged = base.join(lexicon.language_maps(), "lang", "left").select(
             "status_id",
             *order_cols,
-            "lang",
+            F.when(F.col("term_map").isNotNull(), F.col("lang")).alias("lang"),
             "utc_offset",
             "hour",
-            map_hits(tokens("text"), F.col("term_map")).alias("hits"),
-            F.col("term_map").isNotNull().alias("_eligible"),
+            F.when(F.size(hits) > 0, hits).alias("hits"),
             *text_cols,
             *([matched_terms(tokens("text"), F.col("term_map")).alias("terms")] if keep_terms else []),
             *[fn(tokens("text"), F.col("term_map")).alias(name) for name, fn in token_columns.items()],
             *extra_names,
         )
         term_cols = (["terms"] if keep_terms else []) + list(token_columns)
-        cols = [arrival, "lang", "utc_offset", "hour", "hits", "_eligible", *text_cols, *term_cols, *extra_names]
-        posts = first_rows(tagged, "status_id", order, cols)
-        return posts.where("_eligible").drop("_eligible")
+        cols = [arrival, "lang", "utc_offset", "hour", "hits", *text_cols, *term_cols, *extra_names]
+        posts = first_rows(tagged, "status_id", order, cols).where(F.col("lang").isNotNull())
+        return posts.withColumn("hits", F.coalesce("hits", _no_strings()))
 
     posts = first_rows(base, "status_id", order, [arrival, "lang", "text", "utc_offset", "hour", *extra_names])
     posts = posts.join(lexicon.languages(), "lang", "left_semi")
