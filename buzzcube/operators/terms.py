@@ -64,8 +64,13 @@ def near_miss_candidates(toks, term_map):
     tab, CR or LF, starts with '#' or ends with one of those marks; any other
     unmatched token can never become a term, so it is left out here.
     """
-    suspicious = r"[^\x00-\x7F]|[\t\r\n]|^#|[" + re.escape(TRAILING_PUNCTUATION) + "]$"
-    return F.filter(toks, lambda t: ~F.map_contains_key(term_map, t) & t.rlike(suspicious))
+    marks = re.escape(TRAILING_PUNCTUATION)
+    suspicious = r"[^\x00-\x7F]|[\t\r\n]|^#|[" + marks + "]$"
+    # A compiled test on the whole (lower-cased) text first: rows without any
+    # such character skip the interpreted per-token lambda.
+    any_suspicious = F.array_join(toks, " ").rlike(r"[^\x00-\x7F]|[\t\r\n#" + marks + "]")
+    found = F.filter(toks, lambda t: ~F.map_contains_key(term_map, t) & t.rlike(suspicious))
+    return F.when(any_suspicious, found).otherwise(F.array().cast("array<string>"))
 
 
 def _near_misses(unmatched: DataFrame, lexicon: Lexicon) -> DataFrame:
