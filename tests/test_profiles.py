@@ -89,3 +89,23 @@ def test_bilingual_cells(spark, posts):
     matched = matched_posts(posts, Lexicon.of(terms)).where(F.col("utc_offset").isNotNull())
     got = Counter({(r.category, r.lang, r.utc_offset, r.hour): r["count"] for r in matched_cube(matched).collect()})
     assert dict(got) == EXPECTED["bilingual"]
+
+
+def test_empty_input_gives_empty_reports_and_zero_totals(spark):
+    from buzzcube.operators import insights, reports
+
+    empty = spark.createDataFrame([], STATUSES)
+    terms = spark.createDataFrame(CORRECTED_TERMS, "lang string, category string, term string")
+    cube = mention_cube(matched_posts(empty, Lexicon.of(terms)))
+    assert cube.count() == 0
+    assert reports.overall_rate(cube).first() == (0, 0, None)
+    assert reports.known_offset_totals(cube).first() == (0, 0)
+    for report in (
+        reports.language_category_report(cube), reports.hourly_category_report(cube),
+        reports.language_rate_report(cube), reports.monthly_category_trend(cube),
+        insights.compare_categories(cube), insights.daily_profile(reports.hourly_category_report(cube)),
+    ):
+        assert report.count() == 0
+    shares = insights.category_share(cube, terms).collect()
+    assert {r.category for r in shares} == {"coffee", "tea", "healthy drink", "soft drink", "alcohol"}
+    assert all(r.mentions == 0 and r.share is None and r.rank == 1 for r in shares)
