@@ -25,7 +25,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buzzcube import config
@@ -105,13 +105,20 @@ class Lexicon:
         return F.broadcast(t) if self.broadcastable else t
 
     def language_maps(self) -> DataFrame:
-        """One row per language: ``term_map``, term -> categories in label order."""
+        """One row per language: ``term_map`` (term -> categories in label order) and ``lang_id``."""
         t = self.terms.groupBy("lang", "term").agg(F.collect_set("category").alias("categories"))
         maps = t.groupBy("lang").agg(
             F.map_from_entries(F.collect_list(F.struct("term", sort_categories(F.col("categories"))))).alias("term_map")
         )
+        maps = maps.withColumn("lang_id", F.dense_rank().over(Window.orderBy("lang")).cast("int"))
         return F.broadcast(maps) if self.broadcastable else maps
 
+    def language_ids(self) -> DataFrame:
+        """(lang_id, lang), numbered as in ``language_maps``: 1, 2, ... in code order."""
+        ids = self.terms.select("lang").distinct()
+        ids = ids.withColumn("lang_id", F.dense_rank().over(Window.orderBy("lang")).cast("int"))
+        return F.broadcast(ids) if self.n_languages <= config.MAX_BROADCAST_ROWS else ids
+
 
 def map_hits(toks: Column, term_map: Column) -> Column:
     """One category per mention, in token order, from a per-language term map.
@@ -176,13 +183,14 @@ def matched_posts(
     text_cols = ["text"] if keep_text else []
     order = F.struct(*order_cols) if tiebreak else F.col(arrival)
     if lexicon.uses_map_lookup:
-        # Shuffle-lean payload: a delivery in a language without terms carries
-        # a null lang, and one without a mention null hits (restored after).
+        # Shuffle-lean payload: the language travels as its small number (null
+        # when it has no terms) and a delivery without a mention carries null
+        # hits; both are restored after the shuffle.
         hits = map_hits(tokens("text"), F.col("term_map"))
         tagged = base.join(lexicon.language_maps(), "lang", "left").select(
             "status_id",
             *order_cols,
-            F.when(F.col("term_map").isNotNull(), F.col("lang")).alias("lang"),
+            "lang_id",
             "utc_offset",
             "hour",
             F.when(F.size(hits) > 0, hits).alias("hits"),
@@ -192,9 +200,10 @@ def matched_posts(
             *extra_names,
         )
         term_cols = (["terms"] if keep_terms else []) + list(token_columns)
-        cols = [arrival, "lang", "utc_offset", "hour", "hits", *text_cols, *term_cols, *extra_names]
-        posts = first_rows(tagged, "status_id", order, cols).where(F.col("lang").isNotNull())
-        return posts.withColumn("hits", F.coalesce("hits", _no_strings()))
+        cols = [arrival, "lang_id", "utc_offset", "hour", "hits", *text_cols, *term_cols, *extra_names]
+        posts = first_rows(tagged, "status_id", order, cols).where(F.col("lang_id").isNotNull())
+        posts = posts.join(lexicon.language_ids(), "lang_id").withColumn("hits", F.coalesce("hits", _no_strings()))
+        return posts.select("status_id", arrival, "lang", "utc_offset", "hour", "hits", *text_cols, *term_cols, *extra_names)
 
     posts = first_rows(base, "status_id", order, [arrival, "lang", "text", "utc_offset", "hour", *extra_names])
     posts = posts.join(lexicon.languages(), "lang", "left_semi")
