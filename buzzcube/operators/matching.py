@@ -25,7 +25,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buzzcube import config
@@ -42,6 +42,15 @@ def _no_strings() -> Column:
     return F.array().cast("array<string>")
 
 
+def language_number(lang: Column | str) -> Column:
+    """A 64-bit number for a language code, so posts can cross a shuffle without the string.
+
+    ``Lexicon.of`` checks that the numbers of its languages are distinct; when
+    they are not, matching keeps the code itself.
+    """
+    return F.xxhash64(F.col(lang) if isinstance(lang, str) else lang)
+
+
 def category_rank(c: Column) -> Column:
     """Position of a category in ``CATEGORY_ORDER``; unknown ones after all of them."""
     pos = F.array_position(F.array(*[F.lit(x) for x in CATEGORY_ORDER]), c)
@@ -72,6 +81,7 @@ class Lexicon:
     n_terms: int
     n_languages: int
     max_terms_per_language: int
+    language_numbers_unique: bool = False
 
     @classmethod
     def of(cls, terms: DataFrame) -> Lexicon:
@@ -82,8 +92,10 @@ class Lexicon:
             F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
             F.count(F.lit(1)).alias("langs"),
             F.coalesce(F.max("n_terms"), F.lit(0)).alias("max_terms"),
+            F.count_distinct(language_number("lang")).alias("numbers"),
         ).first()
-        return cls(t, int(row["rows"]), int(row["langs"]), int(row["max_terms"]))
+        langs = int(row["langs"])
+        return cls(t, int(row["rows"]), langs, int(row["max_terms"]), int(row["numbers"]) == langs)
 
     @property
     def broadcastable(self) -> bool:
@@ -105,19 +117,18 @@ class Lexicon:
         return F.broadcast(t) if self.broadcastable else t
 
     def language_maps(self) -> DataFrame:
-        """One row per language: ``term_map`` (term -> categories in label order) and ``lang_id``."""
+        """One row per language: ``term_map`` (term -> categories in label order) and
+        ``lang_id``, its number (see ``language_number``)."""
         t = self.terms.groupBy("lang", "term").agg(F.collect_set("category").alias("categories"))
         maps = t.groupBy("lang").agg(
             F.map_from_entries(F.collect_list(F.struct("term", sort_categories(F.col("categories"))))).alias("term_map")
         )
-        maps = maps.withColumn("lang_id", F.dense_rank().over(Window.orderBy("lang")).cast("int"))
+        maps = maps.withColumn("lang_id", language_number("lang"))
         return F.broadcast(maps) if self.broadcastable else maps
 
     def language_ids(self) -> DataFrame:
-        """(lang_id, lang), numbered as in ``language_maps``: 1, 2, ... in code order."""
-        ids = self.terms.select("lang").distinct()
-        ids = ids.withColumn("lang_id", F.dense_rank().over(Window.orderBy("lang")).cast("int"))
-        return F.broadcast(ids) if self.n_languages <= config.MAX_BROADCAST_ROWS else ids
+        """(lang_id, lang) with the numbers ``language_maps`` uses."""
+        return self.languages().withColumn("lang_id", language_number("lang"))
 
 
 def map_hits(toks: Column, term_map: Column) -> Column:
@@ -187,10 +198,12 @@ def matched_posts(
         # when it has no terms) and a delivery without a mention carries null
         # hits; both are restored after the shuffle.
         hits = map_hits(tokens("text"), F.col("term_map"))
+        numbered = lexicon.language_numbers_unique
+        lang_key = "lang_id" if numbered else "lang"
         tagged = base.join(lexicon.language_maps(), "lang", "left").select(
             "status_id",
             *order_cols,
-            "lang_id",
+            F.when(F.col("term_map").isNotNull(), F.col(lang_key)).alias(lang_key),
             "utc_offset",
             "hour",
             F.when(F.size(hits) > 0, hits).alias("hits"),
@@ -200,9 +213,11 @@ def matched_posts(
             *extra_names,
         )
         term_cols = (["terms"] if keep_terms else []) + list(token_columns)
-        cols = [arrival, "lang_id", "utc_offset", "hour", "hits", *text_cols, *term_cols, *extra_names]
-        posts = first_rows(tagged, "status_id", order, cols).where(F.col("lang_id").isNotNull())
-        posts = posts.join(lexicon.language_ids(), "lang_id").withColumn("hits", F.coalesce("hits", _no_strings()))
+        cols = [arrival, lang_key, "utc_offset", "hour", "hits", *text_cols, *term_cols, *extra_names]
+        posts = first_rows(tagged, "status_id", order, cols).where(F.col(lang_key).isNotNull())
+        if numbered:
+            posts = posts.join(lexicon.language_ids(), "lang_id")
+        posts = posts.withColumn("hits", F.coalesce("hits", _no_strings()))
         return posts.select("status_id", arrival, "lang", "utc_offset", "hour", "hits", *text_cols, *term_cols, *extra_names)
 
     posts = first_rows(base, "status_id", order, [arrival, "lang", "text", "utc_offset", "hour", *extra_names])

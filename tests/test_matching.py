@@ -112,3 +112,12 @@ def test_matching_tokens_kept_in_text_order(spark, statuses, terms, map_lookup,
     assert got[1] == ["coffee", "coffee", "tea"]
     assert got[5] == ["latte"]
     assert got[2] == [] and got[10] == []
+
+
+def test_language_numbers_and_codes_give_the_same_posts(spark, statuses, terms):
+    lex = Lexicon.of(terms)
+    assert lex.language_numbers_unique
+    numbered = _cube_rows(mention_cube(matched_posts(statuses, lex)))
+    lex.language_numbers_unique = False  # as if two codes shared a number
+    by_code = _cube_rows(mention_cube(matched_posts(statuses, lex)))
+    assert numbered == by_code and len(numbered) > 0
