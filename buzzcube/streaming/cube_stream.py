@@ -67,20 +67,22 @@ def first_arrivals(
         *extra,
         F.current_timestamp().alias("_batch_ts"),
     )
+    # Kept in state for every status, so kept small: a language without terms
+    # is stored as null and a delivery without a mention stores null hits.
+    hits = map_hits(tokens("text"), F.col("term_map"))
     tagged = base.join(lexicon.language_maps(), "lang", "left").select(
         "status_id",
         arrival,
         *([tiebreak] if tiebreak else []),
-        "lang",
+        F.when(F.col("term_map").isNotNull(), F.col("lang")).alias("lang"),
         "utc_offset",
         "hour",
-        map_hits(tokens("text"), F.col("term_map")).alias("hits"),
-        F.col("term_map").isNotNull().alias("eligible"),
+        F.when(F.size(hits) > 0, hits).alias("hits"),
         *extra,
         "_batch_ts",
     )
     order = F.struct(arrival, tiebreak) if tiebreak else F.col(arrival)
-    payload = F.struct(arrival, "lang", "utc_offset", "hour", "hits", "eligible", *extra)
+    payload = F.struct(arrival, "lang", "utc_offset", "hour", "hits", *extra)
     return tagged.groupBy("status_id").agg(
         F.min_by(payload, order).alias("p"),
         F.min("_batch_ts").alias("first_batch"),
@@ -111,8 +113,9 @@ def check_batch_time(spark: SparkSession, batch: DataFrame, batch_id: int, log_d
 
 
 def new_posts(batch: DataFrame) -> DataFrame:
-    """From an update-mode batch of ``first_arrivals``: the statuses first seen in it."""
-    return batch.where(F.col("first_batch") == F.col("last_batch")).select("status_id", "p.*")
+    """From an update-mode batch of ``first_arrivals``: the eligible statuses first seen in it."""
+    new = batch.where(F.col("first_batch") == F.col("last_batch")).select("status_id", "p.*")
+    return new.where(F.col("lang").isNotNull()).withColumn("hits", F.coalesce("hits", F.array().cast("array<string>")))
 
 
 def _write_delta(cube_delta: DataFrame, out_dir: str, batch_id: int) -> None:
@@ -141,7 +144,7 @@ def start_mention_cube_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         check_batch_time(spark, batch, batch_id, f"{out_dir}/batch_times")
-        _write_delta(mention_cube(new_posts(batch).where("eligible")), out_dir, batch_id)
+        _write_delta(mention_cube(new_posts(batch)), out_dir, batch_id)
 
     writer = arrivals.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch)
     if available_now:
