@@ -71,3 +71,17 @@ def test_sql_function_looks_up_terms_by_broadcast(spark, sf001):
     plan = plan_text(queries.sql_mention_function(spark, sf001))
     assert "LeftSingle" in plan and "BroadcastHashJoin" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_scans_with_enough_splits_are_not_spread(spark, sf001):
+    from buzzcube import config
+    from buzzcube.sources.tables import spread
+
+    path = config.new_run_dir(spark, "test_spread")
+    tables.statuses(spark, sf001).repartition(16).write.parquet(path)
+    many = spark.read.parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    spread_many = "RoundRobinPartitioning" in plan_text(spread(spark, many))
+    assert spread_many == (many.rdd.getNumPartitions() < cores)
+    one = spark.read.parquet(path).coalesce(1)
+    assert ("RoundRobinPartitioning" in plan_text(spread(spark, one))) == (cores > 1)
