@@ -2,7 +2,6 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import functions as F
 
 from buzzcube import config
 from buzzcube.operators.cube import mention_cube
