@@ -2,7 +2,6 @@
 
 from datetime import datetime, timedelta
 
-
 from buzzcube import config
 from buzzcube.operators.cube import mention_cube
 from buzzcube.operators.matching import Lexicon, matched_posts
