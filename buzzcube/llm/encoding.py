@@ -8,15 +8,18 @@ chunk is encoded once, and numpy lays out the ids of all documents.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from itertools import repeat
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import count, islice
 
 import numpy as np
+import pyarrow as pa
 
-from buzzcube.llm.texts import WHITE, Slice, span_hashes
+from buzzcube.llm.texts import WHITE, Slice, span_hashes, with_ids
 
 #: Distinct chunks a worker remembers before it starts anew.
-MEMORY_CHUNKS = 750_000
+MEMORY_CHUNKS = 500_000
+#: Slices whose new chunks are encoded together.
+GROUP_SLICES = 4
 
 #: Bytes that surely begin a visible character.  Four lead bytes (C2, E1, E2, E3)
 #: also begin Unicode's other spaces, so no cut is made before them.
@@ -25,51 +28,64 @@ _VISIBLE[[0x1C, 0x1D, 0x1E, 0x1F, 0xC2, 0xE1, 0xE2, 0xE3]] = False
 
 
 class ChunkEncoder:
-    """Encodes slices of documents; ``encode_new`` gets the texts not seen before."""
+    """Encodes slices of documents.
 
-    def __init__(self, encode_new: Callable[[list[str]], list[Sequence[int]]], memory_chunks: int = MEMORY_CHUNKS):
+    ``encode_new`` gets the texts not seen before, and returns all their ids and
+    how many belong to each.
+    """
+
+    def __init__(self, encode_new: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], memory_chunks: int = MEMORY_CHUNKS):
         self.encode_new, self.memory_chunks = encode_new, memory_chunks
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[int, int] = {}
-        self.ids = np.zeros(1 << 20, np.uint32)
-        self.ends = [0]
-
-    def _learn(self, hashes: list[int], texts: list[str]) -> None:
-        new = self.encode_new(texts)
-        sizes = np.fromiter(map(len, new), np.int64, len(new))
-        used, more = self.ends[-1], int(sizes.sum())
-        if used + more > len(self.ids):
-            self.ids = np.concatenate([self.ids[:used], np.zeros(max(used, more), np.uint32)])
-        self.ids[used : used + more] = np.fromiter((i for ids in new for i in ids), np.uint32, more)
-        self.known.update(zip(hashes, range(len(self.known), len(self.known) + len(new))))
-        self.ends += (used + np.cumsum(sizes)).tolist()
-
-    def encode(self, part: Slice) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the slice, and where each document's ids begin (one more entry than documents)."""
-        data, n = part.data, len(part.data)
-        if not n:
-            return np.zeros(0, np.uint32), np.zeros(len(part) + 1, np.int64)
-        first = np.zeros(n + 1, bool)
-        first[:-2] = WHITE[data[:-1]] & _VISIBLE[data[1:]]
-        first[part.offsets] = True
-        first[n] = False
-        starts = np.flatnonzero(first)
-        ends = np.append(starts[1:], n)
-        distinct, example, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        self.ids = np.zeros(0, np.uint32)
+        self.ends = np.zeros(1, np.int64)
+
+    def _learn(self, new: dict[int, str]) -> None:
+        ids, sizes = self.encode_new(list(new.values()))
+        self.known.update(zip(new, count(len(self.known))))
+        self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+
+    def encode(self, parts: Sequence[Slice]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each slice, all its ids and where each document's begin (one more entry than documents).
+
+        The new chunks of all slices are encoded together.
+        """
         if len(self.known) > self.memory_chunks:
             self._forget()
-        keys = distinct.tolist()
-        places = np.fromiter(map(self.known.get, keys, repeat(-1)), np.int64, len(keys))
-        new = np.flatnonzero(places < 0)
-        if len(new):
-            raw = data.tobytes()
-            spans = zip(starts[example[new]].tolist(), ends[example[new]].tolist())
-            places[new] = np.arange(len(self.known), len(self.known) + len(new))
-            self._learn([keys[k] for k in new.tolist()], [raw[a:b].decode() for a, b in spans])
-        bounds = np.asarray(self.ends, np.int64)
-        begin, size = bounds[places][which], (bounds[places + 1] - bounds[places])[which]
-        total = np.concatenate([[0], np.cumsum(size)])
-        ids = self.ids[np.repeat(begin - total[:-1], size) + np.arange(total[-1])]
-        return ids, total[np.searchsorted(starts, part.offsets)]
+        scans, new = [], {}
+        for part in parts:
+            starts, ends = _chunks(part)
+            keys, example, which = np.unique(span_hashes(part.data, starts, ends), return_index=True, return_inverse=True)
+            for key, a, b in zip(keys.tolist(), starts[example].tolist(), ends[example].tolist()):
+                if key not in self.known and key not in new:
+                    new[key] = part.data[a:b].tobytes().decode()
+            scans.append((keys, which.astype(np.int32), np.searchsorted(starts, part.offsets)))
+        if new:
+            self._learn(new)
+        for keys, which, firsts in scans:
+            places = np.fromiter(map(self.known.__getitem__, keys.tolist()), np.int64, len(keys))
+            begin, size = self.ends[places][which], (self.ends[places + 1] - self.ends[places])[which]
+            total = np.concatenate([[0], np.cumsum(size)])
+            yield self.ids[np.repeat(begin - total[:-1], size) + np.arange(total[-1])], total[firsts]
+
+    def encode_batches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
+        """:meth:`encode` for Arrow batches of (id, text), with each slice's part of the id column."""
+        for batch in batches:
+            slices = with_ids([batch])
+            while parts := list(islice(slices, GROUP_SLICES)):
+                for (ids, bounds), (_, doc_ids) in zip(self.encode([part for part, _ in parts]), parts):
+                    yield ids, bounds, doc_ids
+
+
+def _chunks(part: Slice) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every chunk; together they cover the slice."""
+    data, n = part.data, len(part.data)
+    first = np.zeros(n + 1, bool)
+    first[1:-2] = WHITE[data[1:-1]] & _VISIBLE[data[2:]]
+    first[part.offsets] = True
+    starts = np.flatnonzero(first[:n])
+    return starts, np.append(starts[1:], n)[: len(starts)]

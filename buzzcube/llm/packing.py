@@ -15,6 +15,7 @@ other row; an empty table gives an empty result; other columns are never read.
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from buzzcube.config import new_run_dir
 from buzzcube.llm.byte_bpe import SPLIT_PATTERN
 from buzzcube.llm.encoding import ChunkEncoder
-from buzzcube.llm.texts import id_and_text, with_ids
+from buzzcube.llm.texts import id_and_text
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -46,7 +47,15 @@ def _encoder(tokenizer_path: str) -> ChunkEncoder:
     alphabet, special = byte_alphabet(), {token["content"] for token in stored["added_tokens"]}
     ranks = {bytes(map(alphabet.__getitem__, token)): i for token, i in stored["model"]["vocab"].items() if token not in special}
     encoding = tiktoken.Encoding("stored", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return ChunkEncoder(lambda chunks: list(map(encoding.encode_ordinary, chunks)))
+
+    def encode_new(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, upto = array("I"), array("q")
+        for chunk in chunks:
+            ids.extend(encoding.encode_ordinary(chunk))
+            upto.append(len(ids))
+        return np.array(ids), np.diff(np.array(upto), prepend=0)
+
+    return ChunkEncoder(encode_new)
 
 
 def pack(
@@ -62,13 +71,12 @@ def pack(
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, partition, before = _encoder(tokenizer_path), TaskContext.get().partitionId(), 0
-        for part, doc_ids in with_ids(batches):
-            ids, bounds = encoder.encode(part)
+        for ids, bounds, doc_ids in encoder.encode_batches(batches):
             closed = np.insert(ids, bounds[1:], closing_id).astype("<u4").tobytes()
             bounds = bounds + np.arange(len(bounds))
             cells = [closed[4 * a : 4 * b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
             yield pa.RecordBatch.from_arrays(
-                [doc_ids, pa.array(np.full(len(part), partition)), pa.array(before + bounds[:-1]), pa.array(np.diff(bounds)), pa.array(cells, pa.binary())],
+                [doc_ids, pa.array(np.full(len(doc_ids), partition)), pa.array(before + bounds[:-1]), pa.array(np.diff(bounds)), pa.array(cells, pa.binary())],
                 names=["doc_id", "partition", "before", "doc_tokens", "ids"],
             )
             before += int(bounds[-1])
