@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buzzcube.llm import byte_bpe, exact_dedup, line_dedup, packing, quality_rules, url_filter
+from buzzcube.llm import (
+    byte_bpe, exact_dedup, line_dedup, packing, quality_classifier, quality_rules, toxicity, url_filter,
+)
 
 #: The address rules of the crawl, each with its verdict.
 URL_RULES = [
@@ -73,3 +75,26 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def _held_out(doc_id: str) -> Column:
+    """One document in five never trains a classifier."""
+    return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, learnt from four fifths of the labels."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    model = toxicity.train(docs, labels.where(~_held_out("doc_id")).select("doc_id", F.col("toxic").alias("label")))
+    return toxicity.score(docs, model).select(
+        "doc_id", _held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of good quality, learnt from four fifths of the labels, and whether it is kept."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    model = quality_classifier.train(docs, labels.where(~_held_out("doc_id")).select("doc_id", F.col("quality").alias("label")))
+    return quality_classifier.score(docs, model).select(
+        "doc_id", _held_out("doc_id").alias("held_out"), "text_score", "page_score", "score", (F.col("score") >= 0.5).alias("kept"),
+    )
