@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzcube.llm import (
-    byte_bpe, exact_dedup, line_dedup, packing, quality_classifier, quality_rules, toxicity, url_filter,
+    byte_bpe, exact_dedup, line_dedup, packing, quality_classifier, quality_rules,
+    repeated_passages, toxicity, url_filter,
 )
 
 #: The address rules of the crawl, each with its verdict.
@@ -98,3 +99,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_classifier.score(docs, model).select(
         "doc_id", _held_out("doc_id").alias("held_out"), "text_score", "page_score", "score", (F.col("score") >= 0.5).alias("kept"),
     )
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that an earlier document has."""
+    cut = repeated_passages.remove_repeats(_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
+#: Stands for a null id where ids are compared, so that null counts as the smallest.
+NO_ID = -(1 << 63)
 
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -107,6 +109,14 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values:
     return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(data) + 1)[starts] + (ends - starts).astype(np.uint64))
 
 
+def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """The hash of the ``size`` bytes from each position on."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE_VALUES[data] * powers(_MULTIPLIER, len(data)), out=sums[1:])
+    count = len(data) - size + 1
+    return mix((sums[size:] - sums[:-size]) * powers(_INVERSE, count))
+
+
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Only the two columns an operator reads; a null text becomes empty."""
     return docs.select(
