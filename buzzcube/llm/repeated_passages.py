@@ -32,18 +32,20 @@ from pyspark.sql import functions as F
 
 from buzzcube.config import new_run_dir
 from buzzcube.llm.shared_keys import group_bounds, shared_entries
-from buzzcube.llm.texts import NO_ID, Slice, gram_hashes, id_and_text, span_hashes, with_ids
+from buzzcube.llm.texts import NO_ID, Slice, gram_hashes, id_and_text, mix, span_hashes, with_ids
 
 WIDTH = 50
 PIECE = 16
 #: Strings in a run, at most: as many as can share one anchor in ordinary text.
 RUN = WIDTH - PIECE + 1
-#: Bytes that cover a full run.
-CONTEXT = RUN + WIDTH - 1
+#: Bytes that cover a full run, in whole 64-bit words.
+CONTEXT = -(-(RUN + WIDTH - 1) // 8) * 8
 #: Runs of one anchor above which its strings are sent one by one.
 CROWDED = 20_000
 #: Suffixes sorted at once.
 SORT_ROWS = 200_000
+#: Crowded anchors are sent to every task up to this many; more are joined by shuffle.
+MAX_BROADCAST_ANCHORS = 500_000
 
 
 def anchor_runs(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -117,7 +119,7 @@ def first_holders(contexts: np.ndarray, sizes: np.ndarray, docs: np.ndarray) ->
     """For each context (a run's bytes) and each of its strings: the smallest document that has the string."""
     owner = np.repeat(np.arange(len(sizes)), sizes)
     start = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    padded = np.pad(contexts, ((0, 0), (0, 8)))
+    padded = np.pad(contexts, ((0, 0), (0, 8)))  # a suffix is read as seven words
     suffixes = np.lib.stride_tricks.sliding_window_view(padded, 56, axis=1)[owner, start]
     suffixes[:, WIDTH:] = 0
     label = equal_suffixes(suffixes.view(">u8").astype(np.uint64))
@@ -128,15 +130,18 @@ def first_holders(contexts: np.ndarray, sizes: np.ndarray, docs: np.ndarray) ->
     return holder
 
 
-def _settle(contexts: np.ndarray, sizes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Merge equal runs: one index for each distinct run (its smallest document), each run's distinct one, and an order."""
-    rows = np.ascontiguousarray(np.column_stack([contexts, sizes.astype(np.uint8)])).view(f"V{CONTEXT + 1}").ravel()
-    hashes = span_hashes(rows.view(np.uint8), np.arange(len(rows)) * (CONTEXT + 1), np.arange(1, len(rows) + 1) * (CONTEXT + 1))
+def _settle(contexts: np.ndarray, sizes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Merge equal runs: for each distinct one an index of its smallest document, and each run's distinct one."""
+    columns = contexts.view(np.uint64)
+    hashes = sizes.astype(np.uint64)
+    for k in range(columns.shape[1]):
+        hashes = mix(hashes + columns[:, k])
     order = np.lexsort((docs, hashes))
-    new = np.append(True, rows[order][1:] != rows[order][:-1])
-    which = np.empty(len(rows), np.int64)
+    new = np.append(True, hashes[order][1:] != hashes[order][:-1])
+    new[1:] |= (columns[order[1:]] != columns[order[:-1]]).any(axis=1)
+    which = np.empty(len(order), np.int64)
     which[order] = np.cumsum(new) - 1
-    return order[new], which, order
+    return order[new], which
 
 
 _RUNS = "bucket long, anchors binary, docs binary, begins binary, sizes binary, contexts binary"
@@ -150,7 +155,7 @@ def _found(docs: np.ndarray, begins: np.ndarray, masks: np.ndarray) -> pa.Record
 
 def _compare(anchors: np.ndarray, docs: np.ndarray, begins: np.ndarray, sizes: np.ndarray, contexts: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Bit ``k`` of ``strings`` is set when string ``k`` of the run also starts in a smaller document."""
-    distinct, which, _ = _settle(contexts, sizes, docs)
+    distinct, which = _settle(contexts, sizes, docs)
     distinct_docs = docs[distinct]
     masks = np.where(docs > distinct_docs[which], (np.int64(1) << sizes.astype(np.int64)) - 1, 0)
     # Runs that were alone with their anchor are settled; the others are compared string by string.
@@ -182,10 +187,12 @@ def find_repeats(docs: DataFrame, crowded: int = CROWDED) -> tuple[DataFrame, Da
     spark = docs.sparkSession
     folder = new_run_dir(spark, "repeated_passages")
     texts = id_and_text(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
-    shared_entries(texts, _anchors).write.parquet(f"{folder}/shared")
+    shared_entries(texts, _anchors, crowded).write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
-    crowds = shared.groupBy("key").count().where(F.col("count") > crowded).select("key", F.lit(True).alias("crowded"))
-    runs = shared.join(crowds, "key", "left").groupBy("doc_id").agg(F.collect_set(
+    crowds = shared.where("doc_id is null").select("key", F.lit(True).alias("crowded"))
+    if crowds.count() <= MAX_BROADCAST_ANCHORS:
+        crowds = F.broadcast(crowds)
+    runs = shared.where("doc_id is not null").join(crowds, "key", "left").groupBy("doc_id").agg(F.collect_set(
         # The sign carries whether the run's anchor is crowded.
         F.when(F.col("crowded"), -1 - F.col("note")).otherwise(F.col("note"))).alias("runs"))
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions")) * 4
@@ -243,7 +250,7 @@ def _send_runs(part: Slice, ids: np.ndarray, wanted: pa.Array, buckets: int) ->
     contexts[reach >= (sizes + WIDTH - 1)[:, None]] = 0
     docs, begins, sizes = ids[owner], (begins - part.offsets[owner]).astype(np.int32), sizes.astype(np.uint8)
 
-    distinct, which, order = _settle(contexts, sizes, docs)
+    distinct, which = _settle(contexts, sizes, docs)
     again = np.flatnonzero(docs > docs[distinct][which])  # settled: a smaller document of this task has the whole run
     if len(again):
         yield pa.RecordBatch.from_pydict({"bucket": [-1 - int(ids[0]) % buckets], "anchors": [b""], "docs": [docs[again].tobytes()],

@@ -14,7 +14,6 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from buzzcube.llm.texts import Slice, with_ids
 
@@ -43,10 +42,12 @@ def in_several_documents(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return np.repeat(spread, np.diff(bounds))
 
 
-def shared_entries(texts: DataFrame, extract: Extract) -> DataFrame:
+def shared_entries(texts: DataFrame, extract: Extract, crowded: int) -> DataFrame:
     """``doc_id, key, note`` of every entry whose key at least two documents hold.
 
-    ``texts`` has the columns ``doc_id`` and ``text``.
+    ``texts`` has the columns ``doc_id`` (not null) and ``text``; notes are never
+    negative.  A key with more than ``crowded`` entries in all also gives one row
+    with a null ``doc_id``.
     """
     buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
 
@@ -60,7 +61,10 @@ def shared_entries(texts: DataFrame, extract: Extract) -> DataFrame:
         # Known entries are answered here; their rows go on as they are, in buckets of their own.
         yield _rows(np.flatnonzero(known) * buckets // max(1, len(known)) if known.any() else np.zeros(0, int), keys[known], docs[known], notes[known], -1 - np.arange(buckets))
         sent = ~known | first
-        marks = np.where(first[sent], -1, notes[sent])
+        # A key known here goes out once, with its number of entries below zero in place of the note.
+        bounds = group_bounds(keys)
+        times = np.repeat(np.diff(bounds), np.diff(bounds))
+        marks = np.where(known[sent], -times[sent], notes[sent])
         bucket = ((keys[sent] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
         yield _rows(bucket, keys[sent], docs[sent], marks, np.arange(buckets))
 
@@ -94,6 +98,8 @@ def shared_entries(texts: DataFrame, extract: Extract) -> DataFrame:
             marked = np.repeat(np.logical_or.reduceat(notes < 0, bounds[:-1]), np.diff(bounds))
             wanted = (marked | in_several_documents(keys, docs)) & (notes >= 0)
             yield _entries(keys[wanted], docs[wanted], notes[wanted])
+            many = keys[bounds[:-1]][np.add.reduceat(np.where(notes < 0, -notes.astype(np.int64), 1), bounds[:-1]) > crowded]
+            yield _entries(many, pa.nulls(len(many), pa.int64()), np.zeros(len(many), np.int32))
 
     packed = texts.mapInArrow(send, _PACKED).repartition(buckets // 4, "bucket")
     return packed.mapInArrow(answer, "doc_id long, key long, note int")
@@ -108,5 +114,5 @@ def _rows(bucket: np.ndarray, keys: np.ndarray, docs: np.ndarray, notes: np.ndar
         [pa.array(names[filled], pa.int64()), *(pa.array(c, pa.binary()) for c in cells)], names=["bucket", "keys", "docs", "notes"])
 
 
-def _entries(keys: np.ndarray, docs: np.ndarray, notes: np.ndarray) -> pa.RecordBatch:
+def _entries(keys: np.ndarray, docs: np.ndarray | pa.Array, notes: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(docs), pa.array(keys.view(np.int64)), pa.array(notes)], names=["doc_id", "key", "note"])
