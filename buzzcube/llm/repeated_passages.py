@@ -43,7 +43,7 @@ CONTEXT = -(-(RUN + WIDTH - 1) // 8) * 8
 #: Runs of one anchor above which its strings are sent one by one.
 CROWDED = 20_000
 #: Suffixes sorted at once.
-SORT_ROWS = 200_000
+SORT_ROWS = 80_000
 #: Crowded anchors are sent to every task up to this many; more are joined by shuffle.
 MAX_BROADCAST_ANCHORS = 500_000
 
@@ -195,7 +195,7 @@ def find_repeats(docs: DataFrame, crowded: int = CROWDED) -> tuple[DataFrame, Da
     runs = shared.where("doc_id is not null").join(crowds, "key", "left").groupBy("doc_id").agg(F.collect_set(
         # The sign carries whether the run's anchor is crowded.
         F.when(F.col("crowded"), -1 - F.col("note")).otherwise(F.col("note"))).alias("runs"))
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions")) * 4
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions")) * 3
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -223,7 +223,7 @@ def find_repeats(docs: DataFrame, crowded: int = CROWDED) -> tuple[DataFrame, Da
             yield from _compare(*columns)
 
     marked = texts.join(runs, "doc_id").select("doc_id", "text", "runs")
-    return texts, marked.mapInArrow(send, _RUNS).repartition(buckets // 4, "bucket").mapInArrow(compare, _FOUND)
+    return texts, marked.mapInArrow(send, _RUNS).repartition(buckets, "bucket").mapInArrow(compare, _FOUND)
 
 
 def _send_runs(part: Slice, ids: np.ndarray, wanted: pa.Array, buckets: int) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from buzzcube.llm.texts import Slice, with_ids
 
 #: Entries that a task gathers before it packs and sends them.
-PACK_ENTRIES = 1_500_000
+PACK_ENTRIES = 1_000_000
 
 #: For each entry of a slice: its document's position in the slice, its key and a number of its own.
 Extract = Callable[[Slice], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -49,7 +49,7 @@ def shared_entries(texts: DataFrame, extract: Extract, crowded: int) -> DataFram
     negative.  A key with more than ``crowded`` entries in all also gives one row
     with a null ``doc_id``.
     """
-    buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 3
 
     def pack(gathered: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         docs, keys, notes = map(np.concatenate, zip(*gathered))
@@ -101,7 +101,7 @@ def shared_entries(texts: DataFrame, extract: Extract, crowded: int) -> DataFram
             many = keys[bounds[:-1]][np.add.reduceat(np.where(notes < 0, -notes.astype(np.int64), 1), bounds[:-1]) > crowded]
             yield _entries(many, pa.nulls(len(many), pa.int64()), np.zeros(len(many), np.int32))
 
-    packed = texts.mapInArrow(send, _PACKED).repartition(buckets // 4, "bucket")
+    packed = texts.mapInArrow(send, _PACKED).repartition(buckets, "bucket")
     return packed.mapInArrow(answer, "doc_id long, key long, note int")
 
 
