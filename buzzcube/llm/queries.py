@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzcube.llm import (
-    byte_bpe, exact_dedup, line_dedup, packing, quality_classifier, quality_rules,
+    byte_bpe, exact_dedup, line_dedup, near_duplicates, packing, quality_classifier, quality_rules,
     repeated_passages, toxicity, url_filter,
 )
 
@@ -105,3 +105,8 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 50-byte strings that an earlier document has."""
     cut = repeated_passages.remove_repeats(_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document, named by its smallest id."""
+    return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))

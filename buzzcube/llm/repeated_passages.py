@@ -265,25 +265,33 @@ def _send_runs(part: Slice, ids: np.ndarray, wanted: pa.Array, buckets: int) ->
     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["bucket", "anchors", "docs", "begins", "sizes", "contexts"])
 
 
-def remove_repeats(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
-    """``doc_id, kept, n_bytes, n_removed, n_spans`` for every row; ``kept`` holds the bytes that stay."""
+def remove_repeats(docs: DataFrame, crowded: int = CROWDED, text_col: str = "text") -> DataFrame:
+    """``doc_id, kept, n_bytes, n_removed, n_spans, others`` for every row.
+
+    ``kept`` holds the bytes that stay, ``others`` the row's other columns.
+    """
     texts, found = find_repeats(docs, crowded)
     repeats = found.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("begin", "strings")).alias("found"))
+    rest = [docs[c] for c in docs.columns if c not in ("doc_id", text_col)]
+    others = docs.select(F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID)).alias("own_id"), F.struct(F.lit(True).alias("present"), *rest).alias("others"))
+    # The small columns meet first, so that texts are shuffled as they were before.
+    side = others.dropDuplicates(["own_id"]).join(repeats, F.col("own_id") == F.col("id"), "left").select("own_id", "found", "others")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for part, doc_ids in with_ids([batch]):
-                found = batch.column(2)[at : at + len(part)]
+                rows = batch.slice(at, len(part))
                 at += len(part)
-                yield _cut(part, doc_ids, found)
+                columns = [*_cut(part, doc_ids, rows.column(2)), rows.column(3)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans", "others"])
 
-    joined = texts.join(repeats, texts.doc_id == repeats.id, "left").select("doc_id", "text", "found")
-    result = joined.mapInArrow(cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
-    return result.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
+    joined = texts.join(side, texts.doc_id == side.own_id).select("doc_id", "text", "found", "others")
+    kinds = f"doc_id long, kept binary, n_bytes long, n_removed long, n_spans long, others {side.schema['others'].dataType.simpleString()}"
+    return joined.mapInArrow(cut, kinds).withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
-def _cut(part: Slice, doc_ids: pa.Array, found: pa.Array) -> pa.RecordBatch:
+def _cut(part: Slice, doc_ids: pa.Array, found: pa.Array) -> list[pa.Array]:
     counts = found.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
     runs = found.flatten()
     origin = np.repeat(part.offsets[:-1], counts) + runs.field(0).to_numpy().astype(np.int64)
@@ -300,7 +308,5 @@ def _cut(part: Slice, doc_ids: pa.Array, found: pa.Array) -> pa.RecordBatch:
     removed, spans = (np.diff(np.concatenate([[0], np.cumsum(x)])[part.offsets]) for x in (gone, begins))
     kept = part.data[~gone].tobytes()
     ends = np.concatenate([[0], np.cumsum(np.diff(part.offsets) - removed)]).tolist()
-    return pa.RecordBatch.from_arrays(
-        [doc_ids, pa.array([kept[a:b] for a, b in zip(ends, ends[1:])], pa.binary()), pa.array(np.diff(part.offsets)), pa.array(removed), pa.array(spans)],
-        names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"],
-    )
+    cells = pa.array([kept[a:b] for a, b in zip(ends, ends[1:])], pa.binary())
+    return [doc_ids, cells, pa.array(np.diff(part.offsets)), pa.array(removed), pa.array(spans)]
