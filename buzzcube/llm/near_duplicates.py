@@ -9,8 +9,8 @@ Two documents link when their shingle sets have a Jaccard similarity of at least
    few hashes that anyone else has cannot link and go no further; and a unit may
    leave out very common hashes as long as fewer are left out than must be shared.
 3. Units with the same prefix and the same size form one group.
-4. Members are first verified against one leader of their group and of each hash,
-   which joins large families without comparing all their pairs.  The groups
+4. Members are first verified against one leader of their group and of a few
+   hashes, which joins large families without comparing all their pairs.  The groups
    whose members are still in different classes are then joined in pairs,
    filtered by size and number of shared hashes, expanded and verified.
 
@@ -34,20 +34,21 @@ from pyspark.sql import functions as F
 
 from buzzcube.config import new_run_dir
 from buzzcube.llm.components import connected_components
-from buzzcube.llm.shared_keys import group_bounds, shared_entries
+from buzzcube.llm.shared_keys import shared_entries
 from buzzcube.llm.texts import LOWER_VALUES, NO_ID, Slice, id_and_text, mix, span_hashes, with_ids, words
 
 SHINGLE_WORDS = 5
 #: In percent.
 SIMILARITY = 75
 #: Share of a set by which its prefix exceeds the plain bound: one in this many.
-EXTRA = 12
+EXTRA = 20
 #: Documents with one shingle hash above which the hash counts as very common.
 CROWDED = 50
 #: Tables of ids or hashes are sent to every task up to this many rows; larger ones are joined by shuffle.
 MAX_BROADCAST_ROWS = 1_000_000
-#: Rounds of leaders before the remaining pairs are compared.
+#: Rounds of leaders before the remaining pairs are compared, and hashes of a group that get a leader.
 LEADER_ROUNDS = 2
+LEADER_HASHES = 6
 
 
 def shingles(part: Slice) -> tuple[np.ndarray, np.ndarray]:
@@ -148,7 +149,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def _group_by_prefix(store: _Store, texts: DataFrame, units: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Groups (``leader, size, crowd, hashes``) and members (``leader, unit``) of units that may link."""
+    """Groups (``leader, size, crowd, hashes``) and members (``leader, unit, size``) of units that may link."""
     shared = store.keep(shared_entries(texts, _prefixes, CROWDED), "shared")
     common = _small(shared.where("doc_id is null").select("key", F.lit(True).alias("common")))
     held = shared.where("doc_id is not null").join(common, "key", "left")
@@ -158,12 +159,13 @@ def _group_by_prefix(store: _Store, texts: DataFrame, units: DataFrame) -> tuple
     )
     possible = prefixes.where(F.size("rare") + F.size("crowd") >= _must_share(F.col("size"))).join(units, "unit")
     # Dropping the crowd is safe only while a similar unit must share more than the crowd.
-    hashes = F.when(F.size("crowd") < _must_share(F.col("size")), F.col("rare")).otherwise(F.concat("rare", "crowd"))
-    possible = store.keep(possible.select("unit", "size", F.size("crowd").alias("crowd"), F.array_sort(hashes).alias("hashes")), "possible")
-    same = ["size", "crowd", "hashes"]
-    groups = store.keep(possible.groupBy(*same).agg(F.min("unit").alias("leader")), "groups")
-    members = store.keep(possible.join(groups, same).select("leader", "unit"), "members")
-    return groups, members
+    hashes = F.array_sort(F.when(F.size("crowd") < _must_share(F.col("size")), F.col("rare")).otherwise(F.concat("rare", "crowd")))
+    possible = possible.select("unit", "size", F.size("crowd").alias("crowd"), hashes.alias("hashes"))
+    same = ["size", "crowd", "prefix_a", "prefix_b"]
+    possible = store.keep(possible.withColumns({"prefix_a": F.xxhash64("hashes"), "prefix_b": F.xxhash64(F.lit(1), "hashes")}), "possible")
+    leaders = possible.groupBy(*same).agg(F.min("unit").alias("leader"))
+    members = store.keep(possible.select(*same, "unit").join(leaders, same).select("leader", "unit", "size"), "members")
+    return possible.join(_small(members.select("leader").distinct()), F.col("unit") == F.col("leader")).select("leader", "size", "crowd", "hashes"), members
 
 
 def _similar_sizes(x: Column, y: Column) -> Column:
@@ -172,55 +174,71 @@ def _similar_sizes(x: Column, y: Column) -> Column:
 
 def _link(store: _Store, texts: DataFrame, groups: DataFrame, members: DataFrame) -> DataFrame:
     """Verified links ``a, b``, enough of them to join every class."""
-    index = store.keep(groups.select("leader", "size", "crowd", F.explode("hashes").alias("hash")), "index")
-    busy = index.groupBy("hash").count().where("count > 1").select("hash")
-    index = store.keep(index.join(busy, "hash"), "busy")
-    involved = index.select("leader").union(members.where("unit != leader").select("leader")).distinct()
-    involved = store.keep(members.join(involved, "leader").select(F.col("unit").alias("id")), "involved")
-    sets = store.keep(texts.join(_small(involved), texts.doc_id == F.col("id")).select("doc_id", "text").dropDuplicates(["doc_id"]).mapInArrow(_sets, "unit long, shingles binary"), "sets")
+    sets = store.keep(
+        texts.join(_small(members.select(F.col("unit").alias("id"))), texts.doc_id == F.col("id")).select("doc_id", "text").mapInArrow(_sets, "unit long, shingles binary"), "sets")
 
     def verify(pairs: DataFrame, name: str) -> DataFrame:
-        first, second = sets.toDF("a", "x"), sets.toDF("b", "y")
-        return store.keep(pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(_verify, "a long, b long"), name)
-
-    links = verify(members.where("unit != leader").select(F.col("unit").alias("a"), F.col("leader").alias("b")), "links-groups")
+        pairs = store.keep(pairs.distinct(), f"{name}-pairs")
+        # The pairs go to the sets of their first unit; only sets of second units are shuffled as a table.
+        first = sets.toDF("a", "x").join(_small(pairs), "a")
+        second = sets.toDF("b", "y").join(_small(pairs.select("b").distinct()), "b", "left_semi")
+        return store.keep(first.join(second, "b").select("a", "b", "x", "y").mapInArrow(_verify, "a long, b long"), name)
+
+    few = store.keep(groups.select("leader", F.explode(F.slice("hashes", 1, LEADER_HASHES)).alias("hash")), "few")
+    sized = members.where("unit = leader").select("leader", "size")
+    pairs = members.where("unit != leader").select(F.col("unit").alias("a"), F.col("leader").alias("b"))
+    links = classes = None
     for turn in range(LEADER_ROUNDS):
         # Another order of leaders each time, the same for all hashes.
         order = F.struct(F.xxhash64(F.lit(turn), "leader"), F.col("leader"), F.col("size"))
+        index = few.join(sized, "leader")
         heads = index.groupBy("hash").agg(F.min(order).alias("head")).select("hash", F.col("head.leader").alias("b"), F.col("head.size").alias("b_size"))
-        pairs = index.join(heads, "hash").where((F.col("leader") != F.col("b")) & _similar_sizes(F.col("size"), F.col("b_size")))
-        links = links.union(verify(pairs.select(F.col("leader").alias("a"), "b").distinct(), f"links-{turn}"))
-    links = store.keep(links, "links-leaders")
-    return links.union(verify(_open_pairs(store, links, index, groups, members), "links-rest"))
+        met = index.join(heads, "hash").where((F.col("leader") != F.col("b")) & _similar_sizes(F.col("size"), F.col("b_size")))
+        met = met.select(F.col("leader").alias("a"), "b")
+        if links is None:
+            links = verify(met.union(pairs), "links-0")
+        else:
+            x, y = classes.toDF("a", "a_class"), classes.toDF("b", "b_class")
+            apart = met.join(x, "a").join(y, "b").where("a_class != b_class").select("a", "b")
+            links = links.union(verify(apart, f"links-{turn}"))
+        classes = _classes(store, links, members, f"classes-{turn}")
+    return links.union(verify(_open_pairs(store, classes, groups, members), "links-rest"))
+
 
+def _classes(store: _Store, links: DataFrame, members: DataFrame, name: str) -> DataFrame:
+    """``unit, class`` for every member."""
+    joined = connected_components(links, f"{store.folder}/{name}-steps")
+    return store.keep(members.join(joined, members.unit == joined.node, "left").select("unit", F.coalesce("component", "unit").alias("class")), name)
 
-def _open_pairs(store: _Store, links: DataFrame, index: DataFrame, groups: DataFrame, members: DataFrame) -> DataFrame:
+
+def _open_pairs(store: _Store, classes: DataFrame, groups: DataFrame, members: DataFrame) -> DataFrame:
     """Pairs of units that may be similar and are not yet in one class."""
-    classes = connected_components(links, f"{store.folder}/leader-classes")
-    placed = members.join(classes, members.unit == classes.node, "left").select("leader", "unit", F.coalesce("component", "unit").alias("class"))
-    placed = store.keep(placed, "placed")
+    placed = store.keep(members.join(classes, "unit").select("leader", "unit", "class"), "placed")
     # A group spread over several classes has none of its own.
-    of_group = placed.groupBy("leader").agg(F.when(F.min("class") == F.max("class"), F.min("class")).alias("class"))
-    index = store.keep(index.join(of_group, "leader"), "classed")
+    of_group = store.keep(placed.groupBy("leader").agg(F.when(F.min("class") == F.max("class"), F.min("class")).alias("class")), "of-group")
+    own = groups.join(_small(of_group), "leader")
+
+    # Most hashes are held by one class alone and are done with.  Neighbours by class meet
+    # in one task first, where a family's hashes become one row each.
+    near = own.repartitionByRange("class", "leader").select(F.explode("hashes").alias("hash"), "class")
+    spread = near.groupBy("hash").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count_if(F.col("class").isNull()).alias("torn"))
+    unsettled = store.keep(spread.where("low != high or torn > 1 or (torn > 0 and low is not null)").select("hash"), "unsettled")
+    index = store.keep(own.select("leader", "size", "crowd", "class", F.explode("hashes").alias("hash")).join(_small(unsettled), "hash"), "index")
 
     # For each hash, the groups outside its largest class meet all others; the largest class never meets itself.
-    per_class = index.groupBy("hash", "class").count()
-    largest = per_class.groupBy("hash").agg(
-        F.max_by("class", F.when(F.col("class").isNotNull(), F.struct("count", "class"))).alias("largest"), F.count("*").alias("classes"), F.max(F.col("class").isNull()).alias("torn"))
-    unsettled = index.join(largest.where("classes > 1 or torn"), "hash")
-    outside = unsettled.where(~F.col("class").eqNullSafe(F.col("largest")) | F.col("class").isNull())
+    per_class = index.where("class is not null").groupBy("hash", "class").count()
+    largest = per_class.groupBy("hash").agg(F.max_by("class", F.struct("count", "class")).alias("largest"))
+    index = index.join(largest, "hash", "left")
     columns = ["leader", "size", "crowd", "class"]
+    outside = index.where("class is null or class != largest")
     x = outside.select("hash", *(F.col(c).alias(f"x_{c}") for c in columns))
-    y = unsettled.select("hash", "largest", *(F.col(c).alias(f"y_{c}") for c in columns))
-    apart = F.col("x_class").isNull() | F.col("y_class").isNull() | (F.col("x_class") != F.col("y_class"))
-    once = F.col("y_class").eqNullSafe(F.col("largest")) & F.col("y_class").isNotNull() | (F.col("x_leader") <= F.col("y_leader"))
-    met = x.join(y, "hash").where(apart & once & _similar_sizes(F.col("x_size"), F.col("y_size")))
+    y = index.select("hash", "largest", *(F.col(c).alias(f"y_{c}") for c in columns))
+    apart = F.expr("x_class is null or y_class is null or x_class != y_class")
+    once = F.expr("y_class <=> largest or x_leader < y_leader")
+    met = x.join(y, "hash").where(apart & once & _similar_sizes(F.col("x_size"), F.col("y_size")) & (F.col("x_leader") != F.col("y_leader")))
+    low, high = F.least("x_leader", "y_leader").alias("low"), F.greatest("x_leader", "y_leader").alias("high")
     shared = F.floor(F.least("x_size", "y_size") / EXTRA) + 1 - F.least("x_crowd", "y_crowd")
-    between = met.groupBy("x_leader", "y_leader", "x_size", "y_size", "x_crowd", "y_crowd").count().where(F.col("count") >= shared)
-    torn = of_group.where("class is null").select(F.col("leader").alias("x_leader"), F.col("leader").alias("y_leader"))
-    between = between.select("x_leader", "y_leader").union(torn).distinct()
-
-    a = placed.select(F.col("leader").alias("x_leader"), F.col("unit").alias("a"), F.col("class").alias("a_class"))
-    b = placed.select(F.col("leader").alias("y_leader"), F.col("unit").alias("b"), F.col("class").alias("b_class"))
-    open_pairs = between.join(a, "x_leader").join(b, "y_leader").where("a_class != b_class and (x_leader != y_leader or a < b)")
-    return open_pairs.select("a", "b").distinct()
+    between = met.groupBy(low, high).agg(F.count("*").alias("count"), F.max(shared).alias("shared")).where("count >= shared").select("low", "high")
+    torn = of_group.where("class is null").select(F.col("leader").alias("low"), F.col("leader").alias("high"))
+    a, b = placed.toDF("low", "a", "a_class"), placed.toDF("high", "b", "b_class")
+    return between.union(torn).join(a, "low").join(b, "high").where("a_class != b_class and (low != high or a < b)").select("a", "b")
