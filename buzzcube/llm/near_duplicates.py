@@ -47,8 +47,10 @@ CROWDED = 50
 #: Tables of ids or hashes are sent to every task up to this many rows; larger ones are joined by shuffle.
 MAX_BROADCAST_ROWS = 1_000_000
 #: Rounds of leaders before the remaining pairs are compared, and hashes of a group that get a leader.
-LEADER_ROUNDS = 2
+LEADER_ROUNDS = 3
 LEADER_HASHES = 6
+#: Units in a block when the remaining pairs of a family are compared.
+BLOCK_UNITS = 128
 
 
 def shingles(part: Slice) -> tuple[np.ndarray, np.ndarray]:
@@ -87,6 +89,10 @@ def _must_share(size: Column) -> Column:
     return F.floor(F.ceil(size * SIMILARITY / 100) / EXTRA) + 1
 
 
+def _prefix_size(size: Column) -> Column:
+    return F.least(size, size - F.ceil(size * SIMILARITY / 100) + F.floor(size / EXTRA) + 1)
+
+
 def _small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
@@ -117,14 +123,16 @@ def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([doc_ids, pa.array(cells, pa.binary())], names=["unit", "shingles"])
 
 
+def _similar(x: np.ndarray, y: np.ndarray) -> bool:
+    both = np.sort(np.concatenate([x, y]))
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= SIMILARITY * (len(both) - shared)
+
+
 def _verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        similar = []
-        for x, y in zip(batch.column(2), batch.column(3)):
-            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-            both = np.sort(np.concatenate([x, y]))
-            shared = int((both[1:] == both[:-1]).sum())
-            similar.append(100 * shared >= SIMILARITY * (len(both) - shared))
+        cells = ((np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)) for x, y in zip(batch.column(2), batch.column(3)))
+        similar = [_similar(x, y) for x, y in cells]
         yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
 
@@ -160,11 +168,12 @@ def _group_by_prefix(store: _Store, texts: DataFrame, units: DataFrame) -> tuple
     possible = prefixes.where(F.size("rare") + F.size("crowd") >= _must_share(F.col("size"))).join(units, "unit")
     # Dropping the crowd is safe only while a similar unit must share more than the crowd.
     hashes = F.array_sort(F.when(F.size("crowd") < _must_share(F.col("size")), F.col("rare")).otherwise(F.concat("rare", "crowd")))
-    possible = possible.select("unit", "size", F.size("crowd").alias("crowd"), hashes.alias("hashes"))
-    same = ["size", "crowd", "prefix_a", "prefix_b"]
+    held_share = F.round((F.size("rare") + F.size("crowd")) / F.col("size"), 2)
+    possible = possible.select("unit", "size", F.size("crowd").alias("crowd"), held_share.alias("held"), hashes.alias("hashes"))
+    same = ["size", "crowd", "held", "prefix_a", "prefix_b"]
     possible = store.keep(possible.withColumns({"prefix_a": F.xxhash64("hashes"), "prefix_b": F.xxhash64(F.lit(1), "hashes")}), "possible")
     leaders = possible.groupBy(*same).agg(F.min("unit").alias("leader"))
-    members = store.keep(possible.select(*same, "unit").join(leaders, same).select("leader", "unit", "size"), "members")
+    members = store.keep(possible.select(*same, "unit").join(leaders, same).select("leader", "unit", "size", "held"), "members")
     return possible.join(_small(members.select("leader").distinct()), F.col("unit") == F.col("leader")).select("leader", "size", "crowd", "hashes"), members
 
 
@@ -185,12 +194,12 @@ def _link(store: _Store, texts: DataFrame, groups: DataFrame, members: DataFrame
         return store.keep(first.join(second, "b").select("a", "b", "x", "y").mapInArrow(_verify, "a long, b long"), name)
 
     few = store.keep(groups.select("leader", F.explode(F.slice("hashes", 1, LEADER_HASHES)).alias("hash")), "few")
-    sized = members.where("unit = leader").select("leader", "size")
+    sized = members.where("unit = leader").select("leader", "size", "held")
     pairs = members.where("unit != leader").select(F.col("unit").alias("a"), F.col("leader").alias("b"))
     links = classes = None
     for turn in range(LEADER_ROUNDS):
-        # Another order of leaders each time, the same for all hashes.
-        order = F.struct(F.xxhash64(F.lit(turn), "leader"), F.col("leader"), F.col("size"))
+        # The text that a family was copied from has the fewest hashes of its own, so it is similar to most members.
+        order = F.struct(-F.col("held"), F.xxhash64(F.lit(turn), "leader"), F.col("leader"), F.col("size"))
         index = few.join(sized, "leader")
         heads = index.groupBy("hash").agg(F.min(order).alias("head")).select("hash", F.col("head.leader").alias("b"), F.col("head.size").alias("b_size"))
         met = index.join(heads, "hash").where((F.col("leader") != F.col("b")) & _similar_sizes(F.col("size"), F.col("b_size")))
@@ -202,7 +211,39 @@ def _link(store: _Store, texts: DataFrame, groups: DataFrame, members: DataFrame
             apart = met.join(x, "a").join(y, "b").where("a_class != b_class").select("a", "b")
             links = links.union(verify(apart, f"links-{turn}"))
         classes = _classes(store, links, members, f"classes-{turn}")
-    return links.union(verify(_open_pairs(store, classes, groups, members), "links-rest"))
+    return links.union(_verify_in_blocks(store, sets, _open_pairs(store, classes, groups, members)))
+
+
+def _verify_in_blocks(store: _Store, sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Verified links among ``pairs``.
+
+    A family of texts that resemble each other, yet not enough to link, has many
+    pairs.  It is dealt into blocks, and each two blocks meet in one group, so a
+    set travels once for each block of its family and not once for each pair.
+    """
+    pairs = store.keep(pairs.distinct(), "open-pairs")
+    families = connected_components(pairs, f"{store.folder}/families")
+    parts = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_UNITS).alias("parts"))
+    placed = families.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
+    placed = _small(store.keep(placed.select("node", "component", "part", "parts"), "families-placed"))
+    block = ["component", "low", "high"]
+
+    def both(one: Column, other: Column) -> list[Column]:
+        return [F.least(one, other).alias("low"), F.greatest(one, other).alias("high")]
+
+    x, y = placed.select(F.col("node").alias("a"), "component", F.col("part").alias("a_part")), placed.select(F.col("node").alias("b"), F.col("part").alias("b_part"))
+    asked = pairs.join(x, "a").join(y, "b").select("component", *both(F.col("a_part"), F.col("b_part")), "a", "b")
+    others = placed.select("node", "component", "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
+    seats = store.keep(others.select(F.col("node").alias("unit"), "component", *both(F.col("part"), F.col("other"))), "seats")
+    present = sets.join(_small(seats), "unit").select(*block, "unit", "shingles")
+    found = present.groupBy(*block).cogroup(asked.groupBy(*block)).applyInArrow(_verify_block, "a long, b long")
+    return store.keep(found, "links-rest")
+
+
+def _verify_block(sets: pa.Table, pairs: pa.Table) -> pa.Table:
+    own = {unit: np.frombuffer(cell, np.uint64) for unit, cell in zip(sets["unit"].to_pylist(), sets["shingles"].to_pylist())}
+    asked = zip(pairs["a"].to_pylist(), pairs["b"].to_pylist())
+    return pairs.select(["a", "b"]).filter(pa.array([_similar(own[a], own[b]) for a, b in asked], pa.bool_()))
 
 
 def _classes(store: _Store, links: DataFrame, members: DataFrame, name: str) -> DataFrame:
@@ -237,7 +278,12 @@ def _open_pairs(store: _Store, classes: DataFrame, groups: DataFrame, members: D
     once = F.expr("y_class <=> largest or x_leader < y_leader")
     met = x.join(y, "hash").where(apart & once & _similar_sizes(F.col("x_size"), F.col("y_size")) & (F.col("x_leader") != F.col("y_leader")))
     low, high = F.least("x_leader", "y_leader").alias("low"), F.greatest("x_leader", "y_leader").alias("high")
-    shared = F.floor(F.least("x_size", "y_size") / EXTRA) + 1 - F.least("x_crowd", "y_crowd")
+    # Of a similar pair's prefixes, no more hashes can differ than of the whole sets.
+    overlap = F.ceil((F.col("x_size") + F.col("y_size")) * SIMILARITY / (100 + SIMILARITY))
+    least = F.least(*(_prefix_size(F.col(n)) - F.col(n) + overlap for n in ("x_size", "y_size")))
+    left_out = F.col("x_crowd") < _must_share(F.col("x_size"))
+    left_out = left_out | (F.col("y_crowd") < _must_share(F.col("y_size")))
+    shared = least - F.when(left_out, F.least("x_crowd", "y_crowd")).otherwise(0)
     between = met.groupBy(low, high).agg(F.count("*").alias("count"), F.max(shared).alias("shared")).where("count >= shared").select("low", "high")
     torn = of_group.where("class is null").select(F.col("leader").alias("low"), F.col("leader").alias("high"))
     a, b = placed.toDF("low", "a", "a_class"), placed.toDF("high", "b", "b_class")
