@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space that makes a text count as empty: space, tab, CR and LF.
-BLANK_PATTERN = r"^[ \t\r\n]*$"
+BLANK_PATTERN = r"\A[ \t\r\n]*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -36,7 +36,7 @@ def utc_hour(created_at: Column | str) -> Column:
     (null, empty, ISO layout, a doubled space) gives null.
     """
     field = F.split_part(F.split_part(_col(created_at), F.lit(" "), F.lit(4)), F.lit(":"), F.lit(1))
-    value = F.when(field.rlike("^[0-9]{1,2}$"), field.cast("int"))
+    value = F.when(field.rlike(r"\A[0-9]{1,2}\z"), field.cast("int"))
     return F.when(value <= 23, value)
 
 
@@ -75,11 +75,11 @@ def is_blank(text: Column | str) -> Column:
 def integer_text(value: Column | str, to: str = "int") -> Column:
     """An integer written as text (sign allowed, surrounding blanks trimmed), else null."""
     v = F.trim(_col(value))
-    return F.when(v.rlike(r"^[+-]?[0-9]+$"), v.try_cast(to))
+    return F.when(v.rlike(r"\A[+-]?[0-9]+\z"), v.try_cast(to))
 
 
 # Exact layout of a posting time: ``Www Mmm dd HH:mm:ss +hhmm yyyy``.
-CREATED_AT_LAYOUT = r"^[A-Z][a-z]{2} [A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}$"
+CREATED_AT_LAYOUT = r"\A[A-Z][a-z]{2} [A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}\z"
 
 
 def posted_at(created_at: Column | str) -> Column:

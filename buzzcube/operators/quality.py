@@ -45,13 +45,14 @@ def _fault_flags(listed_col: Column) -> dict[str, Column]:
     }
 
 
-def _delay_micros() -> Column:
-    return F.unix_micros("ingest_ts") - F.col("timestamp_ms") * F.lit(1000)
+def _delay_seconds() -> Column:
+    # Floating point, so that an absurd posting time cannot overflow.
+    return (F.unix_micros("ingest_ts").cast("double") - F.col("timestamp_ms").cast("double") * 1000) / 1_000_000
 
 
 def is_late() -> Column:
     """Arrived more than an hour after posting; rows without a posting time are not late."""
-    return F.coalesce(_delay_micros() > F.lit(LATE_AFTER_SECONDS * 1_000_000), F.lit(False))
+    return F.coalesce(_delay_seconds() > F.lit(LATE_AFTER_SECONDS), F.lit(False))
 
 
 def validate_statuses(statuses: DataFrame, languages: DataFrame) -> DataFrame:
@@ -112,12 +113,12 @@ def deduplicate_statuses(statuses: DataFrame) -> DataFrame:
 def late_arrival_report(statuses: DataFrame) -> DataFrame:
     """Per arrival month: posts, late posts, posts of an earlier posting month, worst delay."""
     posts = first_deliveries(statuses, ["timestamp_ms"]).withColumn("month", utc_month("ingest_ts"))
-    delay = _delay_micros()
+    delay = _delay_seconds()
     return posts.groupBy("month").agg(
         F.count(F.lit(1)).alias("posts"),
         F.sum(F.when(is_late(), 1).otherwise(0)).cast("bigint").alias("late_posts"),
         F.sum(
             F.when(F.col("timestamp_ms").isNotNull() & (utc_month_of_millis("timestamp_ms") != F.col("month")), 1).otherwise(0)
         ).cast("bigint").alias("cross_month_posts"),
-        (F.max(delay) / F.lit(1_000_000.0)).alias("max_delay_seconds"),
+        F.max(delay).alias("max_delay_seconds"),
     )

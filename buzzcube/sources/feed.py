@@ -30,10 +30,16 @@ POST_COLUMNS = [
 
 
 def _is_one_object(line: Column) -> Column:
-    """The line is one JSON object and nothing else (no trailing or second value)."""
+    """The line is one JSON object and nothing else (no trailing or second value).
+
+    The key functions accept loose JSON and stop at the first value, so the line
+    must also be a valid value inside a larger object (strict parsing, which
+    rejects an object that repeats a key) and the only value of an array.
+    """
     keys = F.json_object_keys(line)
+    strict = F.try_parse_json(F.concat(F.lit('{"line":'), line, F.lit("}")))
     wrapped = F.json_array_length(F.concat(F.lit("["), line, F.lit("]")))
-    return keys.isNotNull() & F.coalesce(wrapped == 1, F.lit(False))
+    return keys.isNotNull() & strict.isNotNull() & F.coalesce(wrapped == 1, F.lit(False))
 
 
 def read_feed_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
