@@ -81,7 +81,8 @@ def _prefixes(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     length = np.minimum(size, size - -(-SIMILARITY * size // 100) + size // EXTRA + 1)
     owner = np.repeat(np.arange(len(part)), length)
     place = np.arange(len(owner)) - np.repeat(np.cumsum(length) - length, length)
-    return owner, found[bounds[:-1][owner] + place], size[owner]
+    # Mixed again, because the smallest hashes would crowd into few tasks.
+    return owner, mix(found[bounds[:-1][owner] + place]), size[owner]
 
 
 def _must_share(size: Column) -> Column:

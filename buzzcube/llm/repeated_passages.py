@@ -75,7 +75,8 @@ def anchor_runs(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
         step = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         owner, begins, sizes = (np.repeat(x, pieces) for x in (owner, begins, sizes))
         begins, sizes = begins + RUN * step, np.minimum(sizes - RUN * step, RUN)
-    return owner, least[begins], begins, sizes
+    # Smallest hashes crowd the low end of their range; mixed again, they spread evenly over tasks.
+    return owner, mix(least[begins]), begins, sizes
 
 
 def _anchors(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
