@@ -54,11 +54,9 @@ def register_mention_counts(spark: SparkSession, lexicon: Lexicon) -> None:
     """Register ``mention_counts(text, lang)`` (and its helpers) in this session.
 
     Null text, or a language without terms, gives an empty map; categories
-    without a mention are absent.  The function looks terms up in
-    per-language maps, so it needs a term table within the map-lookup bound.
+    without a mention are absent.  Any term table works; a call takes longer the
+    more terms the post's language has.
     """
-    if not lexicon.uses_map_lookup:
-        raise ValueError("mention_counts needs a term table small enough for per-language maps")
     lexicon.language_maps().createOrReplaceTempView(LEXICON_VIEW)
     for statement in _FUNCTIONS:
         spark.sql(statement)

@@ -53,8 +53,6 @@ def first_arrivals(
     Must run in update output mode.  ``first_batch == last_batch`` marks the
     statuses first seen in the batch being emitted.
     """
-    if not lexicon.uses_map_lookup:
-        raise ValueError("streaming matching needs a term table small enough for per-language maps")
     extra = extra or []
     base = deliveries.select(
         "status_id",
@@ -90,31 +88,30 @@ def first_arrivals(
     )
 
 
-def check_batch_time(spark: SparkSession, batch: DataFrame, batch_id: int, log_dir: str) -> None:
-    """Record this micro-batch's timestamp and insist it is later than every earlier batch's.
+def new_statuses(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
+    """From an update-mode batch: the statuses first seen in it, with their payload.
 
-    New statuses are told apart by their first batch timestamp, so two
-    batches sharing one would double count; the job stops instead.  A replay
-    of a batch rewrites its own record and compares only with earlier ones.
+    A new status has the batch's own time as its first and last batch time.  Times
+    may run backwards after a clock change; only a batch that repeats an earlier
+    one's exact time could take that one's statuses for new.  So each batch stores
+    its new statuses under its time, and leaves out those an earlier batch stored
+    there.  The batch itself is read once, so it updates the state once.
     """
-    ts = batch.agg(F.max("last_batch")).first()[0]
-    if ts is None:
-        return
-    earlier = None
-    if batch_id > 0:
-        try:
-            logged = spark.read.parquet(log_dir)
-            earlier = logged.where(F.col("batch_id") < batch_id).agg(F.max("batch_ts")).first()[0]
-        except Exception:
-            earlier = None  # no earlier batch carried rows
-    if earlier is not None and ts <= earlier:
-        raise RuntimeError(f"micro-batch {batch_id} has timestamp {ts}, not after {earlier}; stopping to avoid double counts")
-    spark.createDataFrame([(ts,)], "batch_ts timestamp").write.mode("overwrite").parquet(f"{log_dir}/batch_id={batch_id}")
-
-
-def new_posts(batch: DataFrame) -> DataFrame:
-    """From an update-mode batch of ``first_arrivals``: the eligible statuses first seen in it."""
-    new = batch.where(F.col("first_batch") == F.col("last_batch")).select("status_id", "p.*")
+    spark, folder = batch.sparkSession, f"{out_dir}/first_seen"
+    new = batch.where(F.col("first_batch") == F.col("last_batch"))
+    new = new.select("status_id", "p.*", F.unix_micros("first_batch").alias("at"))
+    new.write.mode("overwrite").partitionBy("at").parquet(f"{folder}/batch_id={batch_id}")
+    stored = spark.read.schema(new.schema).parquet(f"{folder}/batch_id={batch_id}")
+    time = stored.select("at").first()
+    if time is None:
+        return stored.drop("at")
+    same_time = spark.read.schema("status_id bigint, batch_id bigint, at bigint").option("basePath", folder)
+    earlier = same_time.parquet(f"{folder}/batch_id=*/at={time[0]}").where(F.col("batch_id") < batch_id)
+    return stored.drop("at").join(earlier, "status_id", "left_anti")
+
+
+def eligible(new: DataFrame) -> DataFrame:
+    """New statuses in a language of the term table, as matched posts."""
     return new.where(F.col("lang").isNotNull()).withColumn("hits", F.coalesce("hits", F.array().cast("array<string>")))
 
 
@@ -143,8 +140,7 @@ def start_mention_cube_stream(
     arrivals = first_arrivals(statuses_stream, lexicon)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        check_batch_time(spark, batch, batch_id, f"{out_dir}/batch_times")
-        _write_delta(mention_cube(new_posts(batch)), out_dir, batch_id)
+        _write_delta(mention_cube(eligible(new_statuses(batch, batch_id, out_dir))), out_dir, batch_id)
 
     writer = arrivals.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch)
     if available_now:

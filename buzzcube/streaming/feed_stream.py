@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from buzzcube.sources.feed import POST_COLUMNS, classify_lines, quarantine, status_rows
-from buzzcube.streaming.cube_stream import check_batch_time, use_rocksdb_state
+from buzzcube.streaming.cube_stream import new_statuses, use_rocksdb_state
 
 
 def _start(df: DataFrame, mode: str, checkpoint: str, sink, available_now: bool, processing_time: str | None):
@@ -56,9 +56,7 @@ def start_line_ingest_stream(
     )
 
     def write_landed(batch: DataFrame, batch_id: int) -> None:
-        check_batch_time(spark, batch, batch_id, f"{out_dir}/batch_times")
-        new = batch.where(F.col("first_batch") == F.col("last_batch")).select("status_id", "p.*")
-        new.write.mode("overwrite").parquet(f"{out_dir}/landed/batch_id={batch_id}")
+        new_statuses(batch, batch_id, out_dir).write.mode("overwrite").parquet(f"{out_dir}/landed/batch_id={batch_id}")
 
     return [
         _start(quarantine(classified), "append", f"{checkpoint_dir}/quarantine", write_quarantine, available_now, processing_time),

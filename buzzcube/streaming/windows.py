@@ -31,8 +31,6 @@ WINDOW = "1 hour"
 
 def hourly_mentions(statuses_stream: DataFrame, lexicon: Lexicon, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Streaming DataFrame of (window_start, window_end, category, mentions), append mode."""
-    if not lexicon.uses_map_lookup:
-        raise ValueError("streaming matching needs a term table small enough for per-language maps")
     posted = statuses_stream.where(F.col("timestamp_ms").isNotNull()).select(
         "status_id", "ingest_ts", "lang", "text", F.timestamp_millis("timestamp_ms").alias("event_time")
     )

@@ -2,9 +2,12 @@
 
 from datetime import datetime, timedelta
 
+import pytest
+
 from buzzcube import config
 from buzzcube.operators.cube import mention_cube
 from buzzcube.operators.matching import Lexicon, matched_posts
+from buzzcube.plans.sql_function import register_mention_counts
 from buzzcube.schemas import STATUSES
 from buzzcube.streaming import cube_stream, windows
 from tests.helpers import bag
@@ -63,3 +66,42 @@ def test_windowed_counts_drop_rows_behind_the_watermark(spark, terms):
     # The repeated delivery of status 2 counts once.
     assert got.get(("2015-03-31 23:00:00", "tea")) == 1
     assert all(v > 0 for v in got.values())
+
+
+def test_batch_times_may_run_backwards_or_repeat(spark):
+    out = config.new_run_dir(spark, "test_batch_times")
+    schema = "status_id bigint, p struct<lang: string>, first_batch timestamp, last_batch timestamp"
+    late, early = datetime(2015, 4, 1, 10), datetime(2015, 4, 1, 9)
+
+    def ids(batch_id, *rows):
+        batch = spark.createDataFrame([(i, ("en",), first, last) for i, first, last in rows], schema)
+        return sorted(r.status_id for r in cube_stream.new_statuses(batch, batch_id, out).collect())
+
+    assert ids(0, (1, late, late), (2, late, late)) == [1, 2]
+    # The clock went back: status 1 is delivered again, status 3 is new.
+    assert ids(1, (1, early, late), (3, early, early)) == [3]
+    # The exact time of the first batch comes again.
+    assert ids(2, (2, late, late), (4, late, late)) == [4]
+    # A replayed batch gives the same answer.
+    assert ids(2, (2, late, late), (4, late, late)) == [4]
+    assert ids(3) == []
+
+
+@pytest.mark.parametrize("broadcast_limit", [200_000, 100])
+def test_stream_and_sql_take_long_term_tables(spark, terms, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(config, "MAX_BROADCAST_TERMS", broadcast_limit)
+    # Made-up words that fill one language's list.
+    filler = spark.range(600).selectExpr("'en' AS lang", "'tea' AS category", "concat('word', id) AS term")
+    long = terms.union(filler)
+    root = config.new_run_dir(spark, "test_long_terms")
+    for rows in BATCHES:
+        _stage(spark, f"{root}/source", rows)
+    stream = spark.readStream.schema(STATUSES).parquet(f"{root}/source")
+    cube_stream.start_mention_cube_stream(spark, stream, long, f"{root}/cube", f"{root}/ckpt").awaitTermination()
+    posts = spark.createDataFrame([r for b in BATCHES for r in b], STATUSES)
+    want = mention_cube(matched_posts(posts, Lexicon.of(long)))
+    assert bag(cube_stream.read_stream_cube(spark, f"{root}/cube").collect()) == bag(want.collect())
+    register_mention_counts(spark, Lexicon.of(long))
+    posts.createOrReplaceTempView("long_term_posts")
+    counted = spark.sql("SELECT text, mention_counts(text, lang) AS m FROM long_term_posts")
+    assert {r.text: r.m for r in counted.collect()}["tea coffee"] == {"tea": 1, "coffee": 1}
