@@ -8,7 +8,7 @@ per-category or per-author group is ever gathered whole into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buzzcube.functions.text import ratio
@@ -91,3 +91,19 @@ def true_post_rate_by_language(posts: DataFrame) -> DataFrame:
         F.sum(F.when(F.size("hits") > 0, 1).otherwise(0)).cast("bigint").alias("matched_posts"),
     )
     return agg.withColumn("rate", ratio("matched_posts", "posts"))
+
+
+def client_name(source: str) -> Column:
+    """The text of a client's link, such as ``<a href="...">name</a>``; any other source as it is."""
+    link = r"(?s)\A<a[^>]*>(.*)</a>\z"
+    return F.when(F.col(source).rlike(link), F.regexp_extract(source, link, 1)).otherwise(F.col(source))
+
+
+def client_category_rate(posts: DataFrame) -> DataFrame:
+    """Per ``client`` and category: mentions, and their share of the client's mentions and unmatched posts."""
+    cells = posts.select("client", F.explode_outer("hits").alias("category")).groupBy("client", "category").agg(
+        F.count(F.lit(1)).alias("mentions")
+    )
+    volume = F.sum("mentions").over(Window.partitionBy("client"))
+    rated = cells.withColumn("volume", volume).where(F.col("category").isNotNull())
+    return rated.withColumn("rate", F.col("mentions") / F.col("volume"))

@@ -6,7 +6,7 @@ import re
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,12 +76,7 @@ def near_miss_candidates(toks, term_map):
 def _near_misses(unmatched: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Count near misses from (status_id, lang, token) rows of tokens matching no term."""
     terms = _lang_terms(lexicon)
-    ascii_only = unmatched.where(~F.col("token").rlike(r"[^\x00-\x7F]"))
-    non_ascii = unmatched.where(F.col("token").rlike(r"[^\x00-\x7F]"))
-    normalized = ascii_only.withColumn("cand", F.col("token")).unionByName(
-        non_ascii.withColumn("cand", nfc(F.col("token")))
-    )
-    cleaned = normalized.select("status_id", "lang", _clean(F.col("cand")).alias("term"))
+    cleaned = unmatched.select("status_id", "lang", _clean(nfc(F.col("token"))).alias("term"))
     hits = cleaned.join(terms, ["lang", "term"])
     return hits.groupBy("lang", "term").agg(
         F.count(F.lit(1)).alias("near_misses"),
@@ -95,8 +90,7 @@ def near_miss_tokens(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     A token that equals no term of its post's language is a near miss of term
     t when, after NFC, dropping tabs/CR/LF, one leading '#' and any trailing
     ``, . ! ? : ;``, it equals t.  NFC runs in a vectorized pandas UDF on the
-    non-ASCII tokens only (ASCII text is already NFC); everything else stays
-    in the JVM.
+    few candidate tokens; everything else stays in the JVM.
 
     ``posts`` carries either ``candidates`` (from ``near_miss_candidates``,
     computed before de-duplication so no text is shuffled) or ``text``.
@@ -108,3 +102,26 @@ def near_miss_tokens(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
         toks = posts.select("status_id", "lang", F.explode(tokens("text")).alias("token"))
         unmatched = toks.join(terms.withColumnRenamed("term", "token"), ["lang", "token"], "left_anti")
     return _near_misses(unmatched, lexicon)
+
+
+def post_tags(text: str, hashtags: str) -> Column:
+    """A post's distinct hashtags, lower-cased: the listed ones and the tokens that start with ``#``."""
+    listed = F.transform(F.filter(hashtags, lambda h: h.isNotNull()), F.lower)
+    marked = F.filter(tokens(text), lambda t: t.startswith("#"))
+    none = F.array().cast("array<string>")
+    written = F.transform(marked, lambda t: F.substr(t, F.lit(2)))
+    return F.array_distinct(F.concat(F.coalesce(listed, none), F.coalesce(written, none)))
+
+
+def hashtag_only_mentions(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Per term: posts that hold it only as a hashtag, and posts that hold it as a token.
+
+    ``posts`` carries ``terms`` and ``tags`` (see ``post_tags``).  Tags are counted
+    before they meet the terms, so a popular tag is one row per task.
+    """
+    as_token = F.transform(F.array_distinct("terms"), lambda t: F.struct(t.alias("term"), F.lit(False).alias("tag")))
+    as_tag = F.transform(F.array_except("tags", "terms"), lambda t: F.struct(t.alias("term"), F.lit(True).alias("tag")))
+    counted = posts.select("lang", F.inline(F.concat(as_token, as_tag))).groupBy("lang", "term").agg(
+        F.count_if("tag").alias("hashtag_only_posts"), F.count_if(~F.col("tag")).alias("token_posts")
+    )
+    return counted.where("hashtag_only_posts > 0").join(_lang_terms(lexicon), ["lang", "term"], "left_semi")

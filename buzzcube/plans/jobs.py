@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from buzzcube.operators.cube import mention_cube
 from buzzcube.operators.matching import Lexicon, matched_posts
 from buzzcube.operators.posts import first_deliveries
-from buzzcube.functions.text import utc_month
 from buzzcube.sources import sinks
 
 
@@ -55,19 +54,19 @@ def month_cube(statuses: DataFrame, lexicon: Lexicon, month: str) -> DataFrame:
 
 
 def build_cube(spark: SparkSession, statuses: DataFrame, lexicon: Lexicon, path: str) -> DataFrame:
-    """Count all landed posts into the monthly cube, store it by month, read it back."""
-    sinks.write_cube(mention_cube(matched_posts(statuses, lexicon)), path)
-    return sinks.read_cube(spark, path)
+    """Count all landed posts into the monthly cube, publish it, read it back."""
+    sinks.publish_cube(mention_cube(matched_posts(statuses, lexicon)), path)
+    return sinks.read_published_cube(spark, path)
 
 
 def refresh_month(spark: SparkSession, statuses: DataFrame, lexicon: Lexicon, cube_path: str, month: str) -> DataFrame:
-    """Recompute one month of a stored cube and replace only that month.
+    """Recompute one month of a published cube and replace only that month.
 
-    Safe to rerun: the month is recomputed from the landed rows and swapped in
+    Safe to rerun: the month is recomputed from the landed rows and published
     whole, so running twice or after a stop never duplicates counts.
     """
-    sinks.replace_cube_month(month_cube(statuses, lexicon, month), cube_path)
-    return sinks.read_cube(spark, cube_path).where(F.col("month") == F.lit(month))
+    sinks.publish_cube(month_cube(statuses, lexicon, month), cube_path, month)
+    return sinks.read_published_cube(spark, cube_path).where(F.col("month") == F.lit(month))
 
 
 def export_month_csv(spark: SparkSession, cube_month: DataFrame, path: str) -> DataFrame:
@@ -76,17 +75,13 @@ def export_month_csv(spark: SparkSession, cube_month: DataFrame, path: str) -> D
     return sinks.read_cube_csv(spark, path)
 
 
-def land_posts(statuses: DataFrame, path: str) -> None:
-    """Store first deliveries partitioned by arrival month, for month-at-a-time scans."""
-    posts = first_deliveries(
-        statuses, ["text", "lang", "created_at", F.col("user.utc_offset").alias("utc_offset")]
-    ).withColumn("month", utc_month("ingest_ts"))
-    sinks.write_table(posts, path, ["month"])
+def posts_of_month(statuses: DataFrame, month: str) -> DataFrame:
+    """The posts that first arrived in ``month``, one per status.
 
-
-def scan_landed_month(spark: SparkSession, path: str, month: str) -> DataFrame:
-    """Read one month of landed posts; only that month's partition folder is listed and read."""
-    landed = spark.read.parquet(path)
-    return landed.where(F.col("month") == F.lit(month)).select(
+    Text is read for that month alone; earlier months only show which ids are repeats.
+    """
+    in_month, earlier = _month_rows(statuses, month)
+    posts = first_deliveries(in_month, ["text", "lang", "created_at", F.col("user.utc_offset").alias("utc_offset")])
+    return posts.join(earlier, "status_id", "left_anti").select(
         "status_id", "text", "lang", "created_at", "utc_offset", "ingest_ts"
     )

@@ -79,10 +79,8 @@ def deduplicate_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_month(spark: SparkSession, data_dir: str, month: str = SCAN_MONTH) -> DataFrame:
-    """Land first deliveries by arrival month, then read only ``month``'s partition."""
-    out = config.new_run_dir(spark, "landed_posts")
-    jobs.land_posts(tables.statuses(spark, data_dir), out)
-    return jobs.scan_landed_month(spark, out, month)
+    """The posts that first arrived in ``month``."""
+    return jobs.posts_of_month(tables.statuses(spark, data_dir), month)
 
 
 def validate_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,6 +205,13 @@ def near_miss_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return term_ops.near_miss_tokens(posts, lex)
 
 
+def hashtag_only_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts that name a term only as a hashtag, which whole-token matching leaves out."""
+    lex = _lexicon(spark, data_dir)
+    tags = term_ops.post_tags("text", "hashtags").alias("tags")
+    return term_ops.hashtag_only_mentions(matched_posts(tables.statuses(spark, data_dir), lex, [tags], keep_terms=True), lex)
+
+
 def top_terms(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     posts = matched_posts(tables.statuses(spark, data_dir), _lexicon(spark, data_dir), keep_terms=True)
     return term_ops.top_terms(posts, k)
@@ -234,13 +239,19 @@ def bilingual_matched_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return cubes.matched_cube(posts.where(F.col("utc_offset").isNotNull()))
 
 
-def refresh_month_cube(spark: SparkSession, data_dir: str, month: str = REFRESH_MONTH) -> DataFrame:
-    """Store the cube, then recompute and replace ``month`` alone; returns that month."""
-    out = config.new_run_dir(spark, "refreshed_cube")
+def refresh_month_cube(
+    spark: SparkSession, data_dir: str, month: str = REFRESH_MONTH, cube_path: str | None = None
+) -> DataFrame:
+    """Recompute and replace ``month`` alone in the cube at ``cube_path``; returns that month.
+
+    Without a path, the cube is first built in a new folder.
+    """
     statuses = tables.statuses(spark, data_dir)
     lex = _lexicon(spark, data_dir)
-    jobs.build_cube(spark, statuses, lex, out)
-    return jobs.refresh_month(spark, statuses, lex, out, month)
+    if cube_path is None:
+        cube_path = config.new_run_dir(spark, "refreshed_cube")
+        jobs.build_cube(spark, statuses, lex, cube_path)
+    return jobs.refresh_month(spark, statuses, lex, cube_path, month)
 
 
 def export_month_cube_csv(spark: SparkSession, data_dir: str, month: str = EXPORT_MONTH) -> DataFrame:
@@ -399,6 +410,11 @@ def offset_coverage_by_language(spark: SparkSession, data_dir: str) -> DataFrame
     return authors.offset_coverage_by_language(posts)
 
 
+def client_category_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mention rate of each category per posting client, to tell automated feeds from people."""
+    return authors.client_category_rate(_posts(spark, data_dir, extra=[authors.client_name("source").alias("client")]))
+
+
 def author_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return authors.author_concentration(_posts(spark, data_dir, extra=[F.col("user.id").alias("user_id")]))
 

@@ -400,3 +400,38 @@ k AS (SELECT w.weekday, r.category, count(*) AS count FROM mention_rows r JOIN w
 v AS (SELECT weekday, CAST(sum(count) AS BIGINT) AS num FROM k GROUP BY weekday)
 SELECT k.category, k.weekday, CAST(k.count AS BIGINT) AS count, v.num, k.count / v.num AS percentage
 FROM k JOIN v USING (weekday) WHERE k.category IS NOT NULL"""
+
+_CLIENT_LINK = "'(?s)<a[^>]*>(.*)</a>'"
+
+CLIENT_CATEGORY_RATE = f"""WITH {CUBE_CTES},
+clients AS (
+  SELECT status_id, CASE WHEN regexp_full_match(source, {_CLIENT_LINK})
+                         THEN regexp_extract(source, {_CLIENT_LINK}, 1) ELSE source END AS client
+  FROM (SELECT status_id, arg_min(source, ingest_ts) AS source FROM statuses GROUP BY status_id)
+),
+cells AS (
+  SELECT client, category, count(*) AS mentions FROM mention_rows JOIN clients USING (status_id) GROUP BY ALL
+),
+volumes AS (SELECT client, CAST(sum(mentions) AS BIGINT) AS volume FROM cells GROUP BY client)
+SELECT client, category, mentions, volume, mentions / volume AS rate
+FROM cells JOIN volumes USING (client) WHERE category IS NOT NULL"""
+
+HASHTAG_ONLY_MENTIONS = f"""WITH {CUBE_CTES},
+listed AS (
+  SELECT status_id, unnest(hashtags) AS text
+  FROM (SELECT status_id, arg_min({{'h': hashtags}}, ingest_ts).h AS hashtags FROM statuses GROUP BY status_id)
+),
+tags AS (
+  SELECT status_id, {_LOWER_TEXT} AS tag FROM listed WHERE text IS NOT NULL
+  UNION SELECT status_id, substr(token, 2) FROM tokens WHERE token LIKE '#%'
+),
+lang_terms AS (SELECT DISTINCT lang, term FROM terms),
+used AS (SELECT DISTINCT t.status_id, l.lang, l.term FROM tokens t JOIN lang_terms l ON l.lang = t.lang AND l.term = t.token),
+tagged AS (
+  SELECT e.status_id, l.lang, l.term
+  FROM eligible e JOIN tags USING (status_id) JOIN lang_terms l ON l.lang = e.lang AND l.term = tags.tag
+),
+only_tagged AS (SELECT * FROM tagged EXCEPT SELECT * FROM used)
+SELECT o.lang, o.term, count(*) AS hashtag_only_posts,
+       (SELECT count(*) FROM used u WHERE u.lang = o.lang AND u.term = o.term) AS token_posts
+FROM only_tagged o GROUP BY o.lang, o.term"""

@@ -7,8 +7,12 @@ count files and of the two published reports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from buzzcube.functions.text import integer_text
 from buzzcube.schemas import CUBE, CUBE_CSV
@@ -20,6 +24,9 @@ CUBE_CSV_HEADER = ["col", "lang", "utc_offset", "hour", "count"]
 LANGUAGE_REPORT_HEADER = ["lang", "drink_type", "count", "num", "percentage"]
 HOUR_REPORT_HEADER = ["drink_type", "true_hour", "percentage"]
 
+# A publication of a cube; without a month it holds all months.
+_MARK = "number long, publication string, month string"
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
     """Write Parquet; by default refuse to overwrite an existing folder."""
@@ -39,20 +46,45 @@ def read_cube(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CUBE).parquet(path).select(*[f.name for f in CUBE.fields])
 
 
-def replace_cube_month(cube_month: DataFrame, path: str) -> None:
-    """Replace the month partitions present in ``cube_month``, leaving all others untouched.
+def publish_cube(cube: DataFrame, path: str, month: str | None = None) -> None:
+    """Store a cube, or its rows of one ``month``, as the newest publication under ``path``.
 
-    Dynamic partition overwrite stages the new files and swaps whole month
-    folders at commit, so a stopped run leaves the old month in place and a
-    rerun writes the same result again.
+    The rows go to a new folder and one small mark is written last.  Readers only
+    use marked folders, so a stopped run changes nothing and a rerun replaces the
+    month whole, also when no rows are left for it.
     """
-    (
-        cube_month.select(*[f.name for f in CUBE.fields])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(path)
-    )
+    spark = cube.sparkSession
+    name = uuid.uuid4().hex
+    write_cube(cube, f"{path}/rows/publication={name}")
+    number = 1 + max((mark.number for mark in _marks(spark, path)), default=0)
+    spark.createDataFrame([(number, name, month)], _MARK).coalesce(1).write.mode("append").parquet(f"{path}/marks")
+
+
+def _marks(spark: SparkSession, path: str) -> list[Row]:
+    """One row per publication, oldest first."""
+    try:
+        marks = spark.read.schema(_MARK).parquet(f"{path}/marks")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return sorted(marks.collect(), key=lambda mark: (mark.number, mark.publication))
+
+
+def read_published_cube(spark: SparkSession, path: str) -> DataFrame:
+    """The newest publication of every month; only its folders are read."""
+    whole, months = None, {}
+    for mark in _marks(spark, path):
+        if mark.month is None:
+            whole, months = mark.publication, {}
+        else:
+            months[mark.month] = mark.publication
+    rows = spark.read.schema(T.StructType([*CUBE.fields, T.StructField("publication", T.StringType())])).parquet(f"{path}/rows")
+    month, publication = F.col("month"), F.col("publication")
+    current = (publication == F.lit(whole)) & ~F.coalesce(month.isin(list(months)), F.lit(False))
+    for name, newest in months.items():
+        current = current | ((publication == F.lit(newest)) & (month == F.lit(name)))
+    return rows.where(current).select(*[f.name for f in CUBE.fields])
 
 
 def cube_csv_rows(cube: DataFrame, keep: list[str] | None = None) -> DataFrame:

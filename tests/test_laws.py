@@ -9,6 +9,7 @@ from buzzcube import config
 from buzzcube.operators.cube import merge_cubes, mention_cube
 from buzzcube.operators.matching import Lexicon, matched_posts
 from buzzcube.plans import jobs, queries
+from buzzcube.schemas import CUBE
 from buzzcube.sources import sinks, tables
 from buzzcube.sources.terms import profile_terms
 from tests.helpers import bag, plan_text
@@ -60,7 +61,7 @@ def test_refresh_is_idempotent_and_leaves_other_months(spark, full):
     first = bag(jobs.refresh_month(spark, statuses, lex, path, "2015-05").collect())
     second = bag(jobs.refresh_month(spark, statuses, lex, path, "2015-05").collect())
     assert first == second == bag(mention_cube(matched_posts(statuses, lex)).where("month = '2015-05'").collect())
-    assert bag(sinks.read_cube(spark, path).where("month <> '2015-05'").collect()) == before
+    assert bag(sinks.read_published_cube(spark, path).where("month <> '2015-05'").collect()) == before
 
 
 def test_cube_csv_round_trip_keeps_nulls_and_refuses_overwrite(spark):
@@ -89,17 +90,32 @@ def test_report_csv_is_one_ordered_file(spark, sf001):
     assert cats == sorted(cats, reverse=True)
 
 
-def test_scan_month_partitions_are_disjoint_and_complete(spark, sf001):
-    path = config.new_run_dir(spark, f"test_land_{uuid.uuid4().hex[:6]}")
+def test_months_of_posts_are_disjoint_and_complete(spark, sf001):
     statuses = tables.statuses(spark, sf001)
-    jobs.land_posts(statuses, path)
-    months = [r[0] for r in spark.read.parquet(path).select("month").distinct().collect()]
+    months = [r[0] for r in statuses.select(F.date_format("ingest_ts", "yyyy-MM")).distinct().collect()]
     ids = []
     for m in months:
-        ids += [r[0] for r in jobs.scan_landed_month(spark, path, m).select("status_id").collect()]
+        ids += [r[0] for r in jobs.posts_of_month(statuses, m).select("status_id").collect()]
     assert len(ids) == len(set(ids)) == statuses.select("status_id").distinct().count()
-    plan = plan_text(jobs.scan_landed_month(spark, path, "2015-06"))
-    assert "PartitionFilters: [isnotnull(month" in plan and "2015-06" in plan
+    plan = plan_text(jobs.posts_of_month(spark.read.parquet(f"{sf001}/statuses.parquet"), "2015-06"))
+    assert "GreaterThanOrEqual(ingest_ts,2015-06-01" in plan and "LessThan(ingest_ts,2015-07-01" in plan
+
+
+def test_a_month_is_replaced_whole_or_not_at_all(spark):
+    # Made-up cells.
+    path = config.new_run_dir(spark, "test_publish")
+    cells = [("2015-04", "tea", "en", None, 1, 5), ("2015-05", "tea", "en", 3600, 2, 7), ("2015-05", None, "en", None, None, 9)]
+    cube = spark.createDataFrame(cells, CUBE)
+    sinks.publish_cube(cube, path)
+    april = bag(cells[:1])
+    # A run that stopped before its mark leaves rows that nobody reads.
+    sinks.write_cube(cube.where("month = '2015-05'"), f"{path}/rows/publication=stopped")
+    assert bag(sinks.read_published_cube(spark, path).collect()) == bag(cells)
+    sinks.publish_cube(cube.where("false"), path, "2015-05")
+    assert bag(sinks.read_published_cube(spark, path).collect()) == april
+    for _ in range(2):
+        sinks.publish_cube(cube.where("month = '2015-05' and category is null"), path, "2015-05")
+        assert bag(sinks.read_published_cube(spark, path).collect()) == april + bag(cells[2:])
 
 
 def test_results_ignore_partitioning(spark, sf001):

@@ -19,7 +19,7 @@ NAMES = [
     "lexicon_profiles", "normalize_archived_counts", "archived_cube_merge", "archive_language_category_report",
     "archive_hourly_category_report", "combined_language_category_report", "status_quality_audit", "top_terms",
     "author_concentration", "top_authors_by_mentions", "label_mentions", "validate_statuses",
-    "near_miss_tokens", "lexicon_audit", "weekday_category_rate",
+    "near_miss_tokens", "lexicon_audit", "weekday_category_rate", "client_category_rate", "hashtag_only_mentions",
 ]
 
 TABLES = ["statuses", "status_lines", "archived_counts", "topic_terms", "language_names"]
