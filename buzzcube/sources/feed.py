@@ -15,6 +15,8 @@ it runs in the JVM inside the scan stage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,8 +82,8 @@ def quarantine(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select("line_id", "file_name", "received_ts", "reason")
 
 
-def status_rows(classified: DataFrame) -> DataFrame:
-    """The status lines as typed rows, one per line (repeats not yet removed).
+def status_rows(classified: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The status lines as typed rows with the columns ``keep``, one per line (repeats not yet removed).
 
     A quoted integer offset such as ``"3600"`` counts as that integer; any
     other non-integer value is null.  ``timestamp_ms`` is the integer in its text.
@@ -98,6 +100,7 @@ def status_rows(classified: DataFrame) -> DataFrame:
         integer_text(p["timestamp_ms"], "bigint").alias("timestamp_ms"),
         "file_name",
         "received_ts",
+        *keep,
     )
 
 
