@@ -86,6 +86,7 @@ def _chunks(part: Slice) -> tuple[np.ndarray, np.ndarray]:
     data, n = part.data, len(part.data)
     first = np.zeros(n + 1, bool)
     first[1:-2] = WHITE[data[1:-1]] & _VISIBLE[data[2:]]
+    first[part.offsets[1:] - 1] = False  # what follows a document's last byte is another document
     first[part.offsets] = True
     starts = np.flatnonzero(first[:n])
     return starts, np.append(starts[1:], n)[: len(starts)]

@@ -171,6 +171,18 @@ def test_packing_round_trip(docs, texts, empty, odd):
     assert packing.sequences(packing.pack(odd, path)).count() == 1 and packing.pack(empty, path).count() == 0
 
 
+def test_final_white_space_is_encoded_whole_before_another_document(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    texts = ["one\n\n", "two\n\n\n\n", "", "three   ", "x", "\n", "four \n\n", "five"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in packing.pack(table, path).collect()}
+    assert found == {i: tokenizer.encode(t, add_special_tokens=False).ids + [1] for i, t in enumerate(texts)}
+    assert found[0][-2:] == [628, 1]
+
+
 def test_shared_lines(docs, texts, empty, odd):
     key = lambda line: lower(line.strip(WHITE))
     holders = defaultdict(set)
