@@ -2,9 +2,10 @@
 
 One classifier reads the text's words, the other only the page's metadata: its
 source, its language and the shape of its layout.  In each round both are fitted
-and then label unlabelled pages; what one is confident about becomes training
-data for the other.  Both are finally calibrated on labelled pages held back
-from training, which also sets how much each view counts in the joint score.
+and then score all unlabelled pages; what one is confident about becomes training
+data for the other.  Only the pages that enter a fit are bounded in number, and
+each round draws them anew.  Both views are calibrated on labelled pages held back
+from training, which also sets how much each counts in the joint score.
 
 Defined cases: a null or empty text has no words, and its metadata decide; null
 metadata are a value of their own; rows without a label count as unlabelled;
@@ -18,6 +19,7 @@ import pickle
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from buzzcube.llm.learning import FEATURE_BITS, FEATURES, adam, bounded_sample, fit_in_one_task, sigmoid, word_features
 from buzzcube.llm.texts import WHITE, Slice, id_and_text, span_hashes, with_ids, words
 
-#: Labelled and unlabelled pages used for training, at most.
+#: Labelled pages, and confidently scored unlabelled ones, that enter one fit, at most.
 LABELLED_ROWS = 6_000
 UNLABELLED_ROWS = 6_000
 ROUNDS = 4
@@ -88,8 +90,8 @@ class TwoViews:
         return sigmoid(np.clip(text, -30, 30) * self.joint[0] + np.clip(page, -30, 30) * self.joint[1] + self.joint[2])
 
 
-def fit(documents: list[tuple[int | None, tuple[np.ndarray, np.ndarray]]], rounds: int = ROUNDS) -> TwoViews:
-    """Co-train on (label or None, (content features, metadata row))."""
+def fit(documents: list[tuple[int | None, tuple[np.ndarray, np.ndarray]]], earlier: TwoViews | None = None) -> TwoViews:
+    """One round on (label or None, (content features, metadata row)); each view of ``earlier`` labels pages for the other."""
     size = 1 << FEATURE_BITS
     model = TwoViews(np.zeros(size), 0.0, np.zeros(1), np.zeros(3))
     label = np.array([-1 if y is None else y for y, _ in documents])
@@ -105,13 +107,23 @@ def fit(documents: list[tuple[int | None, tuple[np.ndarray, np.ndarray]]], round
     firsts = np.concatenate([[0], np.cumsum(counts)])
     owner = np.repeat(np.arange(len(documents)), counts)
     known = seen[features] >= MIN_DOCUMENTS
+    if earlier:
+        model.words = earlier.words.copy()
+        known |= model.words[features] != 0
     pairs, times = np.unique(owner[known].astype(np.int64) << FEATURE_BITS | features[known], return_counts=True)
     owner, (used, column) = pairs >> FEATURE_BITS, np.unique(pairs & (size - 1), return_inverse=True)
     share = times / np.maximum(counts, 1)[owner]
 
-    held_back = (label >= 0) & (np.arange(len(label)) % 5 == 0)
+    # Counted among labelled pages only, so that every round holds back the same ones.
+    held_back = (label >= 0) & (np.cumsum(label >= 0) % 5 == 0)
     targets = [np.where(held_back, -1, label) for _ in range(2)]
-    x, model.page = np.zeros(len(used) + 1), np.zeros(pages.shape[1] + 1)
+    x = np.append(model.words[used], earlier.word_bias if earlier else 0)
+    model.page = earlier.page if earlier else np.zeros(pages.shape[1] + 1)
+    if earlier:
+        for odds, other in zip(earlier.log_odds(features, firsts, pages), (1, 0)):
+            chance = sigmoid(odds)
+            sure = (label < 0) & (np.maximum(chance, 1 - chance) >= CONFIDENCE)
+            targets[other] = np.where(sure, chance > 0.5, targets[other])
 
     def pull(odds: np.ndarray, target: np.ndarray) -> np.ndarray:
         return np.where(target >= 0, sigmoid(odds) - target, 0) / max(1, (target >= 0).sum())
@@ -127,13 +139,8 @@ def fit(documents: list[tuple[int | None, tuple[np.ndarray, np.ndarray]]], round
         g = pull(x[-1] + pages @ x[:-1], targets[1])
         return np.append(g @ pages + 1e-5 * x[:-1], g.sum())
 
-    for turn in range(rounds):
-        x = adam(text_gradient, x, steps=20 if turn else 60, rate=0.5)
-        model.page = adam(page_gradient, model.page, steps=200, rate=0.1)
-        for odds, other in ((text_odds(x), 1), (model.page[-1] + pages @ model.page[:-1], 0)):
-            chance = sigmoid(odds)
-            sure = (label < 0) & (np.maximum(chance, 1 - chance) >= CONFIDENCE)
-            targets[other] = np.where(sure, chance > 0.5, targets[other])
+    x = adam(text_gradient, x, steps=20 if earlier else 60, rate=0.5)
+    model.page = adam(page_gradient, model.page, steps=200, rate=0.1)
     model.words[used], model.word_bias = x[:-1], float(x[-1])
 
     judge = held_back if len(set(label[held_back])) == 2 else label >= 0
@@ -162,20 +169,35 @@ def _views(batches: Iterable[pa.RecordBatch], first: int) -> Iterator[tuple[pa.R
 
 
 def train(docs: DataFrame, labels: DataFrame, columns: Sequence[str] = ("source", "lang"), labelled: int = LABELLED_ROWS, unlabelled: int = UNLABELLED_ROWS) -> TwoViews:
-    """Co-train on at most ``labelled`` rows of ``labels`` (``doc_id, label``: 1 good, 0 bad) and ``unlabelled`` others."""
+    """Co-train on ``labels`` (``doc_id, label``: 1 good, 0 bad) and all other pages.
+
+    A fit takes at most ``labelled`` labelled pages and ``unlabelled`` others.
+    """
     known = labels.where("doc_id is not null and label is not null").select(F.col("doc_id").alias("id"), "label")
-    chosen = bounded_sample(known, labelled, "id")
-    others = docs.select(F.col("doc_id").alias("id")).join(labels.select(F.col("doc_id").alias("id")), "id", "left_anti")
-    chosen = F.broadcast(chosen.union(bounded_sample(others.withColumn("label", F.lit(None).cast("int")), unlabelled, "id")))
     inputs = _inputs(docs, columns)
-    sample = inputs.join(chosen, inputs.doc_id == chosen.id).select("label", "text", *inputs.columns[2:])
 
     def features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, f, firsts, pages in _views(batches, 2):
             cells = [pickle.dumps((f[a:b], page)) for a, b, page in zip(firsts[:-1], firsts[1:], pages)]
             yield pa.RecordBatch.from_arrays([rows.column(0).cast(pa.int32()), pa.array(cells, pa.binary())], names=["label", "features"])
 
-    return fit_in_one_task(sample.mapInArrow(features, FEATURES), fit)
+    def fit_on(chosen: DataFrame, earlier: TwoViews | None) -> TwoViews:
+        sample = inputs.join(F.broadcast(chosen), inputs.doc_id == chosen.id).select("label", "text", *inputs.columns[2:])
+        return fit_in_one_task(sample.mapInArrow(features, FEATURES), partial(fit, earlier=earlier))
+
+    given = bounded_sample(known, labelled, "id")
+    model = fit_on(given, None)
+    for turn in range(1, ROUNDS if model.page.any() else 1):
+        others = _confident(docs, model, columns).join(known.select("id"), "id", "left_anti")
+        drawn = bounded_sample(others.withColumn("draw", F.xxhash64("id", F.lit(turn))), unlabelled, "draw")
+        model = fit_on(given.union(drawn.select("id", F.lit(None).cast("int")).distinct()), model)
+    return model
+
+
+def _confident(docs: DataFrame, model: TwoViews, columns: Sequence[str]) -> DataFrame:
+    """The ``id`` of every page that at least one view is sure about."""
+    sure = [F.greatest(F.col(view), 1 - F.col(view)) >= CONFIDENCE for view in ("text_score", "page_score")]
+    return score(docs, model, columns).where(F.col("doc_id").isNotNull() & (sure[0] | sure[1])).select(F.col("doc_id").alias("id"))
 
 
 def score(docs: DataFrame, model: TwoViews, columns: Sequence[str] = ("source", "lang")) -> DataFrame:

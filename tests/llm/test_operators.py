@@ -233,3 +233,18 @@ def test_quality_classifier(spark, empty, odd):
     scored = {r.doc_id: r.score for r in quality_classifier.score(table, model).collect()}
     assert all((scored[i] >= 0.5) == (i % 3 != 0) for i in range(200, 500))
     assert quality_classifier.score(empty, model).count() == 0 and quality_classifier.score(odd, model).count() == 3
+
+
+def test_quality_classifier_learns_from_the_whole_table(spark):
+    """Words that only a few unlabelled pages have get their weight through the pages' sources."""
+    rng = random.Random(8)
+    salad = lambda *more: " ".join(rng.choices("the cat dog sat on mat red blue old new".split(), k=40) + list(more))
+    rows = [(i, salad(*["bad" if i % 2 else "good"] * 8), "spam" if i % 2 else "press", None) for i in range(100)]
+    rows += [(i, salad(*["bad", "good"] * 4), None, None) for i in range(100, 1500)]
+    rows += [(i, salad(*["gloop" if i % 2 else "fizz"] * 8), "spam" if i % 2 else "press", None) for i in range(1500, 1540)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    labels = table.where("doc_id < 100").selectExpr("doc_id", "cast(source = 'press' as int) as label")
+    model = quality_classifier.train(table, labels, unlabelled=40)
+    pages = spark.createDataFrame([(i, "the cat " * 20 + f"{word} " * 8, None, None) for i, word in enumerate(["gloop", "fizz"])], table.schema)
+    scored = {r.doc_id: r.text_score for r in quality_classifier.score(pages, model).collect()}
+    assert scored[0] < 0.5 < scored[1]
