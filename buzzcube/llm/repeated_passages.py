@@ -266,10 +266,11 @@ def _send_runs(part: Slice, ids: np.ndarray, wanted: pa.Array, buckets: int) ->
     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["bucket", "anchors", "docs", "begins", "sizes", "contexts"])
 
 
-def remove_repeats(docs: DataFrame, crowded: int = CROWDED, text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, crowded: int = CROWDED, text_col: str = "text", whole_characters: bool = False) -> DataFrame:
     """``doc_id, kept, n_bytes, n_removed, n_spans, others`` for every row.
 
-    ``kept`` holds the bytes that stay, ``others`` the row's other columns.
+    ``kept`` holds the bytes that stay, ``others`` the row's other columns.  With
+    ``whole_characters``, a character that a removed span cuts in two goes whole.
     """
     texts, found = find_repeats(docs, crowded)
     repeats = found.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("begin", "strings")).alias("found"))
@@ -284,7 +285,7 @@ def remove_repeats(docs: DataFrame, crowded: int = CROWDED, text_col: str = "tex
             for part, doc_ids in with_ids([batch]):
                 rows = batch.slice(at, len(part))
                 at += len(part)
-                columns = [*_cut(part, doc_ids, rows.column(2)), rows.column(3)]
+                columns = [*_cut(part, doc_ids, rows.column(2), whole_characters), rows.column(3)]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans", "others"])
 
     joined = texts.join(side, texts.doc_id == side.own_id).select("doc_id", "text", "found", "others")
@@ -292,7 +293,7 @@ def remove_repeats(docs: DataFrame, crowded: int = CROWDED, text_col: str = "tex
     return joined.mapInArrow(cut, kinds).withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
-def _cut(part: Slice, doc_ids: pa.Array, found: pa.Array) -> list[pa.Array]:
+def _cut(part: Slice, doc_ids: pa.Array, found: pa.Array, whole_characters: bool) -> list[pa.Array]:
     counts = found.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
     runs = found.flatten()
     origin = np.repeat(part.offsets[:-1], counts) + runs.field(0).to_numpy().astype(np.int64)
@@ -303,6 +304,9 @@ def _cut(part: Slice, doc_ids: pa.Array, found: pa.Array) -> list[pa.Array]:
         np.add.at(change, starts, 1)
         np.add.at(change, starts + WIDTH, -1)
     gone = np.cumsum(change[:-1]) > 0
+    if whole_characters and gone.any():
+        leads = np.flatnonzero(part.data & 0xC0 != 0x80)
+        gone = np.repeat(np.logical_or.reduceat(gone, leads), np.diff(np.append(leads, len(gone))))
     begins = gone.copy()
     begins[1:] &= ~gone[:-1]
     begins[part.offsets[:-1][part.offsets[:-1] < len(gone)]] |= gone[part.offsets[:-1][part.offsets[:-1] < len(gone)]]

@@ -45,9 +45,9 @@ def _without(docs: DataFrame, copies: DataFrame, same: Column) -> DataFrame:
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one has; a character cut in two goes whole."""
-    cut = repeated_passages.remove_repeats(docs)
-    text = F.make_valid_utf8(F.col("kept").cast("string"))
-    text = F.when(F.col("n_removed") > 0, F.replace(text, F.lit("\uFFFD"), F.lit(""))).otherwise(text)
+    valid = docs.withColumn("text", F.make_valid_utf8("text"))
+    cut = repeated_passages.remove_repeats(valid, whole_characters=True)
+    text = F.col("kept").cast("string")
     columns = {"doc_id": F.col("doc_id"), "text": text, "n_chars": F.length(text).cast("long")}
     return cut.select(*(columns.get(c, F.col("others").getField(c)).alias(c) for c in docs.columns))
 

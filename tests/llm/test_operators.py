@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from buzzcube.llm import (
     byte_bpe, exact_dedup, line_dedup, near_duplicates, packing, quality_classifier, quality_rules,
     repeated_passages, toxicity, url_filter,
@@ -122,6 +123,16 @@ def test_repeated_passages(docs, texts, empty, crowded):
     assert repeated_passages.remove_repeats(empty).count() == 0
 
 
+def test_cutting_passages_keeps_replacement_characters_of_the_source(spark):
+    """The damaged text is made up for this test."""
+    passage = "a passage that both of the documents have, word for word, from here to there"
+    # The last bytes of the two accented letters are equal, so the repeat begins inside the second one.
+    rows = [(1, f"\u00e9{passage}", "s"), (2, f"damaged \ufffd text \u0169{passage} \ufffd end", "s"), (3, "only \ufffd", "s")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, table, "").collect()}
+    assert found == {1: rows[0][1], 2: "damaged \ufffd text  \ufffd end", 3: "only \ufffd"}
+
+
 def test_equal_suffixes_have_equal_labels():
     rng = np.random.default_rng(1)
     rows = rng.integers(0, 2, (3000, 7)).astype(np.uint64) << np.uint64(17)
