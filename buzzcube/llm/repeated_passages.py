@@ -7,9 +7,10 @@ document with a smaller id.
    Neighbouring strings mostly share one, so a text has few runs of anchors.
    Only runs whose anchor occurs in several documents go on.
 2. Their bytes are sent by anchor, which brings equal strings together.  An
-   anchor with very many runs is sent string by string instead, which spreads it.
-3. There the suffixes are sorted deep-shallow: multikey quicksort orders them to
-   a shallow depth, and blind tries tell apart the groups that are still equal.
+   anchor with very many runs is sent string by string instead, which spreads it;
+   such strings are matched by hash and then by their bytes.
+3. There the other suffixes are sorted deep-shallow: a sort by their first 16 bytes
+   orders them to a shallow depth, and blind tries tell apart the groups that are still equal.
    A trie looks only at the bytes where its members branch.  Suffixes that end
    in the same leaf are equal, and the smallest id in the leaf keeps the string.
 
