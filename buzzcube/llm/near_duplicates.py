@@ -4,17 +4,16 @@ Two documents link when their shingle sets have a Jaccard similarity of at least
 :data:`SIMILARITY` percent.  A document's class is everything reachable by links.
 
 1. Documents with equal sets become one unit, so copies cost nothing further.
-2. Each unit's smallest shingle hashes form its prefix.  The prefix is longer than
-   the plain bound, so similar units share several of its hashes.  Units with too
-   few hashes that anyone else has cannot link and go no further; and a unit may
-   leave out very common hashes as long as fewer are left out than must be shared.
-3. Units with the same prefix and the same size form one group.
-4. Members are first verified against one leader of their group and of a few
-   hashes, which joins large families without comparing all their pairs.  The groups
-   whose members are still in different classes are then joined in pairs,
-   filtered by size and number of shared hashes, expanded and verified.
-
-No similar pair that is not yet in one class is left out, so the classes are exact.
+2. A first pass looks at each set's smallest hashes only.  Units that share too few
+   of them with anyone cannot link and go no further.
+3. Of the others, the whole sets count: a unit links only if enough of its shingles
+   occur elsewhere, and only with sets that are small enough for what it shares.
+4. Each unit's rarest shared shingles form its prefix; similar units have one in
+   common.  Units with the same prefix and size form one group.  Pairs of groups are
+   filtered by size, then expanded and verified (see :mod:`buzzcube.llm.linking`).
+
+Words are compared by 64-bit hashes.  No similar pair is left out, so the classes
+are exact.
 
 Defined cases: A-Z count as a-z; a text of fewer words than a shingle is one
 shingle; a null text, or one without words, has no shingles and links with
@@ -32,25 +31,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buzzcube.config import new_run_dir
-from buzzcube.llm.components import connected_components
+from buzzcube.llm.linking import Store, join_classes, small
 from buzzcube.llm.shared_keys import shared_entries
 from buzzcube.llm.texts import LOWER_VALUES, NO_ID, Slice, id_and_text, mix, span_hashes, with_ids, words
 
 SHINGLE_WORDS = 5
 #: In percent.
 SIMILARITY = 75
-#: Share of a set by which its prefix exceeds the plain bound: one in this many.
+#: Share of a set by which the first pass exceeds the plain prefix bound: one in this many.
 EXTRA = 20
-#: Documents with one shingle hash above which the hash counts as very common.
-CROWDED = 50
-#: Tables of ids or hashes are sent to every task up to this many rows; larger ones are joined by shuffle.
-MAX_BROADCAST_ROWS = 1_000_000
-#: Rounds of leaders before the remaining pairs are compared, and hashes of a group that get a leader.
-LEADER_ROUNDS = 3
-LEADER_HASHES = 6
-#: Units in a block when the remaining pairs of a family are compared.
-BLOCK_UNITS = 128
+EQUAL_SETS = ["n_shingles", "set_a", "set_b"]
+#: All entries of a shared key are wanted one by one, however many there are.
+NEVER_CROWDED = 1 << 62
 
 
 def shingles(part: Slice) -> tuple[np.ndarray, np.ndarray]:
@@ -86,206 +78,98 @@ def _prefixes(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _must_share(size: Column) -> Column:
-    """Prefix hashes that a unit shares at least with any similar unit, which may be smaller."""
+    """First-pass hashes that a unit shares at least with any similar unit, which may be smaller."""
     return F.floor(F.ceil(size * SIMILARITY / 100) / EXTRA) + 1
 
 
-def _prefix_size(size: Column) -> Column:
-    return F.least(size, size - F.ceil(size * SIMILARITY / 100) + F.floor(size / EXTRA) + 1)
-
-
-def _small(rows: DataFrame) -> DataFrame:
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's number of shingles and two sums that identify its set."""
+    for part, doc_ids in with_ids(batches):
+        found, bounds = shingles(part)
+        yield pa.RecordBatch.from_arrays([doc_ids, pa.array(np.diff(bounds)), *set_sums(found, bounds)], names=["doc_id", "n_shingles", "set_a", "set_b"])
 
 
-class _Store:
-    """Tables of one run in the shared folder; writing cuts the lineage."""
+def set_sums(found: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
+    sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(found + np.uint64(k)))]) for k in (0, 1)]
+    return [pa.array((s[bounds[1:]] - s[bounds[:-1]]).view(np.int64)) for s in sums]
 
-    def __init__(self, spark):
-        self.spark, self.folder = spark, new_run_dir(spark, "near_duplicates")
 
-    def keep(self, rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{self.folder}/{name}")
-        return self.spark.read.parquet(f"{self.folder}/{name}")
+def shingle_sets(texts: DataFrame) -> DataFrame:
+    """``unit, entries``: every text's shingle hashes as packed numbers."""
 
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, doc_ids in with_ids(batches):
+            found, bounds = shingles(part)
+            cells = [found[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+            yield pa.RecordBatch.from_arrays([doc_ids, pa.array(cells, pa.binary())], names=["unit", "entries"])
 
-def _profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part, doc_ids in with_ids(batches):
-        found, bounds = shingles(part)
-        sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(found + np.uint64(k)))]) for k in (0, 1)]
-        halves = [pa.array((s[bounds[1:]] - s[bounds[:-1]]).view(np.int64)) for s in sums]
-        yield pa.RecordBatch.from_arrays([doc_ids, pa.array(np.diff(bounds)), *halves], names=["doc_id", "n_shingles", "set_a", "set_b"])
+    return texts.select("doc_id", "text").mapInArrow(pack, "unit long, entries binary")
 
 
-def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part, doc_ids in with_ids(batches):
-        found, bounds = shingles(part)
-        cells = [found[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-        yield pa.RecordBatch.from_arrays([doc_ids, pa.array(cells, pa.binary())], names=["unit", "shingles"])
+def _all_entries(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    sizes = np.diff(part.offsets) // 8
+    return np.repeat(np.arange(len(part)), sizes), part.data.view(np.uint64), np.repeat(sizes, sizes)
 
 
-def _similar(x: np.ndarray, y: np.ndarray) -> bool:
-    both = np.sort(np.concatenate([x, y]))
-    shared = int((both[1:] == both[:-1]).sum())
-    return 100 * shared >= SIMILARITY * (len(both) - shared)
+def units_of(profiles: DataFrame) -> DataFrame:
+    """One ``unit``, the smallest id, for each distinct set that has shingles."""
+    return profiles.where("n_shingles > 0").groupBy(*EQUAL_SETS).agg(F.min("doc_id").alias("unit"))
 
 
-def _verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        cells = ((np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)) for x, y in zip(batch.column(2), batch.column(3)))
-        similar = [_similar(x, y) for x, y in cells]
-        yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(similar, pa.bool_()))
+def with_single_ids(texts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``texts`` with one row for each id; nothing is shuffled when no id repeats."""
+    repeated = profiles.groupBy("doc_id").count().where("count > 1")
+    return texts if repeated.isEmpty() else texts.dropDuplicates(["doc_id"])
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row."""
-    store = _Store(docs.sparkSession)
-    texts = id_and_text(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
-    profiles = store.keep(texts.mapInArrow(_profile, "doc_id long, n_shingles long, set_a long, set_b long"), "profiles")
-    equal_sets = ["n_shingles", "set_a", "set_b"]
-    units = store.keep(profiles.where("n_shingles > 0").groupBy(*equal_sets).agg(F.min("doc_id").alias("unit")), "units")
-
-    groups, members = _group_by_prefix(store, texts, units.select("unit"))
-    links = _link(store, texts, groups, members)
-    classes = connected_components(links, f"{store.folder}/classes")
-
-    named = units.join(classes, units.unit == classes.node, "left").select(*equal_sets, F.coalesce("component", "unit").alias("component_id"))
-    result = profiles.join(named, equal_sets, "left")
-    return result.select(
+def name_components(profiles: DataFrame, units: DataFrame, classes: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for every profiled row."""
+    named = units.join(classes, units.unit == classes.node, "left").select(*EQUAL_SETS, F.coalesce("component", "unit").alias("component_id"))
+    return profiles.join(named, EQUAL_SETS, "left").select(
         F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "n_shingles",
         F.nullif(F.coalesce("component_id", "doc_id"), F.lit(NO_ID)).alias("component_id"),
     )
 
 
-def _group_by_prefix(store: _Store, texts: DataFrame, units: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Groups (``leader, size, crowd, hashes``) and members (``leader, unit, size``) of units that may link."""
-    shared = store.keep(shared_entries(texts, _prefixes, CROWDED), "shared")
-    common = _small(shared.where("doc_id is null").select("key", F.lit(True).alias("common")))
-    held = shared.where("doc_id is not null").join(common, "key", "left")
-    prefixes = held.groupBy(F.col("doc_id").alias("unit"), F.col("note").alias("size")).agg(
-        F.collect_set(F.when(F.col("common").isNull(), F.col("key"))).alias("rare"),
-        F.collect_set(F.when(F.col("common"), F.col("key"))).alias("crowd"),
-    )
-    possible = prefixes.where(F.size("rare") + F.size("crowd") >= _must_share(F.col("size"))).join(units, "unit")
-    # Dropping the crowd is safe only while a similar unit must share more than the crowd.
-    hashes = F.array_sort(F.when(F.size("crowd") < _must_share(F.col("size")), F.col("rare")).otherwise(F.concat("rare", "crowd")))
-    held_share = F.round((F.size("rare") + F.size("crowd")) / F.col("size"), 2)
-    possible = possible.select("unit", "size", F.size("crowd").alias("crowd"), held_share.alias("held"), hashes.alias("hashes"))
-    same = ["size", "crowd", "held", "prefix_a", "prefix_b"]
-    possible = store.keep(possible.withColumns({"prefix_a": F.xxhash64("hashes"), "prefix_b": F.xxhash64(F.lit(1), "hashes")}), "possible")
-    leaders = possible.groupBy(*same).agg(F.min("unit").alias("leader"))
-    members = store.keep(possible.select(*same, "unit").join(leaders, same).select("leader", "unit", "size", "held"), "members")
-    return possible.join(_small(members.select("leader").distinct()), F.col("unit") == F.col("leader")).select("leader", "size", "crowd", "hashes"), members
-
-
-def _similar_sizes(x: Column, y: Column) -> Column:
-    return 100 * F.least(x, y) >= SIMILARITY * F.greatest(x, y)
-
-
-def _link(store: _Store, texts: DataFrame, groups: DataFrame, members: DataFrame) -> DataFrame:
-    """Verified links ``a, b``, enough of them to join every class."""
-    sets = store.keep(
-        texts.join(_small(members.select(F.col("unit").alias("id"))), texts.doc_id == F.col("id")).select("doc_id", "text").mapInArrow(_sets, "unit long, shingles binary"), "sets")
-
-    def verify(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = store.keep(pairs.distinct(), f"{name}-pairs")
-        # The pairs go to the sets of their first unit; only sets of second units are shuffled as a table.
-        first = sets.toDF("a", "x").join(_small(pairs), "a")
-        second = sets.toDF("b", "y").join(_small(pairs.select("b").distinct()), "b", "left_semi")
-        return store.keep(first.join(second, "b").select("a", "b", "x", "y").mapInArrow(_verify, "a long, b long"), name)
-
-    few = store.keep(groups.select("leader", F.explode(F.slice("hashes", 1, LEADER_HASHES)).alias("hash")), "few")
-    sized = members.where("unit = leader").select("leader", "size", "held")
-    pairs = members.where("unit != leader").select(F.col("unit").alias("a"), F.col("leader").alias("b"))
-    links = classes = None
-    for turn in range(LEADER_ROUNDS):
-        # The text that a family was copied from has the fewest hashes of its own, so it is similar to most members.
-        order = F.struct(-F.col("held"), F.xxhash64(F.lit(turn), "leader"), F.col("leader"), F.col("size"))
-        index = few.join(sized, "leader")
-        heads = index.groupBy("hash").agg(F.min(order).alias("head")).select("hash", F.col("head.leader").alias("b"), F.col("head.size").alias("b_size"))
-        met = index.join(heads, "hash").where((F.col("leader") != F.col("b")) & _similar_sizes(F.col("size"), F.col("b_size")))
-        met = met.select(F.col("leader").alias("a"), "b")
-        if links is None:
-            links = verify(met.union(pairs), "links-0")
-        else:
-            x, y = classes.toDF("a", "a_class"), classes.toDF("b", "b_class")
-            apart = met.join(x, "a").join(y, "b").where("a_class != b_class").select("a", "b")
-            links = links.union(verify(apart, f"links-{turn}"))
-        classes = _classes(store, links, members, f"classes-{turn}")
-    return links.union(_verify_in_blocks(store, sets, _open_pairs(store, classes, groups, members)))
-
-
-def _verify_in_blocks(store: _Store, sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Verified links among ``pairs``.
-
-    A family of texts that resemble each other, yet not enough to link, has many
-    pairs.  It is dealt into blocks, and each two blocks meet in one group, so a
-    set travels once for each block of its family and not once for each pair.
-    """
-    pairs = store.keep(pairs.distinct(), "open-pairs")
-    families = connected_components(pairs, f"{store.folder}/families")
-    parts = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_UNITS).alias("parts"))
-    placed = families.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
-    placed = _small(store.keep(placed.select("node", "component", "part", "parts"), "families-placed"))
-    block = ["component", "low", "high"]
-
-    def both(one: Column, other: Column) -> list[Column]:
-        return [F.least(one, other).alias("low"), F.greatest(one, other).alias("high")]
-
-    x, y = placed.select(F.col("node").alias("a"), "component", F.col("part").alias("a_part")), placed.select(F.col("node").alias("b"), F.col("part").alias("b_part"))
-    asked = pairs.join(x, "a").join(y, "b").select("component", *both(F.col("a_part"), F.col("b_part")), "a", "b")
-    others = placed.select("node", "component", "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
-    seats = store.keep(others.select(F.col("node").alias("unit"), "component", *both(F.col("part"), F.col("other"))), "seats")
-    present = sets.join(_small(seats), "unit").select(*block, "unit", "shingles")
-    found = present.groupBy(*block).cogroup(asked.groupBy(*block)).applyInArrow(_verify_block, "a long, b long")
-    return store.keep(found, "links-rest")
-
-
-def _verify_block(sets: pa.Table, pairs: pa.Table) -> pa.Table:
-    own = {unit: np.frombuffer(cell, np.uint64) for unit, cell in zip(sets["unit"].to_pylist(), sets["shingles"].to_pylist())}
-    asked = zip(pairs["a"].to_pylist(), pairs["b"].to_pylist())
-    return pairs.select(["a", "b"]).filter(pa.array([_similar(own[a], own[b]) for a, b in asked], pa.bool_()))
-
-
-def _classes(store: _Store, links: DataFrame, members: DataFrame, name: str) -> DataFrame:
-    """``unit, class`` for every member."""
-    joined = connected_components(links, f"{store.folder}/{name}-steps")
-    return store.keep(members.join(joined, members.unit == joined.node, "left").select("unit", F.coalesce("component", "unit").alias("class")), name)
-
-
-def _open_pairs(store: _Store, classes: DataFrame, groups: DataFrame, members: DataFrame) -> DataFrame:
-    """Pairs of units that may be similar and are not yet in one class."""
-    placed = store.keep(members.join(classes, "unit").select("leader", "unit", "class"), "placed")
-    # A group spread over several classes has none of its own.
-    of_group = store.keep(placed.groupBy("leader").agg(F.when(F.min("class") == F.max("class"), F.min("class")).alias("class")), "of-group")
-    own = groups.join(_small(of_group), "leader")
-
-    # Most hashes are held by one class alone and are done with.  Neighbours by class meet
-    # in one task first, where a family's hashes become one row each.
-    near = own.repartitionByRange("class", "leader").select(F.explode("hashes").alias("hash"), "class")
-    spread = near.groupBy("hash").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count_if(F.col("class").isNull()).alias("torn"))
-    unsettled = store.keep(spread.where("low != high or torn > 1 or (torn > 0 and low is not null)").select("hash"), "unsettled")
-    index = store.keep(own.select("leader", "size", "crowd", "class", F.explode("hashes").alias("hash")).join(_small(unsettled), "hash"), "index")
-
-    # For each hash, the groups outside its largest class meet all others; the largest class never meets itself.
-    per_class = index.where("class is not null").groupBy("hash", "class").count()
-    largest = per_class.groupBy("hash").agg(F.max_by("class", F.struct("count", "class")).alias("largest"))
-    index = index.join(largest, "hash", "left")
-    columns = ["leader", "size", "crowd", "class"]
-    outside = index.where("class is null or class != largest")
-    x = outside.select("hash", *(F.col(c).alias(f"x_{c}") for c in columns))
-    y = index.select("hash", "largest", *(F.col(c).alias(f"y_{c}") for c in columns))
-    apart = F.expr("x_class is null or y_class is null or x_class != y_class")
-    once = F.expr("y_class <=> largest or x_leader < y_leader")
-    met = x.join(y, "hash").where(apart & once & _similar_sizes(F.col("x_size"), F.col("y_size")) & (F.col("x_leader") != F.col("y_leader")))
-    low, high = F.least("x_leader", "y_leader").alias("low"), F.greatest("x_leader", "y_leader").alias("high")
-    # Of a similar pair's prefixes, no more hashes can differ than of the whole sets.
-    overlap = F.ceil((F.col("x_size") + F.col("y_size")) * SIMILARITY / (100 + SIMILARITY))
-    least = F.least(*(_prefix_size(F.col(n)) - F.col(n) + overlap for n in ("x_size", "y_size")))
-    left_out = F.col("x_crowd") < _must_share(F.col("x_size"))
-    left_out = left_out | (F.col("y_crowd") < _must_share(F.col("y_size")))
-    shared = least - F.when(left_out, F.least("x_crowd", "y_crowd")).otherwise(0)
-    between = met.groupBy(low, high).agg(F.count("*").alias("count"), F.max(shared).alias("shared")).where("count >= shared").select("low", "high")
-    torn = of_group.where("class is null").select(F.col("leader").alias("low"), F.col("leader").alias("high"))
-    a, b = placed.toDF("low", "a", "a_class"), placed.toDF("high", "b", "b_class")
-    return between.union(torn).join(a, "low").join(b, "high").where("a_class != b_class and (low != high or a < b)").select("a", "b")
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for every row."""
+    store = Store(docs.sparkSession, "near_duplicates")
+    texts = id_and_text(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
+    profiles = store.keep(texts.mapInArrow(profile, "doc_id long, n_shingles long, set_a long, set_b long"), "profiles")
+    units = store.keep(units_of(profiles), "units")
+
+    sets, held = _possible_units(store, with_single_ids(texts, profiles), units)
+    keys, members = _group_by_prefix(store, held)
+    classes = join_classes(store, sets, keys, members, SIMILARITY)
+    return name_components(profiles, units, classes)
+
+
+def _possible_units(store: Store, texts: DataFrame, units: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Sets of the units that may link, and their entries that others have too: ``unit, size, key``."""
+    shared = shared_entries(texts, _prefixes, NEVER_CROWDED)
+    known = shared.groupBy(F.col("doc_id").alias("unit")).agg(F.count("*").alias("shared"), F.max("note").alias("size"))
+    possible = store.keep(known.where(F.col("shared") >= _must_share(F.col("size"))).join(units, "unit", "left_semi").select("unit"), "possible")
+    sets = store.keep(shingle_sets(texts.join(small(possible), texts.doc_id == possible.unit, "left_semi")), "sets")
+    entries = shared_entries(sets.toDF("doc_id", "text"), _all_entries, NEVER_CROWDED)
+    entries = store.keep(entries.select(F.col("doc_id").alias("unit"), F.col("note").alias("size"), "key"), "entries")
+    linkable = entries.groupBy("unit", "size").agg(F.count("*").alias("held")).where(F.col("held") * 100 >= F.col("size") * SIMILARITY)
+    return sets, entries.join(small(linkable.select("unit")), "unit", "left_semi")
+
+
+def _group_by_prefix(store: Store, held: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Groups of units with one prefix and size, by key, and the members of each group."""
+    frequency = held.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = held.join(frequency, "key").groupBy("unit", "size").agg(F.array_sort(F.collect_list(F.struct("holders", "key"))).alias("by_rarity"))
+    # Entries that nobody else has are rarer still.  They fill the prefix first, and match nothing.
+    length = F.size("by_rarity") - F.ceil(F.col("size") * SIMILARITY / 100) + 1
+    most = F.floor(F.size("by_rarity") * (100 + SIMILARITY) / SIMILARITY) - F.col("size")
+    prefixes = shared.where(length > 0).select(
+        "unit", "size", most.alias("most"), (F.size("by_rarity") / F.col("size")).alias("rank"),
+        F.transform(F.slice("by_rarity", 1, length.cast("int")), lambda entry: entry["key"]).alias("prefix"))
+    same = ["size", "prefix_a", "prefix_b"]
+    prefixes = store.keep(prefixes.withColumns({"prefix_a": F.xxhash64("prefix"), "prefix_b": F.xxhash64(F.lit(1), "prefix")}), "prefixes")
+    groups = prefixes.groupBy(*same).agg(F.min("unit").alias("leader"), F.max("most").alias("most"))
+    members = store.keep(prefixes.select(*same, "unit").join(groups, same).select("leader", "unit", F.col("most").alias("group_most")), "members")
+    leaders = prefixes.join(small(members.where("unit = leader").select("unit", "group_most")), "unit")
+    keys = leaders.select(F.col("unit").alias("leader"), F.explode("prefix").alias("key"), "size", F.col("group_most").alias("most"), "rank")
+    return store.keep(keys, "keys"), members.select("leader", "unit")

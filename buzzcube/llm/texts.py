@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
+#: Spans above this many bytes are hashed one by one, because the fast hash has known collisions among long texts.
+LONG_SPAN = 64
 #: Stands for a null id where ids are compared, so that null counts as the smallest.
 NO_ID = -(1 << 63)
 
@@ -106,7 +109,12 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values:
     """A 64-bit hash of the bytes of each span, the same wherever the span stands."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values[data] * powers(_MULTIPLIER, len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(data) + 1)[starts] + (ends - starts).astype(np.uint64))
+    found = mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(data) + 1)[starts] + (ends - starts).astype(np.uint64))
+    for k in np.flatnonzero(ends - starts > LONG_SPAN).tolist():
+        span = data[starts[k] : ends[k]].tobytes()
+        digest = blake2b(span.lower() if values is LOWER_VALUES else span, digest_size=8).digest()
+        found[k] = int.from_bytes(digest, "little")
+    return found
 
 
 def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
