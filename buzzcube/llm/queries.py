@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzcube.llm import (
-    byte_bpe, exact_dedup, line_dedup, near_duplicates, packing, quality_classifier, quality_rules,
+    byte_bpe, exact_dedup, line_dedup, minhash_duplicates, near_duplicates, packing, quality_classifier, quality_rules,
     repeated_passages, toxicity, url_filter,
 )
 
@@ -110,3 +110,8 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document, named by its smallest id."""
     return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def minhash_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document at the stricter bound, and which document stays."""
+    return minhash_duplicates.near_duplicates(_table(spark, data_dir, "documents"))

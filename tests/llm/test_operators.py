@@ -10,9 +10,10 @@ import pytest
 
 import corpus_pipeline
 from buzzcube.llm import (
-    byte_bpe, exact_dedup, line_dedup, near_duplicates, packing, quality_classifier, quality_rules,
-    repeated_passages, toxicity, url_filter,
+    byte_bpe, exact_dedup, line_dedup, linking, minhash_duplicates, near_duplicates, packing, quality_classifier,
+    quality_rules, repeated_passages, toxicity, url_filter,
 )
+from buzzcube.llm.texts import BYTE_VALUES, LOWER_VALUES, span_hashes
 
 SCHEMA = "doc_id long, text string, source string, lang string, count long, key string, unit string"
 WHITE = " \t\n\v\f\r"
@@ -85,11 +86,10 @@ def test_url_rules(spark, monkeypatch, broadcast):
     assert url_filter.judge_urls(pages, rules.limit(0)).where("verdict = 'allow'").count() == 9
 
 
-@pytest.mark.parametrize("crowded", [50, 4])
-def test_near_duplicates(docs, texts, empty, odd, monkeypatch, crowded):
-    monkeypatch.setattr(near_duplicates, "CROWDED", crowded)
-    monkeypatch.setattr(near_duplicates, "BLOCK_UNITS", 3)
-    monkeypatch.setattr(near_duplicates, "LEADER_ROUNDS", 1)
+@pytest.mark.parametrize("operator, percent", [(near_duplicates, 75), (minhash_duplicates, 85)])
+@pytest.mark.parametrize("block", [linking.BLOCK_ENTRIES, 500])
+def test_near_duplicates(docs, texts, empty, odd, monkeypatch, operator, percent, block):
+    monkeypatch.setattr(linking, "BLOCK_ENTRIES", block)
     sets = {}
     for i, text in texts.items():
         w = re.findall(r"[^\x20\x09-\x0D]+", lower(text or ""))
@@ -98,12 +98,49 @@ def test_near_duplicates(docs, texts, empty, odd, monkeypatch, crowded):
     for _ in sets:  # as many passes as the longest possible chain
         for i in sets:
             for j in sets:
-                if sets[i] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
+                if sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
                     group[i] = group[j] = min(group[i], group[j])
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(docs).collect()}
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in operator.near_duplicates(docs).collect()}
     assert found == {i: (len(sets[i]), group[i]) for i in sets}
-    assert near_duplicates.near_duplicates(empty).count() == 0
-    assert near_duplicates.near_duplicates(odd).count() == 3
+    assert operator.near_duplicates(empty).count() == 0
+    assert operator.near_duplicates(odd).count() == 3
+
+
+def family(rng, base, changes, n):
+    """``n`` made-up texts that differ from ``base`` in up to ``changes`` words."""
+    for _ in range(n):
+        text = list(base)
+        for at in rng.sample(range(len(base)), rng.randint(0, changes)):
+            text[at] = "".join(rng.choices("uvwxyz", k=6))
+        yield " ".join(text)
+
+
+@pytest.mark.parametrize("operator, percent", [(near_duplicates, 75), (minhash_duplicates, 85)])
+def test_families_close_to_the_bound(spark, operator, percent):
+    """Many texts of one family, some linked only through others, most pairs a little below or above the bound."""
+    rng = random.Random(9)
+    base = [[f"w{rng.randrange(10**6)}" for _ in range(n)] for n in (60, 90, 200)]
+    texts = [t for b in base for t in family(rng, b, len(b) // 12, 60)]
+    texts += [" ".join(base[0][k:] + base[1][:k]) for k in range(0, 60, 3)]
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    group = list(range(len(sets)))
+    for i in range(len(sets)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    assert {r.doc_id: r.component_id for r in operator.near_duplicates(table).collect()} == dict(enumerate(group))
+
+
+def test_long_words_that_a_polynomial_hash_confuses():
+    """A word of 1,024 letters in the Thue-Morse pattern, and its complement."""
+    word = "".join("ab"[bin(k).count("1") % 2] for k in range(1024)).encode()
+    pair = word + word.translate(bytes.maketrans(b"ab", b"ba"))
+    ends = np.array([1024, 2048])
+    for values in (BYTE_VALUES, LOWER_VALUES):
+        one, other = span_hashes(np.frombuffer(pair, np.uint8), ends - 1024, ends, values)
+        assert one != other
 
 
 @pytest.mark.parametrize("crowded", [20_000, 2])
