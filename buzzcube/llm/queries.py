@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzcube.llm import (
-    byte_bpe, exact_dedup, line_dedup, minhash_duplicates, near_duplicates, packing, quality_classifier, quality_rules,
-    repeated_passages, toxicity, url_filter,
+    byte_bpe, exact_dedup, lexical_search, line_dedup, minhash_duplicates, near_duplicates, packing,
+    quality_classifier, quality_rules, repeated_passages, source_divergence, toxicity, url_filter,
 )
 
 #: The address rules of the crawl, each with its verdict.
@@ -115,3 +115,13 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def minhash_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document at the stricter bound, and which document stays."""
     return minhash_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, to find leaked test passages."""
+    return lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def source_divergence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's word use lies from every other source, and its most typical terms."""
+    return source_divergence.audit(_table(spark, data_dir, "documents"))
