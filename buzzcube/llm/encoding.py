@@ -3,13 +3,14 @@
 Byte-level tokenizers first split a text into words, and encode each by itself.
 Such a split never joins the two sides of a white-space character that stands
 before a visible one.  Texts are therefore cut there into chunks, each distinct
-chunk is encoded once, and numpy lays out the ids of all documents.
+chunk is encoded once, and numpy lays out the ids of all documents.  Hashes only
+propose equal chunks; their bytes decide.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import count, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -39,13 +40,12 @@ class ChunkEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known: dict[bytes, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
-    def _learn(self, new: dict[int, str]) -> None:
-        ids, sizes = self.encode_new(list(new.values()))
-        self.known.update(zip(new, count(len(self.known))))
+    def _learn(self, new: list[bytes]) -> None:
+        ids, sizes = self.encode_new([chunk.decode() for chunk in new])
         self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
 
@@ -56,18 +56,16 @@ class ChunkEncoder:
         """
         if len(self.known) > self.memory_chunks:
             self._forget()
-        scans, new = [], {}
+        scans, known = [], len(self.known)
         for part in parts:
             starts, ends = _chunks(part)
-            keys, example, which = np.unique(span_hashes(part.data, starts, ends), return_index=True, return_inverse=True)
-            for key, a, b in zip(keys.tolist(), starts[example].tolist(), ends[example].tolist()):
-                if key not in self.known and key not in new:
-                    new[key] = part.data[a:b].tobytes().decode()
-            scans.append((keys, which.astype(np.int32), np.searchsorted(starts, part.offsets)))
-        if new:
-            self._learn(new)
-        for keys, which, firsts in scans:
-            places = np.fromiter(map(self.known.__getitem__, keys.tolist()), np.int64, len(keys))
+            distinct, which = _distinct(part.data, starts, ends)
+            chunks = (part.data[a:b].tobytes() for a, b in zip(starts[distinct].tolist(), ends[distinct].tolist()))
+            places = np.fromiter((self.known.setdefault(chunk, len(self.known)) for chunk in chunks), np.int64, len(distinct))
+            scans.append((places, which, np.searchsorted(starts, part.offsets)))
+        if len(self.known) > known:
+            self._learn(list(islice(self.known, known, None)))
+        for places, which, firsts in scans:
             begin, size = self.ends[places][which], (self.ends[places + 1] - self.ends[places])[which]
             total = np.concatenate([[0], np.cumsum(size)])
             yield self.ids[np.repeat(begin - total[:-1], size) + np.arange(total[-1])], total[firsts]
@@ -81,6 +79,24 @@ class ChunkEncoder:
                     yield ids, bounds, doc_ids
 
 
+def _distinct(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One example of each distinct chunk, and which of them every chunk equals.
+
+    The chunks cover ``data`` without gaps.
+    """
+    _, example, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+    sizes, model = ends - starts, example[which]
+    shift = np.where(sizes == sizes[model], starts[model] - starts, 0)
+    other = data != data[np.arange(len(data)) + np.repeat(shift, sizes)]
+    odd = sizes != sizes[model]
+    if other.any():
+        odd |= np.logical_or.reduceat(other, starts)
+    # Different chunks with one hash: each stands for itself.
+    odd = np.flatnonzero(odd)
+    which[odd] = len(example) + np.arange(len(odd))
+    return np.append(example, odd), which
+
+
 def _chunks(part: Slice) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of every chunk; together they cover the slice."""
     data, n = part.data, len(part.data)
