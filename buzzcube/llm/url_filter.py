@@ -9,8 +9,9 @@ their digest, and the full digests then confirm each match.
 
 Defined cases: an address that is null or has no ``://`` has an empty host and
 path, fits no rule and gets the default verdict; every input row gives one
-output row, repeated rows and null ids included; empty rules leave everything at
-the default; a rule listed both ways blocks.
+output row, repeated rows and null ids included; an empty table gives an empty
+result; empty rules leave everything at the default; a rule listed both ways
+blocks; other columns are never read.
 """
 
 from __future__ import annotations
@@ -75,10 +76,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     keyed = rules.select(_short(F.col("rule_digest")).alias("short"), "rule_digest", "rule", "rule_verdict")
     if n_rules <= MAX_BROADCAST_RULES:
         keyed = F.broadcast(keyed)
-    # The digest check stands in the join, so a page without any match keeps its rows.
     # Few rules share a key; a frequent expression is on the pages' side, which a join can split.
-    matched = expanded.join(keyed, (expanded.short == keyed.short) & (expanded.digest == keyed.rule_digest), "left")
-    longest = F.max_by(F.struct("rule", "rule_verdict"), F.when(F.col("rule").isNotNull(), F.struct(F.length("rule"), "rule")))
+    matched = expanded.join(keyed, "short", "left")
+    confirmed = F.col("digest") == F.col("rule_digest")
+    longest = F.max_by(F.when(confirmed, F.struct("rule", "rule_verdict")), F.when(confirmed, F.struct(F.length("rule"), "rule")))
     return (
         matched.groupBy("row", "page_id", "host", "path").agg(longest.alias("hit"))
         .select("page_id", "host", "path", "hit.rule", F.coalesce("hit.rule_verdict", F.lit(default)).alias("verdict"))
