@@ -84,11 +84,11 @@ def _held_out(doc_id: str) -> Column:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's probability of being toxic, learnt from four fifths of the labels."""
+    """Every document's probability of being toxic, learnt from four fifths of the labels, and its worst sentences."""
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
     model = toxicity.train(docs, labels.where(~_held_out("doc_id")).select("doc_id", F.col("toxic").alias("label")))
     return toxicity.score(docs, model).select(
-        "doc_id", _held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "doc_id", _held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "offending",
     )
 
 

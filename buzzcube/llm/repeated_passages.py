@@ -30,6 +30,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from buzzcube.config import new_run_dir
 from buzzcube.llm.shared_keys import group_bounds, shared_entries
@@ -276,7 +277,8 @@ def remove_repeats(docs: DataFrame, crowded: int = CROWDED, text_col: str = "tex
     texts, found = find_repeats(docs, crowded)
     repeats = found.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("begin", "strings")).alias("found"))
     rest = [docs[c] for c in docs.columns if c not in ("doc_id", text_col)]
-    others = docs.select(F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID)).alias("own_id"), F.struct(F.lit(True).alias("present"), *rest).alias("others"))
+    rest = rest or [F.lit(True).alias("none")]
+    others = docs.select(F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID)).alias("own_id"), F.struct(*rest).alias("others"))
     # The small columns meet first, so that texts are shuffled as they were before.
     side = others.dropDuplicates(["own_id"]).join(repeats, F.col("own_id") == F.col("id"), "left").select("own_id", "found", "others")
 
@@ -290,7 +292,10 @@ def remove_repeats(docs: DataFrame, crowded: int = CROWDED, text_col: str = "tex
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans", "others"])
 
     joined = texts.join(side, texts.doc_id == side.own_id).select("doc_id", "text", "found", "others")
-    kinds = f"doc_id long, kept binary, n_bytes long, n_removed long, n_spans long, others {side.schema['others'].dataType.simpleString()}"
+    kinds = T.StructType().add("doc_id", "long").add("kept", "binary")
+    for count in ("n_bytes", "n_removed", "n_spans"):
+        kinds = kinds.add(count, "long")
+    kinds = kinds.add("others", side.schema["others"].dataType)
     return joined.mapInArrow(cut, kinds).withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
@@ -300,8 +305,10 @@ def _cut(part: Slice, doc_ids: pa.Array, found: pa.Array, whole_characters: bool
     origin = np.repeat(part.offsets[:-1], counts) + runs.field(0).to_numpy().astype(np.int64)
     strings = runs.field(1).to_numpy()
     change = np.zeros(len(part.data) + 1, np.int32)
+    upto = np.repeat(part.offsets[1:], counts) - WIDTH
     for k in range(RUN):
-        starts = origin[strings >> k & 1 == 1] + k
+        # A string can only lie outside when texts of different lengths share an id.
+        starts = origin[(strings >> k & 1 == 1) & (origin + k <= upto)] + k
         np.add.at(change, starts, 1)
         np.add.at(change, starts + WIDTH, -1)
     gone = np.cumsum(change[:-1]) > 0

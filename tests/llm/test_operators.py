@@ -296,3 +296,68 @@ def test_quality_classifier_learns_from_the_whole_table(spark):
     pages = spark.createDataFrame([(i, "the cat " * 20 + f"{word} " * 8, None, None) for i, word in enumerate(["gloop", "fizz"])], table.schema)
     scored = {r.doc_id: r.text_score for r in quality_classifier.score(pages, model).collect()}
     assert scored[0] < 0.5 < scored[1]
+
+
+def test_chunks_with_one_hash_keep_their_own_ids(docs, texts, monkeypatch):
+    """Even a hash that confuses every second chunk gives each chunk its own ids."""
+    from buzzcube.llm import encoding
+    from buzzcube.llm.texts import Slice
+
+    monkeypatch.setattr(encoding, "span_hashes", lambda data, starts, ends: data[starts].astype(np.uint64) % np.uint64(5))
+    spelt = encoding.ChunkEncoder(lambda new: (np.array([ord(c) for t in new for c in t], np.uint32), np.array([len(t) for t in new])))
+    parts = []
+    for group in (["one two three", "", "two one"], ["three  one", "seven two eleven one"]):
+        cells = [t.encode() for t in group]
+        parts.append(Slice(np.frombuffer(b"".join(cells), np.uint8), np.concatenate([[0], np.cumsum([len(c) for c in cells])])))
+    found = ["".join(map(chr, ids[a:b])) for ids, bounds in spelt.encode(parts) for a, b in zip(bounds, bounds[1:])]
+    assert found == ["one two three", "", "two one", "three  one", "seven two eleven one"]
+
+
+def test_words_of_a_pattern_that_hashes_confuse(spark):
+    """A word of 1,024 letters in the Thue-Morse pattern and its complement, made up for this test."""
+    import tiktoken
+
+    word = "".join("ab"[bin(k).count("1") % 2] for k in range(1024))
+    pair = [f"x {word} y", f"x {word.translate(str.maketrans('ab', 'ba'))} y"]
+    table = spark.createDataFrame(list(enumerate(pair)), "doc_id long, text string").coalesce(1)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    assert [bytes(r.decoded).decode() for r in byte_bpe.decode(byte_bpe.encode(table, path), path).orderBy("doc_id").collect()] == pair
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    packed = [bytes(r.ids) for r in packing.pack(table, path).orderBy("doc_id").collect()]
+    from tokenizers import Tokenizer
+    assert [np.frombuffer(p, "<u4").tolist()[:-1] for p in packed] == [Tokenizer.from_file(path).encode(t).ids for t in pair]
+    assert near_duplicates.near_duplicates(table).select("component_id").distinct().count() == 2
+
+
+def test_pipeline_from_start_to_end(spark, tmp_path):
+    """Made-up documents: copies, near copies, a shared passage, junk, equal rows and columns with awkward names."""
+    rng = random.Random(4)
+    salad = lambda n: [f"{rng.choice('bcdfglmnprst')}{rng.choice('aeiou')}{rng.choice('bdlmnrst')}{rng.choice('aeiou')}" for _ in range(n)]
+    base, passage = salad(200), " ".join(salad(60))
+    near = list(base)
+    near[100] = "other"
+    texts = {1: " ".join(base), 2: "  ".join(base), 3: " ".join(near), 4: " ".join(salad(90)) + " " + passage, 5: " ".join(salad(90)) + " " + passage + " end",
+             6: "too short", 7: None, 8: " ".join(salad(150))}
+    rows = [(i, t, "en", 1, 2, "x", True, "y") for i, t in texts.items()]
+    rows += [rows[-1], (None, " ".join(salad(120)), None, None, None, None, None, None)]
+    schema = "doc_id long, text string, lang string, `my col` int, `a-b` int, text_sha256 string, present boolean, copy string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/documents.parquet")
+    docs, kept = spark.read.parquet(f"{tmp_path}/documents.parquet"), []
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        stage(spark, docs, "").write.parquet(f"{tmp_path}/{number}")
+        docs = spark.read.parquet(f"{tmp_path}/{number}")
+        assert docs.columns == [f.name for f in spark.createDataFrame([], schema).schema]
+        kept.append(sorted((r.doc_id or 0) for r in docs.collect()))
+    assert kept == [[0, 1, 2, 3, 4, 5, 8, 8], [0, 1, 3, 4, 5, 8], [0, 1, 4, 5, 8], [0, 1, 4, 5, 8]]
+    cut = {r.doc_id: r.text for r in docs.collect()}
+    assert passage in cut[4] and passage not in cut[5] and cut[8] == texts[8]
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert {r.doc_id for r in packed.collect()} == {None, 1, 4, 5, 8}
+
+
+def test_passages_when_texts_share_an_id(spark):
+    """Texts of different lengths under one id, made up for this test, end without a crash."""
+    passage = "a passage that several of the documents have, word for word, from here to there"
+    rows = [(1, passage), (2, "x" * 500 + passage), (2, "short"), (2, passage)]
+    found = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r.n_bytes for r in found.collect()) == sorted(len(t) for _, t in rows)
