@@ -18,9 +18,10 @@ WORK_DIR_CONF = "spark.buzzcube.workDir"
 # distinct (lang, category, term) rows; beyond it matching uses a shuffle join.
 MAX_BROADCAST_TERMS = 200_000
 
-# Per-language term maps are looked up key by key inside a task; above this many
-# terms in one language the token join (a hash join) is faster and is used instead.
-MAX_MAP_TERMS_PER_LANGUAGE = 512
+# A language's terms form one map up to this many.  More are dealt by hash onto
+# maps of about TERMS_PER_SHELF terms, because a map is searched key by key.
+MAX_SINGLE_MAP_TERMS = 512
+TERMS_PER_SHELF = 4
 
 # Small dimension tables (language names, language lists) are broadcast only
 # below this many rows.

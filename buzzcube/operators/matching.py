@@ -6,12 +6,13 @@ Each post carries ``hits``: one category name per mention, in text order.
 
 Two physical strategies give identical results:
 
-* **map lookup** (small term tables): the term table is folded into one
-  ``term -> categories`` map per language, broadcast, and attached to each
-  delivery by a broadcast hash join on ``lang``.  Hits are computed inside the
-  scan stage, before the de-duplication shuffle, so post text never crosses
-  that shuffle.
-* **token join** (large term tables): posts are de-duplicated first, their
+* **index lookup** (up to the broadcast bound): each language's terms are dealt
+  by their hash onto shelves, small ``term -> categories`` maps.  This index is
+  broadcast and attached to each delivery by a broadcast hash join on ``lang``; a
+  token is looked up on its own shelf only, however many terms there are.  Hits
+  are computed inside the scan stage, before the de-duplication shuffle, so post
+  text never crosses that shuffle.
+* **token join** (larger term tables): posts are de-duplicated first, their
   tokens exploded and hash-joined to the terms on ``(lang, term)``, and the
   hits gathered back per post.  The term side is broadcast only while it is
   under the broadcast bound; above it the join shuffles.
@@ -103,7 +104,7 @@ class Lexicon:
 
     @property
     def uses_map_lookup(self) -> bool:
-        return self.broadcastable and self.max_terms_per_language <= config.MAX_MAP_TERMS_PER_LANGUAGE
+        return self.broadcastable
 
     def languages(self) -> DataFrame:
         """The distinct languages of the table, broadcast when their count allows."""
@@ -117,12 +118,10 @@ class Lexicon:
         return F.broadcast(t) if self.broadcastable else t
 
     def language_maps(self) -> DataFrame:
-        """One row per language: ``term_map`` (term -> categories in label order) and
-        ``lang_id``, its number (see ``language_number``)."""
+        """One row per language: ``term_map``, the index of its terms with their categories
+        in label order, and ``lang_id``, its number (see ``language_number``)."""
         t = self.terms.groupBy("lang", "term").agg(F.collect_set("category").alias("categories"))
-        maps = t.groupBy("lang").agg(
-            F.map_from_entries(F.collect_list(F.struct("term", sort_categories(F.col("categories"))))).alias("term_map")
-        )
+        maps = shelved(t.withColumn("categories", sort_categories(F.col("categories"))), "term", "categories")
         maps = maps.withColumn("lang_id", language_number("lang"))
         return F.broadcast(maps) if self.broadcastable else maps
 
@@ -131,23 +130,49 @@ class Lexicon:
         return self.languages().withColumn("lang_id", language_number("lang"))
 
 
-def map_hits(toks: Column, term_map: Column) -> Column:
-    """One category per mention, in token order, from a per-language term map.
+def shelved(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """An index per language, ``lang, term_map``, of rows with unique (lang, key).
+
+    The index is an array of small maps.  A key lies in the one that its hash
+    names (see ``shelf``); a language with few keys has a single map.
+    """
+    counted = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    shelves = F.when(F.col("n") > config.MAX_SINGLE_MAP_TERMS, F.ceil(F.col("n") / config.TERMS_PER_SHELF)).otherwise(1)
+    sized = counted.select("lang", shelves.cast("int").alias("shelves"))
+    entry = F.struct(F.col(key).alias("key"), F.col(value).alias("value"))
+    dealt = rows.join(sized, "lang").groupBy("lang", F.pmod(F.xxhash64(key), F.col("shelves")).cast("int").alias("shelf")).agg(
+        F.collect_list(entry).alias("entries")
+    )
+    places = sized.select("lang", F.explode(F.sequence(F.lit(0), F.col("shelves") - 1)).alias("shelf"))
+    filled = places.join(dealt, ["lang", "shelf"], "left").groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("shelf", "entries"))).alias("filled"))
+    nothing = F.array().cast(dealt.schema["entries"].dataType)
+    return filled.select("lang", F.transform("filled", lambda s: F.map_from_entries(F.coalesce(s["entries"], nothing))).alias("term_map"))
+
 
-    Most posts mention nothing, so a compiled hash-set test
-    (``arrays_overlap`` of the tokens and the map's terms) runs first; the
-    per-token lambdas, which Spark interprets, run only for posts that share
-    at least one token with their language's terms.
+def shelf(term_map: Column, key: Column) -> Column:
+    """The small map of an index that holds ``key``, if any does."""
+    return F.get(term_map, F.pmod(F.xxhash64(key), F.size(term_map)).cast("int"))
+
+
+def look_up(toks: Column, term_map: Column, found: Column) -> Column:
+    """``found``, evaluated only for posts that may hold a key of the index; else an empty array.
+
+    Most posts mention nothing.  For a single small map, a compiled hash-set test
+    of all tokens runs before the per-token lambdas, which Spark interprets.
     """
-    found = F.filter(toks, lambda t: F.map_contains_key(term_map, t))
-    hits = F.flatten(F.transform(found, lambda t: term_map[t]))
-    return F.when(F.arrays_overlap(toks, F.map_keys(term_map)), hits).otherwise(_no_strings())
+    shares = F.arrays_overlap(toks, F.map_keys(F.get(term_map, F.lit(0))))
+    return F.when(F.size(term_map) > 1, found).when(shares, found).otherwise(F.array().cast("array<string>"))
+
+
+def map_hits(toks: Column, term_map: Column) -> Column:
+    """One category per mention, in token order, from a language's index of terms."""
+    found = F.filter(toks, lambda t: F.map_contains_key(shelf(term_map, t), t))
+    return look_up(toks, term_map, F.flatten(F.transform(found, lambda t: shelf(term_map, t)[t])))
 
 
 def matched_terms(toks: Column, term_map: Column) -> Column:
-    """The tokens that equal a term of the map, in text order, repeats kept."""
-    found = F.filter(toks, lambda t: F.map_contains_key(term_map, t))
-    return F.when(F.arrays_overlap(toks, F.map_keys(term_map)), found).otherwise(_no_strings())
+    """The tokens that equal a term of the index, in text order, repeats kept."""
+    return look_up(toks, term_map, F.filter(toks, lambda t: F.map_contains_key(shelf(term_map, t), t)))
 
 
 def matched_posts(
@@ -171,12 +196,12 @@ def matched_posts(
     the ``extra`` columns, ``text`` when ``keep_text``, ``terms`` (the
     matching tokens) when ``keep_terms``, and one column per entry of
     ``token_columns``: ``f(tokens, term_map)`` evaluated on each delivery in
-    the scan stage (map lookup only), so small per-post token lists cross
+    the scan stage (index lookup only), so small per-post token lists cross
     the de-duplication shuffle instead of the text.
     """
     token_columns = dict(token_columns or {})
     if token_columns and not lexicon.uses_map_lookup:
-        raise ValueError("token_columns need the map lookup; use the post text for large term tables")
+        raise ValueError("token_columns need the index lookup; use the post text for large term tables")
     extra_cols = [F.col(c) if isinstance(c, str) else c for c in extra]
     offset_col = F.col(utc_offset) if isinstance(utc_offset, str) else utc_offset
     order_cols = [arrival] + ([tiebreak] if tiebreak else [])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from buzzcube.functions.text import tokens
-from buzzcube.operators.matching import Lexicon
+from buzzcube.operators.matching import Lexicon, shelf
 
 # Characters stripped from the end of a token when looking for near misses.
 TRAILING_PUNCTUATION = ",.!?:;"
@@ -69,7 +69,7 @@ def near_miss_candidates(toks, term_map):
     # A compiled test on the whole (lower-cased) text first: rows without any
     # such character skip the interpreted per-token lambda.
     any_suspicious = F.array_join(toks, " ").rlike(r"[^\x00-\x7F]|[\t\r\n#" + marks + "]")
-    found = F.filter(toks, lambda t: ~F.map_contains_key(term_map, t) & t.rlike(suspicious))
+    found = F.filter(toks, lambda t: ~F.map_contains_key(shelf(term_map, t), t) & t.rlike(suspicious))
     return F.when(any_suspicious, found).otherwise(F.array().cast("array<string>"))
 
 

@@ -3,7 +3,7 @@
 Plain SQL can then count mentions, e.g.
 ``SELECT status_id, mention_counts(text, lang) FROM posts``.
 The function looks the post's language up in a view of per-language term
-maps; Spark turns that lookup into a broadcast hash join (the view is
+indexes; Spark turns that lookup into a broadcast hash join (the view is
 size-checked and broadcast-hinted), so calling it over a large table never
 shuffles the posts.
 """
@@ -18,12 +18,14 @@ LEXICON_VIEW = "buzzcube_lexicon_maps"
 
 _FUNCTIONS = [
     f"""CREATE OR REPLACE TEMPORARY FUNCTION buzzcube_term_map(lng STRING)
-        RETURNS MAP<STRING, ARRAY<STRING>>
+        RETURNS ARRAY<MAP<STRING, ARRAY<STRING>>>
         RETURN (SELECT m.term_map FROM {LEXICON_VIEW} m WHERE m.lang = lng)""",
-    """CREATE OR REPLACE TEMPORARY FUNCTION buzzcube_hits(toks ARRAY<STRING>, tm MAP<STRING, ARRAY<STRING>>)
+    """CREATE OR REPLACE TEMPORARY FUNCTION buzzcube_hits(toks ARRAY<STRING>, tm ARRAY<MAP<STRING, ARRAY<STRING>>>)
         RETURNS ARRAY<STRING>
-        RETURN CASE WHEN arrays_overlap(toks, map_keys(tm))
-                    THEN flatten(transform(filter(toks, t -> map_contains_key(tm, t)), t -> tm[t]))
+        RETURN CASE WHEN size(tm) > 1 OR arrays_overlap(toks, map_keys(get(tm, 0)))
+                    THEN flatten(transform(
+                        filter(toks, t -> map_contains_key(get(tm, CAST(pmod(xxhash64(t), size(tm)) AS INT)), t)),
+                        t -> get(tm, CAST(pmod(xxhash64(t), size(tm)) AS INT))[t]))
                     ELSE array() END""",
     """CREATE OR REPLACE TEMPORARY FUNCTION buzzcube_counts(h ARRAY<STRING>)
         RETURNS MAP<STRING, INT>
@@ -54,8 +56,7 @@ def register_mention_counts(spark: SparkSession, lexicon: Lexicon) -> None:
     """Register ``mention_counts(text, lang)`` (and its helpers) in this session.
 
     Null text, or a language without terms, gives an empty map; categories
-    without a mention are absent.  Any term table works; a call takes longer the
-    more terms the post's language has.
+    without a mention are absent.  Any term table works.
     """
     lexicon.language_maps().createOrReplaceTempView(LEXICON_VIEW)
     for statement in _FUNCTIONS:

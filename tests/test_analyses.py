@@ -30,7 +30,7 @@ def _tokens(text):
 @pytest.mark.parametrize("map_lookup", [True, False])
 def test_near_miss_tokens_brute_force(spark, sf001, map_lookup, monkeypatch):
     if not map_lookup:
-        monkeypatch.setattr(config, "MAX_MAP_TERMS_PER_LANGUAGE", 0)
+        monkeypatch.setattr(config, "MAX_BROADCAST_TERMS", 0)
     posts, terms = _first_posts(spark, sf001)
     misses, post_sets = Counter(), defaultdict(set)
     for p in posts:
@@ -92,10 +92,25 @@ def test_lexicon_audit_flags(spark, terms):
     assert not got[("ru", "чай")].has_non_letter and not got[("ru", "чай")].not_lowercase
 
 
-def test_sql_function_refuses_oversized_term_tables(spark, terms, monkeypatch):
-    from buzzcube.operators.matching import Lexicon
-    from buzzcube.plans.sql_function import register_mention_counts
-
-    monkeypatch.setattr(config, "MAX_BROADCAST_TERMS", 3)
-    with pytest.raises(ValueError):
-        register_mention_counts(spark, Lexicon.of(terms))
+def test_large_term_tables_give_the_same_counts_everywhere(spark, sf001, monkeypatch):
+    """600 and 20,000 made-up terms more in one language change no count, in posts, in SQL or by token join."""
+    from buzzcube.operators.cube import mention_cube
+    from buzzcube.operators.matching import Lexicon, matched_posts
+    from buzzcube.plans.sql_function import LEXICON_VIEW, MENTION_COUNTS_PER_POST, register_mention_counts
+    from tests.helpers import bag, plan_text
+
+    statuses, terms = tables.statuses(spark, sf001), tables.topic_terms(spark, sf001)
+    statuses.createOrReplaceTempView("posts_to_count")
+    plain = bag(mention_cube(matched_posts(statuses, Lexicon.of(terms))).collect())
+    for n in (600, 20_000):
+        more = spark.range(n).selectExpr("'en' AS lang", "'tea' AS category", "concat('zz-', id) AS term")
+        lexicon = Lexicon.of(terms.union(more))
+        cube = mention_cube(matched_posts(statuses, lexicon))
+        assert bag(cube.collect()) == plain
+        plan = plan_text(cube)
+        assert plan.count("ReadSchema: struct<status_id") == 1  # the posts are scanned once
+        assert not any("text#" in line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning"))
+        register_mention_counts(spark, lexicon)
+        counted = spark.sql(MENTION_COUNTS_PER_POST.format(statuses="posts_to_count", lexicon=LEXICON_VIEW))
+        total = counted.selectExpr("aggregate(map_values(mentions), 0, (a, b) -> a + b) AS n").groupBy().sum("n").first()[0]
+        assert total == sum(r[-1] * times for r, times in plain.items() if r[1] is not None)

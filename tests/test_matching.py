@@ -51,7 +51,7 @@ def _cube_rows(df):
 @pytest.mark.parametrize("map_lookup", [True, False])
 def test_cube_cells(spark, statuses, terms, map_lookup, monkeypatch):
     if not map_lookup:
-        monkeypatch.setattr(config, "MAX_MAP_TERMS_PER_LANGUAGE", 0)
+        monkeypatch.setattr(config, "MAX_BROADCAST_TERMS", 0)
     lex = Lexicon.of(terms)
     assert lex.uses_map_lookup == map_lookup
     cube = mention_cube(matched_posts(statuses, lex))
@@ -106,7 +106,7 @@ def test_first_delivery_decides_month(spark, statuses, terms):
 @pytest.mark.parametrize("map_lookup", [True, False])
 def test_matching_tokens_kept_in_text_order(spark, statuses, terms, map_lookup, monkeypatch):
     if not map_lookup:
-        monkeypatch.setattr(config, "MAX_MAP_TERMS_PER_LANGUAGE", 0)
+        monkeypatch.setattr(config, "MAX_BROADCAST_TERMS", 0)
     posts = matched_posts(statuses, Lexicon.of(terms), keep_terms=True)
     got = {r.status_id: r.terms for r in posts.select("status_id", "terms").collect()}
     assert got[1] == ["coffee", "coffee", "tea"]
