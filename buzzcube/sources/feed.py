@@ -82,6 +82,18 @@ def quarantine(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select("line_id", "file_name", "received_ts", "reason")
 
 
+def deletion_notices(classified: DataFrame) -> DataFrame:
+    """One row per status that deletion notices name: ``status_id, notices, first_notice_ts``.
+
+    A notice without an integer ``delete.status.id`` names no status.
+    """
+    named = F.from_json("line", "delete struct<status: struct<id: bigint>>")["delete"]["status"]["id"]
+    notices = classified.where(F.col("reason") == "delete").select(named.alias("status_id"), "received_ts")
+    return notices.where(F.col("status_id").isNotNull()).groupBy("status_id").agg(
+        F.count(F.lit(1)).alias("notices"), F.min("received_ts").alias("first_notice_ts")
+    )
+
+
 def status_rows(classified: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The status lines as typed rows with the columns ``keep``, one per line (repeats not yet removed).
 

@@ -8,6 +8,7 @@ count files and of the two published reports.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -17,6 +18,8 @@ from pyspark.sql import types as T
 from buzzcube.functions.text import integer_text
 from buzzcube.schemas import CUBE, CUBE_CSV
 
+# Folder of a published cube's rows.
+CUBE_ROWS = "rows"
 # Header of a monthly count file.
 CUBE_CSV_HEADER = ["col", "lang", "utc_offset", "hour", "count"]
 
@@ -24,7 +27,7 @@ CUBE_CSV_HEADER = ["col", "lang", "utc_offset", "hour", "count"]
 LANGUAGE_REPORT_HEADER = ["lang", "drink_type", "count", "num", "percentage"]
 HOUR_REPORT_HEADER = ["drink_type", "true_hour", "percentage"]
 
-# A publication of a cube; without a month it holds all months.
+# A publication of monthly tables; without a month it holds all months.
 _MARK = "number long, publication string, month string"
 
 
@@ -47,17 +50,24 @@ def read_cube(spark: SparkSession, path: str) -> DataFrame:
 
 
 def publish_cube(cube: DataFrame, path: str, month: str | None = None) -> None:
-    """Store a cube, or its rows of one ``month``, as the newest publication under ``path``.
+    """Store a cube, or its rows of one ``month``, as the newest publication under ``path``."""
+    publish({CUBE_ROWS: cube.select(*[f.name for f in CUBE.fields])}, path, [month])
 
-    The rows go to a new folder and one small mark is written last.  Readers only
-    use marked folders, so a stopped run changes nothing and a rerun replaces the
-    month whole, also when no rows are left for it.
+
+def publish(tables: dict[str, DataFrame], path: str, months: Sequence[str | None] = (None,)) -> None:
+    """Store tables with a column ``month`` together as the newest publication of ``months``.
+
+    The rows go to new folders and one small file of marks is written last.  Readers
+    only use marked folders, so a stopped run changes nothing and a rerun replaces
+    the months whole, also when no rows are left for them.
     """
-    spark = cube.sparkSession
+    spark = next(iter(tables.values())).sparkSession
     name = uuid.uuid4().hex
-    write_cube(cube, f"{path}/rows/publication={name}")
+    for folder, rows in tables.items():
+        write_table(rows, f"{path}/{folder}/publication={name}", ["month"])
     number = 1 + max((mark.number for mark in _marks(spark, path)), default=0)
-    spark.createDataFrame([(number, name, month)], _MARK).coalesce(1).write.mode("append").parquet(f"{path}/marks")
+    marks = [(number, name, month) for month in months]
+    spark.createDataFrame(marks, _MARK).coalesce(1).write.mode("append").parquet(f"{path}/marks")
 
 
 def _marks(spark: SparkSession, path: str) -> list[Row]:
@@ -72,19 +82,31 @@ def _marks(spark: SparkSession, path: str) -> list[Row]:
 
 
 def read_published_cube(spark: SparkSession, path: str) -> DataFrame:
-    """The newest publication of every month; only its folders are read."""
+    """The newest publication of every month of a cube."""
+    return read_published(spark, path, CUBE_ROWS, CUBE)
+
+
+def read_published(spark: SparkSession, path: str, table: str, schema: T.StructType) -> DataFrame:
+    """The newest publication of every month of a table; only its folders are read."""
     whole, months = None, {}
     for mark in _marks(spark, path):
         if mark.month is None:
             whole, months = mark.publication, {}
         else:
             months[mark.month] = mark.publication
-    rows = spark.read.schema(T.StructType([*CUBE.fields, T.StructField("publication", T.StringType())])).parquet(f"{path}/rows")
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("publication", T.StringType())])).parquet(f"{path}/{table}")
     month, publication = F.col("month"), F.col("publication")
     current = (publication == F.lit(whole)) & ~F.coalesce(month.isin(list(months)), F.lit(False))
     for name, newest in months.items():
         current = current | ((publication == F.lit(newest)) & (month == F.lit(name)))
-    return rows.where(current).select(*[f.name for f in CUBE.fields])
+    return rows.where(current).select(*[f.name for f in schema.fields])
+
+
+def read_all_published(spark: SparkSession, path: str, table: str, schema: T.StructType) -> DataFrame:
+    """The rows of every publication of a table that grows and is never replaced."""
+    names = {mark.publication for mark in _marks(spark, path)}
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("publication", T.StringType())])).parquet(f"{path}/{table}")
+    return rows.where(F.col("publication").isin(list(names))).select(*[f.name for f in schema.fields])
 
 
 def cube_csv_rows(cube: DataFrame, keep: list[str] | None = None) -> DataFrame:
