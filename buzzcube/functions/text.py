@@ -57,8 +57,9 @@ def utc_month(ts: Column | str) -> Column:
 
 
 def utc_month_of_millis(millis: Column | str) -> Column:
-    """``yyyy-MM`` in UTC of epoch milliseconds."""
-    day = F.floor(_col(millis) / F.lit(86_400_000)).cast("int")
+    """``yyyy-MM`` in UTC of epoch milliseconds; far outside the calendar, some other text."""
+    day = F.floor(_col(millis) / F.lit(86_400_000))
+    day = F.greatest(F.lit(-100_000_000), F.least(F.lit(100_000_000), day)).cast("int")
     return F.substring(F.date_from_unix_date(day).cast("string"), 1, 7)
 
 

@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzcube import config
-from buzzcube.functions.text import local_hour, local_weekday, posted_at, utc_hour
-from buzzcube.operators import authors, cube as cubes, insights, quality, reports
+from buzzcube.functions.text import local_hour, local_weekday, posted_at, tokens, utc_hour, utc_month
+from buzzcube.operators import authors, cube as cubes, insights, people, quality, reports, trends, vocabulary
 from buzzcube.operators import terms as term_ops
 from buzzcube.operators.matching import Lexicon, eligible_posts, labels, matched_posts, mention_counts
 from buzzcube.operators.posts import first_deliveries, known_offset
 from buzzcube.operators.posts import project_posts as project_delivery_fields
-from buzzcube.plans import jobs
+from buzzcube.plans import deletions, jobs
 from buzzcube.plans.sql_function import LEXICON_VIEW, MENTION_COUNTS_PER_POST, register_mention_counts
 from buzzcube.sources import feed, sinks, tables
 from buzzcube.sources.terms import lexicon_audit as audit_terms
@@ -127,6 +127,18 @@ def line_mention_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_cube(spark, f"{root}/cube")
 
 
+def apply_deletion_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the feed's posts and counts, then withdraw every post that a deletion notice names."""
+    root = config.new_run_dir(spark, "deletions")
+    lex = _lexicon(spark, data_dir)
+    classified = feed.classify_lines(tables.status_lines(spark, data_dir))
+    deletions.land(spark, classified, lex, f"{root}/store")
+    sinks.write_table(feed.deletion_notices(classified), f"{root}/notices")
+    notices = spark.read.parquet(f"{root}/notices")
+    deletions.withdraw(spark, notices, lex, f"{root}/store")
+    return deletions.account(spark, notices, f"{root}/store")
+
+
 # ---------------------------------------------------------------- per-post operators
 
 def filter_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,6 +229,28 @@ def top_terms(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     return term_ops.top_terms(posts, k)
 
 
+def suggest_terms(spark: SparkSession, data_dir: str, k: int = 20, min_score: float = 3.84) -> DataFrame:
+    """Words outside the term table that turn up far more often in posts mentioning a category than elsewhere."""
+    lex, statuses = _lexicon(spark, data_dir), tables.statuses(spark, data_dir)
+    if lex.uses_map_lookup:
+        posts = matched_posts(statuses, lex, token_columns={"words": vocabulary.other_words})
+    else:
+        posts = matched_posts(statuses, lex, keep_text=True, keep_terms=True)
+        words = F.array_except(F.coalesce(tokens("text"), F.array().cast("array<string>")), F.concat("terms", F.array(F.lit(""))))
+        posts = posts.withColumn("words", F.concat(F.array(F.lit("")), words))
+    return vocabulary.suggest_terms(posts, k, min_score)
+
+
+def phrase_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mentions of terms of several words, which single-token matching never finds."""
+    lex = _lexicon(spark, data_dir)
+    listed = vocabulary.phrases(lex.terms)
+    index = vocabulary.phrase_index(listed)
+    statuses = tables.statuses(spark, data_dir).join(F.broadcast(index) if lex.broadcastable else index, "lang", "left")
+    found = vocabulary.found_phrases("text", "phrase_map").alias("found")
+    return vocabulary.phrase_mentions(matched_posts(statuses, lex, [found]), listed)
+
+
 # ---------------------------------------------------------------- cubes
 
 def monthly_mention_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -425,3 +459,32 @@ def top_authors_by_mentions(spark: SparkSession, data_dir: str, k: int = TOP_K)
 
 def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     return authors.approx_distinct_authors(_posts(spark, data_dir, extra=[F.col("user.id").alias("user_id")]))
+
+
+# ---------------------------------------------------------------- people and trends
+
+def _posts_with_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _posts(spark, data_dir, extra=[F.col("user.id").alias("user_id")])
+
+
+def favourite_category_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's favourite categories, counting people instead of mentions."""
+    return people.favourite_category_by_language(_posts_with_authors(spark, data_dir))
+
+
+def author_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the people who start talking about a category come back to it in later months."""
+    return people.author_return_rate(_posts_with_authors(spark, data_dir).withColumn("month", utc_month("ingest_ts")))
+
+
+def author_posting_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each author's posts bunch together in time, to tell automated accounts from people."""
+    return people.author_posting_bursts(first_deliveries(tables.statuses(spark, data_dir), [F.col("user.id").alias("user_id"), "timestamp_ms"]))
+
+
+def category_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a category is talked about far more than in the four weeks before."""
+    lex = _lexicon(spark, data_dir)
+    categories = sorted(r.category for r in lex.terms.select("category").distinct().collect())
+    posts = matched_posts(tables.statuses(spark, data_dir), lex, [trends.posting_day("timestamp_ms").alias("day")])
+    return trends.category_spike_days(posts, categories)

@@ -154,6 +154,8 @@ def read_stream_cube(spark: SparkSession, out_dir: str) -> DataFrame:
     """The cube so far: committed per-batch deltas summed per cell (empty before any batch)."""
     try:
         deltas = spark.read.schema(CUBE).parquet(f"{out_dir}/deltas")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], CUBE)
     return deltas.groupBy(*CUBE_KEYS).agg(F.sum("count").cast("bigint").alias("count"))

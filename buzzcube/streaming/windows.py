@@ -3,7 +3,7 @@
 Event time is the posting time (``timestamp_ms``).  A watermark trails the
 latest posting time seen by the lateness allowance; an hourly window is
 emitted once the watermark passes its end, and rows whose posting time is
-already behind the watermark are dropped.  Rows without a posting time
+already behind the watermark are dropped.  Rows without a plausible posting time
 cannot be placed in a window and are left out.
 
 Two chained window aggregations do the work.  The first groups deliveries by
@@ -27,13 +27,19 @@ from buzzcube.streaming.cube_stream import use_rocksdb_state
 
 DEFAULT_LATENESS = "2 hours"
 WINDOW = "1 hour"
+#: How far a posting time may lie after the arrival, for clocks that differ.
+MAX_AHEAD_MS = 3_600_000
 
 
 def hourly_mentions(statuses_stream: DataFrame, lexicon: Lexicon, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Streaming DataFrame of (window_start, window_end, category, mentions), append mode."""
-    posted = statuses_stream.where(F.col("timestamp_ms").isNotNull()).select(
-        "status_id", "ingest_ts", "lang", "text", F.timestamp_millis("timestamp_ms").alias("event_time")
-    )
+    # A posting time from the future would push the watermark ahead and drop all later
+    # rows; one from before the epoch, or too large for a timestamp, is no time either.
+    latest = F.unix_millis("ingest_ts") + F.lit(MAX_AHEAD_MS)
+    plausible = F.when(F.col("timestamp_ms").between(F.lit(0), latest), F.col("timestamp_ms"))
+    posted = statuses_stream.select(
+        "status_id", "ingest_ts", "lang", "text", F.timestamp_millis(plausible).alias("event_time")
+    ).where(F.col("event_time").isNotNull())
     matched = posted.withWatermark("event_time", lateness).join(lexicon.language_maps(), "lang").select(
         "status_id", "ingest_ts", "event_time", map_hits(tokens("text"), F.col("term_map")).alias("hits")
     )
