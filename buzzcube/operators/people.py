@@ -52,6 +52,71 @@ def author_return_rate(posts: DataFrame) -> DataFrame:
     )
 
 
+def term_affinity(posts: DataFrame) -> DataFrame:
+    """Per language and pair of terms: the authors who use either, both, and how much more often than by chance.
+
+    ``posts`` carries ``lang``, ``terms`` and ``user_id``.  An author's terms are one
+    short set, so the pairs of an author are at most those of the term table.
+    """
+    used = posts.where(F.col("user_id").isNotNull()).select("lang", "user_id", F.explode(F.array_distinct("terms")).alias("term"))
+    per_author = used.groupBy("lang", "user_id").agg(F.array_sort(F.collect_set("term")).alias("terms"))
+    # A term next to nothing counts its authors, nothing next to nothing those of the language.
+    nothing = F.lit(None).cast("string")
+    with_later = lambda a, k: F.transform(F.slice("terms", k + 2, F.size("terms")), lambda b: F.struct(a.alias("term_a"), b.alias("term_b")))
+    single = F.transform(F.concat("terms", F.array(nothing)), lambda a: F.struct(a.alias("term_a"), nothing.alias("term_b")))
+    rows = per_author.select("lang", F.inline(F.concat(F.flatten(F.transform("terms", with_later)), single)))
+    counted = rows.groupBy("lang", "term_a", "term_b").agg(F.count(F.lit(1)).alias("n"))
+    alone = counted.where("term_b IS NULL AND term_a IS NOT NULL").select("lang", "term_a", "n")
+    total = counted.where("term_a IS NULL").select("lang", F.col("n").alias("lang_authors"))
+    pairs = counted.where("term_b IS NOT NULL").withColumnRenamed("n", "authors_both")
+    met = pairs.join(alone.toDF("lang", "term_a", "authors_a"), ["lang", "term_a"]).join(alone.toDF("lang", "term_b", "authors_b"), ["lang", "term_b"]).join(total, "lang")
+    lift = F.col("authors_both").cast("double") * F.col("lang_authors") / (F.col("authors_a").cast("double") * F.col("authors_b"))
+    return met.select("lang", "term_a", "term_b", "authors_a", "authors_b", "authors_both", "lang_authors", lift.alias("lift"))
+
+
+def language_category_confidence(posts: DataFrame) -> DataFrame:
+    """Per language and category: its share of the volume, with the margin of error that its authors give it.
+
+    ``posts`` carries ``lang``, ``hits``, ``user_id`` and ``status_id``.  Authors are the
+    units, because their posts depend on each other; a post without one is its own.
+    The squared deviations of all units follow from sums of squares and products.
+    """
+    # Ids of posts and of authors may be equal numbers, so the kind is part of the unit.
+    rows = posts.select("lang", F.coalesce("user_id", "status_id").alias("unit"), F.col("user_id").isNull().alias("single"), F.explode_outer("hits").alias("category"))
+    cells = rows.groupBy("lang", "unit", "single", "category").agg(F.count(F.lit(1)).alias("y"))
+    units = cells.groupBy("lang", "unit", "single").agg(F.sum("y").alias("x"), F.collect_list(F.struct("category", "y")).alias("found"))
+    none = F.struct(F.lit(None).cast("string").alias("category"), F.lit(0).cast("long").alias("y"))
+    # One more row without a category stands for the unit itself.
+    found = F.concat(F.filter("found", lambda f: f["category"].isNotNull()), F.array(none))
+    x, y = F.col("x").cast("double"), F.col("y").cast("double")
+    sums = units.select("lang", "x", F.inline(found)).groupBy("lang", "category").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"), F.sum(x * x).alias("sxx"), F.sum(x * y).alias("sxy"), F.sum(y * y).alias("syy"))
+    whole = sums.where("category IS NULL").select("lang", F.col("n").alias("authors"), F.col("sx").alias("volume"), F.col("sxx").alias("all_sxx"))
+    p, n = F.col("sy") / F.col("volume"), F.col("authors")
+    squares = F.greatest(F.lit(0.0), F.col("syy") - 2 * p * F.col("sxy") + p * p * F.col("all_sxx"))
+    error = F.when(n > 1, F.sqrt(n / F.nullif(n - 1, F.lit(0)) * squares) / F.col("volume"))
+    rated = sums.where("category IS NOT NULL").join(whole, "lang").withColumns({"percentage": p, "standard_error": error})
+    return rated.select("lang", "category", "percentage", "authors", "standard_error", (1.96 * F.col("standard_error")).alias("margin"))
+
+
+def reshares_by_category(posts: DataFrame, reshares: DataFrame) -> DataFrame:
+    """Per language and category: how far its posts are reshared; the null category has those without a mention.
+
+    ``posts`` carries ``status_id``, ``lang`` and ``hits``; ``reshares`` has one
+    ``retweet_count`` a status.  Medians come from counts of equal numbers, not from
+    sorted posts.
+    """
+    counted = posts.select("status_id", "lang", F.array_distinct("hits").alias("hits")).join(reshares.select("status_id", "retweet_count"), "status_id")
+    cells = counted.select("lang", F.explode_outer("hits").alias("category"), "retweet_count").groupBy("lang", "category", "retweet_count").agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy("lang", "category")
+    upto = F.sum("n").over(group.orderBy("retweet_count"))
+    ranked = cells.withColumns({"upto": upto, "all": F.sum("n").over(group)})
+    least = lambda percent: F.min(F.when(F.col("upto") * 100 >= F.col("all") * percent, F.col("retweet_count")))
+    total = F.sum(F.col("retweet_count").cast("long") * F.col("n"))
+    return ranked.groupBy("lang", "category").agg(
+        F.sum("n").alias("posts"), (total / F.sum("n")).alias("mean_reshares"), least(50).alias("median_reshares"), least(90).alias("p90_reshares"))
+
+
 def author_posting_bursts(posts: DataFrame, gap: int = BURST_GAP_MS) -> DataFrame:
     """Per author: posts, bursts, the most posts of a burst and the longest time a burst lasts.
 

@@ -5,6 +5,8 @@ the whole job on Spark and returns a DataFrame.  Jobs whose purpose is to
 store something (cubes, landed posts, quarantine tables, CSV reports) write
 into a fresh folder under the session's shared work folder and return what
 they stored, read back.
+
+Reports of counts take a stored ``cube`` as well; without one they count all posts.
 """
 
 from __future__ import annotations
@@ -44,7 +46,10 @@ def _posts(spark: SparkSession, data_dir: str, profile: str = "full", extra=(),
     return matched_posts(tables.statuses(spark, data_dir), _lexicon(spark, data_dir, profile), extra, keep_text)
 
 
-def _cube(spark: SparkSession, data_dir: str, profile: str = "full") -> DataFrame:
+def _cube(spark: SparkSession, data_dir: str, profile: str = "full", cube: DataFrame | None = None) -> DataFrame:
+    """The given stored cube, or one counted from all landed posts."""
+    if cube is not None:
+        return cube
     return cubes.mention_cube(_posts(spark, data_dir, profile))
 
 
@@ -103,7 +108,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_status_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse raw lines: quarantine non-status lines, land one row per status id."""
     root = config.new_run_dir(spark, "line_ingest")
-    classified = feed.classify_lines(tables.status_lines(spark, data_dir))
+    classified = feed.store_classified(tables.status_lines(spark, data_dir), f"{root}/classified")
     sinks.write_table(feed.quarantine(classified), f"{root}/quarantine")
     landed = feed.first_status_lines(feed.status_rows(classified)).select(*feed.POST_COLUMNS)
     sinks.write_table(landed, f"{root}/landed")
@@ -117,7 +122,7 @@ def quarantine_status_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_mention_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw feed lines to the monthly cube (month of the first line's arrival)."""
     root = config.new_run_dir(spark, "line_cube")
-    classified = feed.classify_lines(tables.status_lines(spark, data_dir))
+    classified = feed.store_classified(tables.status_lines(spark, data_dir), f"{root}/classified")
     sinks.write_table(feed.quarantine(classified), f"{root}/quarantine")
     posts = matched_posts(
         feed.status_rows(classified), _lexicon(spark, data_dir),
@@ -131,7 +136,7 @@ def apply_deletion_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feed's posts and counts, then withdraw every post that a deletion notice names."""
     root = config.new_run_dir(spark, "deletions")
     lex = _lexicon(spark, data_dir)
-    classified = feed.classify_lines(tables.status_lines(spark, data_dir))
+    classified = feed.store_classified(tables.status_lines(spark, data_dir), f"{root}/classified")
     deletions.land(spark, classified, lex, f"{root}/store")
     sinks.write_table(feed.deletion_notices(classified), f"{root}/notices")
     notices = spark.read.parquet(f"{root}/notices")
@@ -325,25 +330,25 @@ _LANG_COLUMNS = ["lang", "category", "count", "num", "percentage"]
 _HOUR_COLUMNS = ["category", "local_hour", "percentage"]
 
 
-def language_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_category_report(spark: SparkSession, data_dir: str, cube: DataFrame | None = None) -> DataFrame:
     """Flagship: per language and category, mentions ÷ the language's volume."""
-    report = reports.language_category_report(_cube(spark, data_dir))
+    report = reports.language_category_report(_cube(spark, data_dir, cube=cube))
     return _report_csv(spark, report, "language_report", _LANG_COLUMNS, sinks.LANGUAGE_REPORT_HEADER)
 
 
-def published_language_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    report = reports.language_category_report(_cube(spark, data_dir, "published"))
+def published_language_category_report(spark: SparkSession, data_dir: str, cube: DataFrame | None = None) -> DataFrame:
+    report = reports.language_category_report(_cube(spark, data_dir, "published", cube))
     stored = _report_csv(spark, report, "published_language_report", _LANG_COLUMNS, sinks.LANGUAGE_REPORT_HEADER)
     return stored.withColumnRenamed("category", "drink_type")
 
 
-def hourly_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    report = reports.hourly_category_report(_cube(spark, data_dir))
+def hourly_category_report(spark: SparkSession, data_dir: str, cube: DataFrame | None = None) -> DataFrame:
+    report = reports.hourly_category_report(_cube(spark, data_dir, cube=cube))
     return _report_csv(spark, report, "hour_report", _HOUR_COLUMNS, sinks.HOUR_REPORT_HEADER)
 
 
-def language_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.language_rate_report(_cube(spark, data_dir))
+def language_rate_report(spark: SparkSession, data_dir: str, cube: DataFrame | None = None) -> DataFrame:
+    return reports.language_rate_report(_cube(spark, data_dir, cube=cube))
 
 
 def archive_language_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,49 +361,49 @@ def archive_hourly_category_report(spark: SparkSession, data_dir: str) -> DataFr
     return _report_csv(spark, report, "archive_hour_report", _HOUR_COLUMNS, sinks.HOUR_REPORT_HEADER)
 
 
-def combined_language_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def combined_language_category_report(spark: SparkSession, data_dir: str, cube: DataFrame | None = None) -> DataFrame:
     """The language report over archived months plus freshly counted months."""
-    merged = cubes.merge_cubes(_archived(spark, data_dir), _cube(spark, data_dir))
+    merged = cubes.merge_cubes(_archived(spark, data_dir), _cube(spark, data_dir, cube=cube))
     return reports.language_category_report(merged)
 
 
-def named_language_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    report = reports.language_category_report(_cube(spark, data_dir))
+def named_language_report(spark: SparkSession, data_dir: str, cube: DataFrame | None = None) -> DataFrame:
+    report = reports.language_category_report(_cube(spark, data_dir, cube=cube))
     named = insights.name_languages(report, tables.language_names(spark, data_dir))
     return named.select("lang", "display_name", "category", "count", "num", "percentage", "position")
 
 
-def overall_mention_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.overall_rate(_cube(spark, data_dir))
+def overall_mention_rate(spark: SparkSession, data_dir: str, cube: DataFrame | None = None) -> DataFrame:
+    return reports.overall_rate(_cube(spark, data_dir, cube=cube))
 
 
-def mentions_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.mentions_by_category(_cube(spark, data_dir))
+def mentions_by_category(spark: SparkSession, data_dir: str, cube: DataFrame | None = None) -> DataFrame:
+    return reports.mentions_by_category(_cube(spark, data_dir, cube=cube))
 
 
-def volume_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.volume_by_language(_cube(spark, data_dir))
+def volume_by_language(spark: SparkSession, data_dir: str, cube: DataFrame | None = None) -> DataFrame:
+    return reports.volume_by_language(_cube(spark, data_dir, cube=cube))
 
 
-def mentions_by_local_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.mentions_by_local_hour(_cube(spark, data_dir))
+def mentions_by_local_hour(spark: SparkSession, data_dir: str, cube: DataFrame | None = None) -> DataFrame:
+    return reports.mentions_by_local_hour(_cube(spark, data_dir, cube=cube))
 
 
-def volume_by_local_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.volume_by_local_hour(_cube(spark, data_dir))
+def volume_by_local_hour(spark: SparkSession, data_dir: str, cube: DataFrame | None = None) -> DataFrame:
+    return reports.volume_by_local_hour(_cube(spark, data_dir, cube=cube))
 
 
-def known_offset_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.known_offset_totals(_cube(spark, data_dir))
+def known_offset_totals(spark: SparkSession, data_dir: str, cube: DataFrame | None = None) -> DataFrame:
+    return reports.known_offset_totals(_cube(spark, data_dir, cube=cube))
 
 
-def monthly_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_category_trend(_cube(spark, data_dir))
+def monthly_category_trend(spark: SparkSession, data_dir: str, cube: DataFrame | None = None) -> DataFrame:
+    return reports.monthly_category_trend(_cube(spark, data_dir, cube=cube))
 
 
-def monthly_language_category_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_language_category_rate(spark: SparkSession, data_dir: str, cube: DataFrame | None = None) -> DataFrame:
     """Each language's category mix month by month."""
-    return reports.monthly_language_category_rate(_cube(spark, data_dir))
+    return reports.monthly_language_category_rate(_cube(spark, data_dir, cube=cube))
 
 
 def weekday_category_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -407,28 +412,28 @@ def weekday_category_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.weekday_category_rate(_posts(spark, data_dir, extra=[weekday]))
 
 
-def language_hourly_category_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.language_hourly_category_rate(_cube(spark, data_dir))
+def language_hourly_category_rate(spark: SparkSession, data_dir: str, cube: DataFrame | None = None) -> DataFrame:
+    return reports.language_hourly_category_rate(_cube(spark, data_dir, cube=cube))
 
 
-def offset_category_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.offset_category_rate(_cube(spark, data_dir))
+def offset_category_rate(spark: SparkSession, data_dir: str, cube: DataFrame | None = None) -> DataFrame:
+    return reports.offset_category_rate(_cube(spark, data_dir, cube=cube))
 
 
-def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.category_share(_cube(spark, data_dir), tables.topic_terms(spark, data_dir))
+def category_share(spark: SparkSession, data_dir: str, cube: DataFrame | None = None) -> DataFrame:
+    return insights.category_share(_cube(spark, data_dir, cube=cube), tables.topic_terms(spark, data_dir))
 
 
-def rank_languages(spark: SparkSession, data_dir: str, k: int = RANK_K) -> DataFrame:
-    return insights.rank_languages(reports.language_category_report(_cube(spark, data_dir)), k)
+def rank_languages(spark: SparkSession, data_dir: str, k: int = RANK_K, cube: DataFrame | None = None) -> DataFrame:
+    return insights.rank_languages(reports.language_category_report(_cube(spark, data_dir, cube=cube)), k)
 
 
-def compare_categories(spark: SparkSession, data_dir: str, a: str = "coffee", b: str = "tea") -> DataFrame:
-    return insights.compare_categories(_cube(spark, data_dir), a, b)
+def compare_categories(spark: SparkSession, data_dir: str, a: str = "coffee", b: str = "tea", cube: DataFrame | None = None) -> DataFrame:
+    return insights.compare_categories(_cube(spark, data_dir, cube=cube), a, b)
 
 
-def daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.daily_profile(reports.hourly_category_report(_cube(spark, data_dir)))
+def daily_profile(spark: SparkSession, data_dir: str, cube: DataFrame | None = None) -> DataFrame:
+    return insights.daily_profile(reports.hourly_category_report(_cube(spark, data_dir, cube=cube)))
 
 
 # ---------------------------------------------------------------- authors and posts
@@ -488,3 +493,19 @@ def category_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
     categories = sorted(r.category for r in lex.terms.select("category").distinct().collect())
     posts = matched_posts(tables.statuses(spark, data_dir), lex, [trends.posting_day("timestamp_ms").alias("day")])
     return trends.category_spike_days(posts, categories)
+
+
+def term_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which terms the same people talk about, more than chance would have it."""
+    author = F.col("user.id").alias("user_id")
+    return people.term_affinity(matched_posts(tables.statuses(spark, data_dir), _lexicon(spark, data_dir), [author], keep_terms=True))
+
+
+def language_category_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The margin of error of each rate of the language report, with authors as the units."""
+    return people.language_category_confidence(_posts_with_authors(spark, data_dir))
+
+
+def reshares_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far posts about each category are reshared, next to posts that mention none."""
+    return people.reshares_by_category(_posts(spark, data_dir), quality.deduplicate_statuses(tables.statuses(spark, data_dir)))

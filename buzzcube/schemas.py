@@ -52,6 +52,7 @@ STATUS_LINE_JSON = T.StructType([
         T.StructField("id", T.LongType()),
         T.StructField("utc_offset", T.StringType()),
     ])),
+    T.StructField("delete", T.StructType([T.StructField("status", T.StructType([T.StructField("id", T.LongType())]))])),
 ])
 
 # Earlier monthly count rows, every field as text.

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from buzzcube.functions.text import integer_text, is_blank
 from buzzcube.operators.posts import first_rows
 from buzzcube.schemas import STATUS_LINE_JSON
+from buzzcube.sources.sinks import write_table
 
 REASONS = ("empty", "malformed", "delete", "limit", "no_id")
 
@@ -77,6 +78,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("parsed", parsed).withColumn("reason", reason)
 
 
+def store_classified(lines: DataFrame, path: str) -> DataFrame:
+    """Classify lines once, and store them by outcome for all steps that follow; the raw text is left behind."""
+    classified = classify_lines(lines).select("line_id", "file_name", "received_ts", "parsed", "reason")
+    write_table(classified, path, ["reason"])
+    return lines.sparkSession.read.schema(classified.schema).parquet(path)
+
+
 def quarantine(classified: DataFrame) -> DataFrame:
     """Every line that is not a status line, with its reason."""
     return classified.where(F.col("reason").isNotNull()).select("line_id", "file_name", "received_ts", "reason")
@@ -87,7 +95,7 @@ def deletion_notices(classified: DataFrame) -> DataFrame:
 
     A notice without an integer ``delete.status.id`` names no status.
     """
-    named = F.from_json("line", "delete struct<status: struct<id: bigint>>")["delete"]["status"]["id"]
+    named = F.col("parsed.delete.status.id")
     notices = classified.where(F.col("reason") == "delete").select(named.alias("status_id"), "received_ts")
     return notices.where(F.col("status_id").isNotNull()).groupBy("status_id").agg(
         F.count(F.lit(1)).alias("notices"), F.min("received_ts").alias("first_notice_ts")

@@ -66,6 +66,57 @@ def test_return_rate(spark, folder, posts):
     assert _approx(queries.author_return_rate(spark, folder).collect()) == _approx(expected)
 
 
+def test_term_affinity(spark, folder, posts):
+    used = defaultdict(set)
+    for r, words, _ in posts[0]:
+        if r.id is not None:
+            used[r.lang, r.id].update(w for w in words if w in posts[1][r.lang])
+    single, both, everyone = Counter(), Counter(), Counter()
+    for (lang, _), own in used.items():
+        everyone[lang] += bool(own)
+        single.update((lang, a) for a in own)
+        both.update((lang, a, b) for a in own for b in own if a < b)
+    expected = {(lang, a, b, single[lang, a], single[lang, b], n, everyone[lang], n * everyone[lang] / (single[lang, a] * single[lang, b])) for (lang, a, b), n in both.items()}
+    assert _approx(queries.term_affinity(spark, folder).collect()) == _approx(expected)
+
+
+def test_confidence(spark, folder, posts):
+    units = defaultdict(lambda: defaultdict(Counter))
+    for r, _, hits in posts[0]:
+        units[r.lang][r.id if r.id is not None else ("post", r.status_id)].update(hits or [None])
+    expected = {}
+    for lang, own in units.items():
+        volume, n = sum(c.total() for c in own.values()), len(own)
+        for category in {c for y in own.values() for c in y if c is not None}:
+            p = sum(y[category] for y in own.values()) / volume
+            squares = sum((y[category] - p * y.total()) ** 2 for y in own.values())
+            error = math.sqrt(n / (n - 1) * squares) / volume if n > 1 else None
+            expected[lang, category] = (p, n, error, error and 1.96 * error)
+    found = {(r.lang, r.category): tuple(r)[2:] for r in queries.language_category_confidence(spark, folder).collect()}
+    assert found.keys() == expected.keys()
+    assert all(a == b if b is None else math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-9) for k in found for a, b in zip(found[k], expected[k]))
+
+
+def test_reshares(spark, folder, posts):
+    latest = {}
+    for r in tables.statuses(spark, folder).select("status_id", "ingest_ts", "retweet_count").collect():
+        latest[r.status_id] = max(latest.get(r.status_id, (r.ingest_ts, 0)), (r.ingest_ts, r.retweet_count))
+    groups = defaultdict(list)
+    for r, _, hits in posts[0]:
+        for c in set(hits) or [None]:
+            groups[r.lang, c].append(latest[r.status_id][1])
+    least = lambda own, percent: sorted(own)[-(-len(own) * percent // 100) - 1]
+    expected = {(*k, len(v), sum(v) / len(v), least(v, 50), least(v, 90)) for k, v in groups.items()}
+    assert _approx(queries.reshares_by_category(spark, folder).collect()) == _approx(expected)
+
+
+def test_reports_from_a_stored_cube(spark, folder):
+    """A report gives the same rows from stored counts, and then reads no posts."""
+    stored = queries.monthly_mention_cube(spark, folder)
+    for report in (queries.language_rate_report, queries.monthly_category_trend, queries.daily_profile):
+        assert bag(report(spark, folder).collect()) == bag(report(spark, "nowhere", cube=stored).collect())
+
+
 def _bursts(times, gap):
     times, found = sorted(times), []
     for k, t in enumerate(times):
