@@ -18,7 +18,7 @@ import pyarrow as pa
 from buzzcube.llm.texts import WHITE, Slice, span_hashes, with_ids
 
 #: Distinct chunks a worker remembers before it starts anew.
-MEMORY_CHUNKS = 500_000
+MEMORY_CHUNKS = 300_000
 #: Slices whose new chunks are encoded together.
 GROUP_SLICES = 4
 
@@ -87,7 +87,9 @@ def _distinct(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[n
     _, example, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
     sizes, model = ends - starts, example[which]
     shift = np.where(sizes == sizes[model], starts[model] - starts, 0)
-    other = data != data[np.arange(len(data)) + np.repeat(shift, sizes)]
+    at = np.repeat(shift, sizes)
+    at += np.arange(len(data))
+    other = data != data[at]
     odd = sizes != sizes[model]
     if other.any():
         odd |= np.logical_or.reduceat(other, starts)

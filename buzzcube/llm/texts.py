@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 #: Spans above this many bytes are hashed one by one, because the fast hash has known collisions among long texts.
 LONG_SPAN = 64
 #: Stands for a null id where ids are compared, so that null counts as the smallest.
