@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from buzzcube import config
 from buzzcube.functions.text import local_hour, local_weekday, posted_at, tokens, utc_hour, utc_month
-from buzzcube.operators import authors, cube as cubes, insights, people, quality, reports, trends, vocabulary
+from buzzcube.operators import authors, cube as cubes, insights, offsets, people, quality, reports, trends, vocabulary
 from buzzcube.operators import terms as term_ops
 from buzzcube.operators.matching import Lexicon, eligible_posts, labels, matched_posts, mention_counts
 from buzzcube.operators.posts import first_deliveries, known_offset
@@ -482,6 +482,19 @@ def author_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.author_return_rate(_posts_with_authors(spark, data_dir).withColumn("month", utc_month("ingest_ts")))
 
 
+def infer_author_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated UTC offsets of all authors; also writes the hourly report with them where none is stated."""
+    root = config.new_run_dir(spark, "author_offsets")
+    author = F.col("user.id").alias("user_id")
+    posts = first_deliveries(tables.statuses(spark, data_dir), [author, F.col("user.utc_offset").alias("utc_offset"), "timestamp_ms"])
+    sinks.write_table(offsets.author_hours(posts), f"{root}/hours")
+    sinks.write_table(offsets.estimate_offsets(spark.read.parquet(f"{root}/hours")), f"{root}/estimates")
+    estimates = spark.read.parquet(f"{root}/estimates")
+    report = reports.hourly_category_report(offsets.fill_offsets(_posts_with_authors(spark, data_dir), estimates))
+    sinks.write_report_csv(report, f"{root}/hour_report", _HOUR_COLUMNS, sinks.HOUR_REPORT_HEADER)
+    return estimates
+
+
 def author_posting_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each author's posts bunch together in time, to tell automated accounts from people."""
     return people.author_posting_bursts(first_deliveries(tables.statuses(spark, data_dir), [F.col("user.id").alias("user_id"), "timestamp_ms"]))
