@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from buzzcube.llm import (
@@ -247,7 +248,11 @@ def test_shared_lines(docs, texts, empty, odd):
     assert line_dedup.drop_shared_lines(empty).count() == 0 and line_dedup.drop_shared_lines(odd).count() == 3
 
 
-def test_exact_copies(docs, texts, empty, odd):
+@pytest.mark.parametrize("collide", [False, True])
+def test_exact_copies(docs, texts, empty, odd, collide, monkeypatch):
+    if collide:
+        # Keys that many different texts share.
+        monkeypatch.setattr(exact_dedup, "text_key", lambda text: F.xxhash64(F.length(text) % 7))
     same = defaultdict(list)
     for i, text in texts.items():
         same[re.sub(r"[\x20\x09-\x0D]+", " ", text or "")].append(i)
