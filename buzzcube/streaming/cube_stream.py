@@ -94,19 +94,21 @@ def new_statuses(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
     A new status has the batch's own time as its first and last batch time.  Times
     may run backwards after a clock change; only a batch that repeats an earlier
     one's exact time could take that one's statuses for new.  So each batch stores
-    its new statuses under its time, and leaves out those an earlier batch stored
-    there.  The batch itself is read once, so it updates the state once.
+    the ids of its new statuses under its time, and leaves out those an earlier batch
+    stored there.  The batch itself is read once, so it updates the state once.
     """
     spark, folder = batch.sparkSession, f"{out_dir}/first_seen"
     new = batch.where(F.col("first_batch") == F.col("last_batch"))
     new = new.select("status_id", "p.*", F.unix_micros("first_batch").alias("at"))
-    new.write.mode("overwrite").partitionBy("at").parquet(f"{folder}/batch_id={batch_id}")
+    new.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
     stored = spark.read.schema(new.schema).parquet(f"{folder}/batch_id={batch_id}")
     time = stored.select("at").first()
     if time is None:
         return stored.drop("at")
-    same_time = spark.read.schema("status_id bigint, batch_id bigint, at bigint").option("basePath", folder)
-    earlier = same_time.parquet(f"{folder}/batch_id=*/at={time[0]}").where(F.col("batch_id") < batch_id)
+    # Only the batches of this very time are listed and read, and only their ids.
+    same_time = f"{out_dir}/batch_times/at={time[0]}"
+    stored.select("status_id").write.mode("overwrite").parquet(f"{same_time}/batch_id={batch_id}")
+    earlier = spark.read.schema("status_id bigint, batch_id bigint").parquet(same_time).where(F.col("batch_id") < batch_id)
     return stored.drop("at").join(earlier, "status_id", "left_anti")
 
 

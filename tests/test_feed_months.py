@@ -34,3 +34,14 @@ def test_files_become_month_folders_and_reports(spark, terms, tmp_path):
         ("language", "en", None, "tea", 2, 4, 0.5), ("language", "en", None, "coffee", 1, 4, 0.25), ("language", "es", None, "tea", 1, 1, 1.0),
         ("hour", None, 0, "tea", 2, 4, 0.5), ("hour", None, 0, "coffee", 1, 4, 0.25),
     ])
+
+
+def test_different_lines_for_a_status_in_one_file(spark, terms, tmp_path):
+    """Made-up lines: the smallest line by code points counts, whatever the order; equal lines count once."""
+    lines = [_line(1, "tea tea"), _line(1, "coffee"), _line(1, "tea"), _line(2, "tea"), _line(2, "tea"), _line(3, "soda")]
+    (tmp_path / "2015-04-a").write_text("\n".join(lines), encoding="utf-8")
+    (tmp_path / "2015-04-b").write_text("\n".join([_line(1, "beer"), _line(3, "beer"), _line(4, "beer")]), encoding="utf-8")
+    counts = str(tmp_path / "counts")
+    feed_months.count_feed_month(spark, f"{tmp_path}/2015-04-*", Lexicon.of(terms), counts, "2015-04")
+    found = {(r.category, r["count"]) for r in feed_months.read_counts(spark, counts).collect()}
+    assert found == {("coffee", 1), ("tea", 1), ("soft drink", 1), ("alcohol", 1)}
