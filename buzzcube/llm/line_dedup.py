@@ -1,11 +1,12 @@
 """Removing lines that many documents share, with levelled runs of line hashes.
 
 Documents are taken in batches from the largest id to the smallest.  A run holds
-the line hashes that a batch was the first to show, sorted, each with the
-document that keeps the line.  A new batch is anti-joined with all runs; what is
-left is new and becomes a run of its own at the lowest level.  When a level has
-:data:`FAN_OUT` runs, they are compacted into one run of the next level, so the
-number of runs to join grows with the logarithm of the number of batches.
+the line hashes of one batch, sorted, with the number of documents that hold each.
+A new batch is merged with all runs by an anti-join that marks known lines instead of
+losing them: a line that no run has gets its keeper, the largest id of the batch that
+holds it; of a known line only the count is added.  When a level has :data:`FAN_OUT` runs, they are compacted into one run of the
+next level, so the number of runs to join grows with the logarithm of the number of
+batches.  In the end the runs tell which lines are shared, and which document keeps them.
 
 Defined cases: a null or empty text is one empty line; a line's key is the line
 without ASCII white space at both ends and with A-Z lower-cased; a document that
@@ -18,7 +19,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzcube.config import new_run_dir
@@ -39,9 +40,12 @@ def line_hash(key: Column) -> Column:
 
 
 class LineRuns:
-    """Sorted runs of ``line, keeper`` in the shared folder, grouped in levels."""
+    """Sorted runs of ``line, first, keeper, docs`` in the shared folder, grouped in levels.
 
-    def __init__(self, spark, folder: str, fan_out: int = FAN_OUT):
+    ``first`` marks the one entry of a line that names its keeper.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, fan_out: int = FAN_OUT):
         self.spark, self.folder, self.fan_out = spark, folder, fan_out
         self.levels: list[list[str]] = [[]]
         self.written = 0
@@ -54,19 +58,29 @@ class LineRuns:
             self.levels.append([])
         self.levels[level].append(path)
 
-    def rows(self) -> DataFrame | None:
-        """Every known line with the document that keeps it."""
-        paths = [path for level in self.levels for path in level]
-        return self.spark.read.parquet(*paths) if paths else None
+    def _merged(self, paths: list[str]) -> DataFrame:
+        """One entry for each line of some runs."""
+        return self.spark.read.parquet(*paths).groupBy("line").agg(
+            F.max("first").alias("first"), F.max("keeper").alias("keeper"), F.sum("docs").alias("docs"))
+
+    def _paths(self) -> list[str]:
+        return [path for level in self.levels for path in level]
+
+    def rows(self) -> DataFrame:
+        """Every known line with the document that keeps it and the number of documents that hold it."""
+        return self._merged(self._paths()).select("line", "keeper", "docs")
 
     def add(self, batch: DataFrame) -> None:
-        """Add the lines of ``batch`` (columns ``line, keeper``) that no run has yet."""
-        known = self.rows()
-        self._write(batch if known is None else batch.join(known, "line", "left_anti"), 0)
+        """Add the lines of ``batch``: ``line, keeper, docs``, of documents before all that the runs have seen."""
+        known = F.lit(False)
+        if self._paths():
+            firsts = self.spark.read.parquet(*self._paths()).where("first").select("line", F.lit(True).alias("known"))
+            batch, known = batch.join(firsts, "line", "left"), F.col("known").isNotNull()
+        self._write(batch.select("line", (~known).alias("first"), F.when(~known, F.col("keeper")).alias("keeper"), "docs"), 0)
         level = 0
         while len(self.levels[level]) >= self.fan_out:
             runs, self.levels[level] = self.levels[level], []
-            self._write(self.spark.read.parquet(*runs), level + 1)
+            self._write(self._merged(runs), level + 1)
             level += 1
 
 
@@ -86,20 +100,19 @@ def drop_shared_lines(
     keys.withColumn("line", line_hash(F.col("line"))).write.parquet(f"{folder}/lines")
     held = spark.read.parquet(f"{folder}/lines")
 
-    # A document counts once for a line: repeats go inside each task, then over all.
-    holders = held.select("line", "doc_id").distinct()
-    holders.groupBy("line").count().where(F.col("count") >= min_docs).select("line").write.parquet(f"{folder}/shared")
-    shared = held.join(spark.read.parquet(f"{folder}/shared"), "line", "left_semi")
-
     runs = LineRuns(spark, folder)
     for low, high in _descending_ranges(held, batches):
         inside = reduce(Column.__and__, [F.col("doc_id") >= low] * (low is not None) + [F.col("doc_id") < high] * (high is not None), F.lit(True))
         if low is None:
             inside = F.coalesce(inside, F.lit(True))
-        runs.add(shared.where(inside).groupBy("line").agg(F.max("doc_id").alias("keeper")))
+        # A document counts once for a line: repeats go inside each task, then over all.
+        holders = held.where(inside).select("line", "doc_id").distinct()
+        runs.add(holders.groupBy("line").agg(F.max("doc_id").alias("keeper"), F.count("*").alias("docs")))
+    runs.rows().where(F.col("docs") >= min_docs).select("line", "keeper").write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared")
 
     dropped = (
-        shared.join(runs.rows(), "line").where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
+        held.join(shared, "line").where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
         .groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
         .agg(F.array_sort(F.collect_set("at")).alias("dropped"))
     )
