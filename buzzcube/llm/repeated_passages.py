@@ -7,14 +7,14 @@ document with a smaller id.
    Neighbouring strings mostly share one, so a text has few runs of anchors.
    Only runs whose anchor occurs in several documents go on.
 2. Their bytes are sent by anchor, which brings equal strings together.  An
-   anchor with very many runs is sent string by string instead, which spreads it;
-   such strings are matched by hash and then by their bytes.
-3. There the other suffixes are sorted deep-shallow: a sort by their first 16 bytes
-   orders them to a shallow depth, and blind tries tell apart the groups that are still equal.
+   anchor with very many runs is sent string by string instead, which spreads it.
+3. There all suffixes are sorted deep-shallow: a multikey quicksort orders them by
+   their first 16 bytes, and blind tries tell apart the groups that are still equal.
    A trie looks only at the bytes where its members branch.  Suffixes that end
    in the same leaf are equal, and the smallest id in the leaf keeps the string.
 
-Runs that repeat inside one task are settled there and sent once.
+Whole runs are sorted first, and their strings only where runs differ.  Runs that
+repeat inside one task are settled there and sent once.
 
 Defined cases: a null text counts as empty; strings never cross documents; a
 null id counts as the smallest; a repeated row (same id, same text) never
@@ -40,8 +40,8 @@ WIDTH = 50
 PIECE = 16
 #: Strings in a run, at most: as many as can share one anchor in ordinary text.
 RUN = WIDTH - PIECE + 1
-#: Bytes that cover a full run, in whole 64-bit words.
-CONTEXT = -(-(RUN + WIDTH - 1) // 8) * 8
+#: Bytes that cover a full run and, in the last one, its number of strings; in whole 64-bit words.
+CONTEXT = -(-(RUN + WIDTH) // 8) * 8
 #: Runs of one anchor above which its strings are sent one by one.
 CROWDED = 20_000
 #: Suffixes sorted at once.
@@ -86,31 +86,55 @@ def _anchors(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return owner, anchors, begins - part.offsets[owner]
 
 
+def multikey_quicksort(suffixes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of rows by their first ``depth`` words, and which places in it begin a group of equal ones.
+
+    Each segment is split around the word of its middle row into smaller, equal and
+    greater.  The equal part goes on with the next word.  One pass splits all segments.
+    """
+    order = np.arange(len(suffixes))
+    begins = np.zeros(len(suffixes), bool)
+    begins[:1] = True
+    places, sizes, level = order.copy(), np.array([len(suffixes)]), np.zeros(1, np.int64)
+    while len(places):
+        segment = np.repeat(np.arange(len(sizes)), sizes)
+        rows = order[places]
+        words = suffixes[rows, level[segment]].astype(np.uint64)
+        pivot = words[np.cumsum(sizes) - sizes + sizes // 2][segment]
+        side = (words >= pivot).astype(np.int8) + (words > pivot)
+        parts = np.bincount(3 * segment + side, minlength=3 * len(sizes))
+        starts = np.cumsum(parts) - parts
+        for k in range(3):
+            # Rows of one side keep their order, so those of a segment fill its part in turn.
+            own = parts[k::3]
+            order[places[np.arange(own.sum()) + np.repeat(starts[k::3] - np.cumsum(own) + own, own)]] = rows[side == k]
+        begins[places[starts[parts > 0]]] = True
+        level = np.repeat(level, 3)
+        level[1::3] += 1
+        open_parts = (parts > 1) & (level < depth)
+        places, sizes, level = places[np.repeat(open_parts, parts)], parts[open_parts], level[open_parts]
+    return order, begins
+
+
 def equal_suffixes(suffixes: np.ndarray, shallow: int = 2) -> np.ndarray:
     """A label for each row of big-endian words, the same for equal rows."""
-    order = np.lexsort(suffixes[:, shallow - 1 :: -1].T)
-    near = suffixes[order, :shallow]
-    same = np.append(False, (near[1:] == near[:-1]).all(axis=1))
-    label = np.empty(len(suffixes), np.int64)
-    label[order] = order  # its own, until a trie finds an equal one
-    group = np.cumsum(~same)
-    crowd = same.copy()
-    crowd[:-1] |= same[1:]
-    rest, group = order[crowd], group[crowd]
+    order, begins = multikey_quicksort(suffixes, shallow)
+    label = np.arange(len(suffixes))  # its own, until a trie finds an equal one
+    crowd = ~begins
+    crowd[:-1] |= ~begins[1:]
+    rest, group = order[crowd], np.cumsum(begins)[crowd]
     while len(rest):
         # One trie node for each group: its first member is the path, the others branch off or end with it.
         bounds = group_bounds(group)
         leader = np.repeat(rest[bounds[:-1]], np.diff(bounds))
-        differs = suffixes[rest, shallow:] ^ suffixes[leader, shallow:]
-        word = (differs != 0).argmax(axis=1)
-        first = differs[np.arange(len(rest)), word]
+        word, first = _first_difference(suffixes, rest, leader, shallow)
         label[rest[first == 0]] = leader[first == 0]
         branch = first != 0
         rest, group, word, first = rest[branch], group[branch], word[branch], first[branch]
         byte = np.full(len(rest), 7, np.int64)
         for k in range(1, 8):
             byte -= first >= np.uint64(1 << (8 * k))
-        value = suffixes[rest, shallow + word] >> ((7 - byte) * 8).astype(np.uint64) & np.uint64(255)
+        value = suffixes[rest, word].astype(np.uint64) >> ((7 - byte) * 8).astype(np.uint64) & np.uint64(255)
         node = (group << 16) | (word * 8 + byte) << 8 | value.astype(np.int64)
         order = np.argsort(node, kind="stable")
         rest, node = rest[order], node[order]
@@ -118,6 +142,18 @@ def equal_suffixes(suffixes: np.ndarray, shallow: int = 2) -> np.ndarray:
     return label
 
 
+def _first_difference(suffixes: np.ndarray, rows: np.ndarray, others: np.ndarray, word: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each pair of rows, the first word from ``word`` on that differs, and its differing bits (0 if none does)."""
+    where, bits = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.uint64)
+    equal = np.flatnonzero(rows != others)
+    while len(equal) and word < suffixes.shape[1]:
+        differs = (suffixes[rows[equal], word] ^ suffixes[others[equal], word]).astype(np.uint64)
+        found = differs != 0
+        where[equal[found]], bits[equal[found]] = word, differs[found]
+        equal, word = equal[~found], word + 1
+    return where, bits
+
+
 def first_holders(contexts: np.ndarray, sizes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """For each context (a run's bytes) and each of its strings: the smallest document that has the string."""
     owner = np.repeat(np.arange(len(sizes)), sizes)
@@ -125,7 +161,7 @@ def first_holders(contexts: np.ndarray, sizes: np.ndarray, docs: np.ndarray) ->
     padded = np.pad(contexts, ((0, 0), (0, 8)))  # a suffix is read as seven words
     suffixes = np.lib.stride_tricks.sliding_window_view(padded, 56, axis=1)[owner, start]
     suffixes[:, WIDTH:] = 0
-    label = equal_suffixes(suffixes.view(">u8").astype(np.uint64))
+    label = equal_suffixes(suffixes.view(">u8"))
     order = np.argsort(label, kind="stable")
     bounds = group_bounds(label[order])
     holder = np.empty(len(owner), np.int64)
@@ -135,13 +171,9 @@ def first_holders(contexts: np.ndarray, sizes: np.ndarray, docs: np.ndarray) ->
 
 def _settle(contexts: np.ndarray, sizes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Merge equal runs: for each distinct one an index of its smallest document, and each run's distinct one."""
-    columns = contexts.view(np.uint64)
-    hashes = sizes.astype(np.uint64)
-    for k in range(columns.shape[1]):
-        hashes = mix(hashes + columns[:, k])
-    order = np.lexsort((docs, hashes))
-    new = np.append(True, hashes[order][1:] != hashes[order][:-1])
-    new[1:] |= (columns[order[1:]] != columns[order[:-1]]).any(axis=1)
+    label = equal_suffixes(contexts.view(">u8"))
+    order = np.lexsort((docs, label))
+    new = np.append(True, label[order[1:]] != label[order[:-1]])
     which = np.empty(len(order), np.int64)
     which[order] = np.cumsum(new) - 1
     return order[new], which
@@ -251,6 +283,7 @@ def _send_runs(part: Slice, ids: np.ndarray, wanted: pa.Array, buckets: int) ->
     reach = np.arange(CONTEXT)
     contexts = np.pad(part.data, (0, CONTEXT))[begins[:, None] + reach]
     contexts[reach >= (sizes + WIDTH - 1)[:, None]] = 0
+    contexts[:, -1] = sizes
     docs, begins, sizes = ids[owner], (begins - part.offsets[owner]).astype(np.int32), sizes.astype(np.uint8)
 
     distinct, which = _settle(contexts, sizes, docs)

@@ -171,6 +171,15 @@ def test_cutting_passages_keeps_replacement_characters_of_the_source(spark):
     assert found == {1: rows[0][1], 2: "damaged \ufffd text  \ufffd end", 3: "only \ufffd"}
 
 
+@pytest.mark.parametrize("rows, values", [(0, 2), (1, 2), (500, 1), (3000, 2), (3000, 40)])
+def test_multikey_quicksort_orders_by_the_first_words(rows, values):
+    words = np.random.default_rng(2).integers(0, values, (rows, 4)).astype(">u8") << np.uint64(50)
+    order, begins = repeated_passages.multikey_quicksort(words, 2)
+    heads = [tuple(row) for row in words[order, :2].tolist()]
+    assert sorted(order.tolist()) == list(range(rows)) and heads == sorted(heads)
+    assert begins.tolist() == [k == 0 or heads[k] != heads[k - 1] for k in range(rows)]
+
+
 def test_equal_suffixes_have_equal_labels():
     rng = np.random.default_rng(1)
     rows = rng.integers(0, 2, (3000, 7)).astype(np.uint64) << np.uint64(17)
