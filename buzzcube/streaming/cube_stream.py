@@ -11,10 +11,13 @@ Design:
   first batch is the current batch is new, so each post is counted once no
   matter how often or how late it is delivered again.  State lives in the
   RocksDB state store, partitioned by ``status_id``.
-* Each batch's new posts become a cube *delta* written to
-  ``deltas/batch_id=N`` with overwrite, so a batch replayed after a failure
-  rewrites the same files and never double counts.  The cube is the sum of
-  the committed deltas (``read_stream_cube``).
+* Each batch's new posts become a cube *delta*, written to a folder of its
+  own with overwrite, so a batch replayed after a failure rewrites the same
+  files and never double counts.
+* After every hundred batches the cube so far is stored as one *snapshot*.
+  Later deltas go to a new folder, so readers list and read only the newest
+  snapshot and the deltas after it, however long the stream has run
+  (``read_stream_cube``).
 
 Progress (source offsets, state, batch timestamps) is kept in the
 checkpoint folder, so a stopped query resumes where it left off.
@@ -25,12 +28,16 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from buzzcube.functions.text import tokens, utc_hour
-from buzzcube.operators.cube import mention_cube
+from buzzcube.operators.cube import merge_cubes, mention_cube
 from buzzcube.operators.matching import Lexicon, map_hits
-from buzzcube.schemas import CUBE, CUBE_KEYS
+from buzzcube.schemas import CUBE
+
+#: Batches after which the cube so far is stored as a snapshot.
+SNAPSHOT_BATCHES = 100
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -117,8 +124,31 @@ def eligible(new: DataFrame) -> DataFrame:
     return new.where(F.col("lang").isNotNull()).withColumn("hits", F.coalesce("hits", F.array().cast("array<string>")))
 
 
-def _write_delta(cube_delta: DataFrame, out_dir: str, batch_id: int) -> None:
-    cube_delta.write.mode("overwrite").parquet(f"{out_dir}/deltas/batch_id={batch_id}")
+def _read_or_empty(spark: SparkSession, schema: T.StructType | str, path: str) -> DataFrame:
+    """The table at ``path``, without rows where nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _snapshots(spark: SparkSession, out_dir: str) -> list[int]:
+    """The last batch of every finished snapshot."""
+    return [mark.upto for mark in _read_or_empty(spark, "upto bigint", f"{out_dir}/snapshot_marks").collect()]
+
+
+def _cube_since(spark: SparkSession, out_dir: str, snapshot: int) -> DataFrame:
+    """The snapshot that ends with batch ``snapshot`` (-1: none), and all deltas written after it."""
+    parts = [f"deltas/after={snapshot}", *([f"snapshots/upto={snapshot}"] if snapshot >= 0 else [])]
+    return merge_cubes(*(_read_or_empty(spark, CUBE, f"{out_dir}/{part}").select(*CUBE.names) for part in parts))
+
+
+def _write_snapshot(spark: SparkSession, out_dir: str, earlier: int, batch_id: int) -> None:
+    """Store the cube up to ``batch_id``.  Its mark comes last, so readers never meet half a snapshot."""
+    _cube_since(spark, out_dir, earlier).write.mode("overwrite").parquet(f"{out_dir}/snapshots/upto={batch_id}")
+    spark.createDataFrame([(batch_id,)], "upto bigint").coalesce(1).write.mode("append").parquet(f"{out_dir}/snapshot_marks")
 
 
 def start_mention_cube_stream(
@@ -129,6 +159,7 @@ def start_mention_cube_stream(
     checkpoint_dir: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    snapshot_batches: int = SNAPSHOT_BATCHES,
 ) -> StreamingQuery:
     """Start the stream that keeps the cube under ``out_dir`` up to date.
 
@@ -140,9 +171,16 @@ def start_mention_cube_stream(
     use_rocksdb_state(spark)
     lexicon = Lexicon.of(terms)
     arrivals = first_arrivals(statuses_stream, lexicon)
+    snapshots = _snapshots(spark, out_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_delta(mention_cube(eligible(new_statuses(batch, batch_id, out_dir))), out_dir, batch_id)
+        # A replayed batch returns to the folder that it wrote to at first.
+        snapshot = max((upto for upto in snapshots if upto < batch_id), default=-1)
+        delta = mention_cube(eligible(new_statuses(batch, batch_id, out_dir)))
+        delta.write.mode("overwrite").parquet(f"{out_dir}/deltas/after={snapshot}/batch_id={batch_id}")
+        if batch_id - snapshot >= snapshot_batches and batch_id not in snapshots:
+            _write_snapshot(batch.sparkSession, out_dir, snapshot, batch_id)
+            snapshots.append(batch_id)
 
     writer = arrivals.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch)
     if available_now:
@@ -153,11 +191,5 @@ def start_mention_cube_stream(
 
 
 def read_stream_cube(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The cube so far: committed per-batch deltas summed per cell (empty before any batch)."""
-    try:
-        deltas = spark.read.schema(CUBE).parquet(f"{out_dir}/deltas")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], CUBE)
-    return deltas.groupBy(*CUBE_KEYS).agg(F.sum("count").cast("bigint").alias("count"))
+    """The cube so far: the newest snapshot and the deltas after it, summed per cell (empty before any batch)."""
+    return _cube_since(spark, out_dir, max(_snapshots(spark, out_dir), default=-1))

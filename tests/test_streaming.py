@@ -51,6 +51,23 @@ def test_stream_cube_equals_batch_cube_across_restarts(spark, terms):
     assert got.where("month = '2015-04'").count() > 0
 
 
+def test_snapshots_replace_the_deltas_before_them(spark, terms):
+    root = config.new_run_dir(spark, "test_snapshots")
+    for rows in [*BATCHES, [_row(7, "coffee", "en", 700)], [_row(1, "tea coffee", "en", 800), _row(8, "tea", "es", 810)]]:
+        _stage(spark, f"{root}/source", rows)
+    posts = spark.read.schema(STATUSES).parquet(f"{root}/source")
+    want = bag(mention_cube(matched_posts(posts, Lexicon.of(terms))).collect())
+    # The second pass replays every batch from the first one on.
+    for checkpoint in ("first", "replay"):
+        stream = spark.readStream.schema(STATUSES).option("maxFilesPerTrigger", 1).parquet(f"{root}/source")
+        cube_stream.start_mention_cube_stream(
+            spark, stream, terms, f"{root}/cube", f"{root}/{checkpoint}", snapshot_batches=2).awaitTermination()
+        cube = cube_stream.read_stream_cube(spark, f"{root}/cube")
+        assert bag(cube.collect()) == want
+        folders = {file.split("/cube/")[1].split("/part-")[0] for file in cube.inputFiles()}
+        assert folders == {"snapshots/upto=3", "deltas/after=3/batch_id=4"}
+
+
 def test_windowed_counts_drop_rows_behind_the_watermark(spark, terms):
     root = config.new_run_dir(spark, "test_windows")
     src = f"{root}/source"
