@@ -120,37 +120,25 @@ def reshares_by_category(posts: DataFrame, reshares: DataFrame) -> DataFrame:
 def author_posting_bursts(posts: DataFrame, gap: int = BURST_GAP_MS) -> DataFrame:
     """Per author: posts, bursts, the most posts of a burst and the longest time a burst lasts.
 
-    ``posts`` has one row per post with ``user_id`` and ``timestamp_ms``.  Each
-    author's days are split into bursts by themselves, which spreads a busy author
-    over many tasks.  Only a day's first and last burst can go on into another day;
-    these alone meet again per author.
+    ``posts`` has one row per post with ``user_id`` and ``timestamp_ms``.  Posts of one
+    stretch of time no longer than ``gap`` always share a burst, so each task first
+    merges them into one span.  Only an author's spans meet, however many posts they hold.
     """
     posted = posts.where("user_id IS NOT NULL AND timestamp_ms IS NOT NULL")
-    daily = posted.select("user_id", F.expr(f"timestamp_ms div {DAY_MS}").alias("day"), F.col("timestamp_ms").alias("start"), F.col("timestamp_ms").alias("end"), F.lit(1).cast("long").alias("posts"))
-    bursts = _joined(daily, ["user_id", "day"], gap)
-    last = F.max("burst").over(Window.partitionBy("user_id", "day"))
-    placed = bursts.withColumn("inner", (F.col("burst") > 1) & (F.col("burst") < last))
-    inner = lambda value: F.when(F.col("inner"), value)
-    edge = F.when(~F.col("inner"), F.struct("start", "end", "posts"))
-    days = placed.groupBy("user_id", "day").agg(
-        F.collect_list(edge).alias("edges"), F.count_if("inner").alias("inside"),
-        F.sum(inner(F.col("posts"))).alias("inside_posts"), F.max(inner(F.col("posts"))).alias("most"), F.max(inner(_length())).alias("longest"))
-    within = days.where("inside > 0").select("user_id", F.col("inside_posts").alias("posts"), F.col("inside").alias("bursts"), "most", "longest")
-    across = _joined(days.select("user_id", F.inline("edges")), ["user_id"], gap)
-    across = across.select("user_id", "posts", F.lit(1).cast("long"), F.col("posts"), _length())
-    return within.union(across).groupBy("user_id").agg(
-        F.sum("posts").alias("posts"), F.sum("bursts").alias("bursts"), F.max("most").alias("largest_burst_posts"), F.max("longest").alias("longest_burst_ms"))
-
-
-def _length():
-    return F.col("end") - F.col("start")
-
-
-def _joined(spans: DataFrame, keys: list[str], gap: int) -> DataFrame:
+    # Division rounds towards 0, so the times before and after 0 are kept apart.
+    stretch = [F.expr(f"timestamp_ms div {gap + 1}").alias("stretch"), (F.col("timestamp_ms") < 0).alias("before")]
+    spans = posted.groupBy("user_id", *stretch).agg(
+        F.min("timestamp_ms").alias("start"), F.max("timestamp_ms").alias("end"), F.count(F.lit(1)).alias("posts"))
+    return _joined(spans, "user_id", gap).groupBy("user_id").agg(
+        F.sum("posts").alias("posts"), F.count(F.lit(1)).alias("bursts"), F.max("posts").alias("largest_burst_posts"),
+        F.max(F.col("end") - F.col("start")).alias("longest_burst_ms"))
+
+
+def _joined(spans: DataFrame, key: str, gap: int) -> DataFrame:
     """Spans of time (``start, end, posts``) of one key, joined while no pause exceeds ``gap``; numbered from 1."""
-    ordered = Window.partitionBy(*keys).orderBy("start", "end")
+    ordered = Window.partitionBy(key).orderBy("start")
     # The first span has no pause before it, and a pause may be too long for a bigint.
     pause = F.try_subtract("start", F.lag("end").over(ordered))
     begins = F.when(pause <= gap, 0).otherwise(1)
     numbered = spans.withColumn("begins", begins).withColumn("burst", F.sum("begins").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy(*keys, "burst").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("posts").alias("posts"))
+    return numbered.groupBy(key, "burst").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("posts").alias("posts"))

@@ -146,6 +146,16 @@ def test_bursts_over_midnight_and_at_the_ends_of_time(spark):
     assert {tuple(r) for r in people.author_posting_bursts(table).collect()} == expected
 
 
+def test_posts_of_a_busy_author_merge_before_they_meet(spark):
+    """Made-up posts, ten a second for a day: what is sorted and held per author is spans, not posts."""
+    busy = spark.range(0, people.DAY_MS, 100, 4).selectExpr("1L AS user_id", "id AS timestamp_ms")
+    bursts = people.author_posting_bursts(busy)
+    assert [tuple(r) for r in bursts.collect()] == [(1, people.DAY_MS // 100, 1, people.DAY_MS // 100, people.DAY_MS - 100)]
+    plan = bursts._jdf.queryExecution().sparkPlan().toString()
+    # Plans are printed from the last step to the first.
+    assert 0 < plan.rfind("Window [") < plan.find("partial_min(timestamp_ms")
+
+
 def _spikes(days, categories):
     """``days``: mentions by category and posts without any, for each day with posts."""
     found, ordered = {}, sorted(days)
