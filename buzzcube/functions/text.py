@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 # White space that makes a text count as empty: space, tab, CR and LF.
 BLANK_PATTERN = r"\A[ \t\r\n]*\z"
 
+# The hour in a posting time: all of the fourth field before its first colon.
+# One pattern, searched once a post, is far cheaper than splitting the text twice.
+HOUR_PATTERN = r"\A[^ ]* [^ ]* [^ ]* (2[0-3]|[01]?[0-9])(?=[: ]|\z)"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -35,9 +39,7 @@ def utc_hour(created_at: Column | str) -> Column:
     returns it when it is one or two ASCII digits worth 0-23; anything else
     (null, empty, ISO layout, a doubled space) gives null.
     """
-    field = F.split_part(F.split_part(_col(created_at), F.lit(" "), F.lit(4)), F.lit(":"), F.lit(1))
-    value = F.when(field.rlike(r"\A[0-9]{1,2}\z"), field.cast("int"))
-    return F.when(value <= 23, value)
+    return F.regexp_extract(_col(created_at), HOUR_PATTERN, 1).try_cast("int")
 
 
 def local_hour(hour: Column | str, utc_offset: Column | str) -> Column:

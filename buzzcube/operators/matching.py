@@ -154,20 +154,24 @@ def shelf(term_map: Column, key: Column) -> Column:
     return F.get(term_map, F.pmod(F.xxhash64(key), F.size(term_map)).cast("int"))
 
 
-def look_up(toks: Column, term_map: Column, found: Column) -> Column:
-    """``found``, evaluated only for posts that may hold a key of the index; else an empty array.
+def look_up(toks: Column, term_map: Column, found: Column, otherwise: Column | None = None) -> Column:
+    """``found``, evaluated only for posts that may hold a key of the index; else ``otherwise``, an empty array by default.
 
     Most posts mention nothing.  For a single small map, a compiled hash-set test
     of all tokens runs before the per-token lambdas, which Spark interprets.
     """
     shares = F.arrays_overlap(toks, F.map_keys(F.get(term_map, F.lit(0))))
-    return F.when(F.size(term_map) > 1, found).when(shares, found).otherwise(F.array().cast("array<string>"))
+    return F.when(F.size(term_map) > 1, found).when(shares, found).otherwise(_no_strings() if otherwise is None else otherwise)
 
 
-def map_hits(toks: Column, term_map: Column) -> Column:
-    """One category per mention, in token order, from a language's index of terms."""
+def map_hits(toks: Column, term_map: Column, otherwise: Column | None = None) -> Column:
+    """One category per mention, in token order, from a language's index of terms.
+
+    Most posts without a mention get ``otherwise`` (see ``look_up``).  A null there keeps
+    rows small, where testing the size of the result would match every post twice.
+    """
     found = F.filter(toks, lambda t: F.map_contains_key(shelf(term_map, t), t))
-    return look_up(toks, term_map, F.flatten(F.transform(found, lambda t: shelf(term_map, t)[t])))
+    return look_up(toks, term_map, F.flatten(F.transform(found, lambda t: shelf(term_map, t)[t])), otherwise)
 
 
 def matched_terms(toks: Column, term_map: Column) -> Column:
@@ -222,7 +226,7 @@ def matched_posts(
         # Shuffle-lean payload: the language travels as its small number (null
         # when it has no terms) and a delivery without a mention carries null
         # hits; both are restored after the shuffle.
-        hits = map_hits(tokens("text"), F.col("term_map"))
+        hits = map_hits(tokens("text"), F.col("term_map"), otherwise=F.lit(None))
         numbered = lexicon.language_numbers_unique
         lang_key = "lang_id" if numbered else "lang"
         tagged = base.join(lexicon.language_maps(), "lang", "left").select(
@@ -231,7 +235,7 @@ def matched_posts(
             F.when(F.col("term_map").isNotNull(), F.col(lang_key)).alias(lang_key),
             "utc_offset",
             "hour",
-            F.when(F.size(hits) > 0, hits).alias("hits"),
+            hits.alias("hits"),
             *text_cols,
             *([matched_terms(tokens("text"), F.col("term_map")).alias("terms")] if keep_terms else []),
             *[fn(tokens("text"), F.col("term_map")).alias(name) for name, fn in token_columns.items()],

@@ -43,8 +43,14 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep keyed state in RocksDB (off-heap, spills to disk) for new streaming queries."""
+    """Keep keyed state in RocksDB (off-heap, spills to disk) for new streaming queries.
+
+    A batch stores the changes of its state, not whole files of it, and keys are
+    not counted, which would cost one more look-up for every key written.
+    """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
 
 
 def first_arrivals(
@@ -74,7 +80,7 @@ def first_arrivals(
     )
     # Kept in state for every status, so kept small: a language without terms
     # is stored as null and a delivery without a mention stores null hits.
-    hits = map_hits(tokens("text"), F.col("term_map"))
+    hits = map_hits(tokens("text"), F.col("term_map"), otherwise=F.lit(None))
     tagged = base.join(lexicon.language_maps(), "lang", "left").select(
         "status_id",
         arrival,
@@ -82,7 +88,7 @@ def first_arrivals(
         F.when(F.col("term_map").isNotNull(), F.col("lang")).alias("lang"),
         "utc_offset",
         "hour",
-        F.when(F.size(hits) > 0, hits).alias("hits"),
+        hits.alias("hits"),
         *extra,
         "_batch_ts",
     )

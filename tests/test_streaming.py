@@ -10,7 +10,7 @@ from buzzcube.operators.matching import Lexicon, matched_posts
 from buzzcube.plans.sql_function import register_mention_counts
 from buzzcube.schemas import STATUSES
 from buzzcube.streaming import cube_stream, windows
-from tests.helpers import bag
+from tests.helpers import bag, plan_text
 
 T0 = datetime(2015, 3, 31, 22, 0)
 
@@ -122,3 +122,9 @@ def test_stream_and_sql_take_long_term_tables(spark, terms, monkeypatch, broadca
     posts.createOrReplaceTempView("long_term_posts")
     counted = spark.sql("SELECT text, mention_counts(text, lang) AS m FROM long_term_posts")
     assert {r.text: r.m for r in counted.collect()}["tea coffee"] == {"tea": 1, "coffee": 1}
+
+
+def test_each_delivery_is_matched_and_timed_once(spark, terms):
+    plan = plan_text(cube_stream.first_arrivals(spark.createDataFrame(BATCHES[0], STATUSES), Lexicon.of(terms)))
+    assert plan.count("arrays_overlap(") == 1
+    assert plan.count("regexp_extract(created_at") == 1 and "split_part(" not in plan
