@@ -41,7 +41,7 @@ def hourly_mentions(statuses_stream: DataFrame, lexicon: Lexicon, lateness: str
         "status_id", "ingest_ts", "lang", "text", F.timestamp_millis(plausible).alias("event_time")
     ).where(F.col("event_time").isNotNull())
     matched = posted.withWatermark("event_time", lateness).join(lexicon.language_maps(), "lang").select(
-        "status_id", "ingest_ts", "event_time", map_hits(tokens("text"), F.col("term_map")).alias("hits")
+        "status_id", "ingest_ts", "event_time", map_hits(tokens("text"), F.col("term_map"), otherwise=F.lit(None)).alias("hits")
     )
     once = matched.groupBy(F.window("event_time", WINDOW), "status_id").agg(
         F.min_by("hits", "ingest_ts").alias("hits")

@@ -1,6 +1,7 @@
 """Streams replayed from made-up arrival files, stopped and restarted."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -128,3 +129,12 @@ def test_each_delivery_is_matched_and_timed_once(spark, terms):
     plan = plan_text(cube_stream.first_arrivals(spark.createDataFrame(BATCHES[0], STATUSES), Lexicon.of(terms)))
     assert plan.count("arrays_overlap(") == 1
     assert plan.count("regexp_extract(created_at") == 1 and "split_part(" not in plan
+
+
+def test_a_batch_stores_only_the_changes_of_its_windows(spark, terms):
+    root = config.new_run_dir(spark, "test_window_state")
+    _stage(spark, f"{root}/source", BATCHES[0])
+    stream = spark.readStream.schema(STATUSES).parquet(f"{root}/source")
+    windows.start_hourly_mentions_stream(spark, stream, terms, f"{root}/out", f"{root}/ckpt").awaitTermination()
+    stored = {file.suffix for file in Path(root.removeprefix("file:"), "ckpt", "state").rglob("[0-9]*.*")}
+    assert ".changelog" in stored
